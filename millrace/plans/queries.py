@@ -21,8 +21,9 @@ from millrace.operators import analytics, graph, rollup, sequences, validation
 from millrace.operators.placement import place_signals
 from millrace.plans import jobs
 from millrace.plans.warehouse import Warehouse
-from millrace.session import fresh_dir
+from millrace.session import fresh_dir, materialized
 from millrace.sources import readers
+from millrace.sources.readers import table_path
 
 # Default parameters of the reports.
 REPORT_AS_OF = "2026-03-16 00:00:00"
@@ -39,8 +40,14 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored event table as the file-by-file ingest of the landed feed leaves it."""
-    return validation.stored_events(landed(spark, root))
+    """The stored event table as the file-by-file ingest of the landed feed leaves it.
+
+    It is computed once per session and landed feed, written as a Parquet table
+    under the checkpoint folder, and read back by every later query, the way
+    reports read the table the ingest maintains.
+    """
+    return materialized(spark, table_path(root, "plant_events"), "event-table", S.EVENTS,
+                        lambda: validation.stored_events(landed(spark, root)))
 
 
 def signal_table(spark: SparkSession, root: str) -> DataFrame:

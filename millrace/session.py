@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a batch job: adaptive execution re-plans joins and partition
 # counts at run time and splits skewed shuffle partitions.
@@ -58,3 +58,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run's tables."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_MATERIALIZED: dict[tuple, str] = {}
+
+
+def _signature(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(jpath)
+    return (st.getLen(), st.getModificationTime())
+
+
+def materialized(spark: SparkSession, source: str, label: str, schema, build) -> DataFrame:
+    """A derived table written once per session and source, then read back.
+
+    ``build`` returns the DataFrame to write; ``source`` is the input it derives
+    from, whose size and modification time are part of the key, so a changed
+    input is derived again. The copy lives under the checkpoint folder, which is
+    shared by the cluster, and cuts the lineage of every query that reads it.
+    """
+    key = (spark.sparkContext.applicationId, label, source, _signature(spark, source))
+    path = _MATERIALIZED.get(key)
+    if path is None:
+        path = fresh_dir(spark, label)
+        build().write.parquet(path)
+        _MATERIALIZED[key] = path
+    return spark.read.schema(schema).parquet(path)

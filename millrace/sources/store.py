@@ -124,24 +124,27 @@ class PartitionedTable:
             raise ValueError(f"key columns missing from the incoming rows: {missing}")
         incoming = updates.select(*self.columns).withColumn(self.partition_col, self.partition_of)
         p = self.partition_col
-        touched = incoming.select(p).distinct()
-        if self.exists():
-            stored = self.read(with_partition=True)
+        if not self.exists():
+            # Nothing stored yet: nothing is read, so the rows go straight in.
+            incoming.write.mode("overwrite").partitionBy(p).parquet(self.path)
+            return
+        incoming = incoming.persist()
+        try:
+            touched = incoming.select(p).distinct()
             if not key_fixes_partition:
+                stored = self.read(with_partition=True)
                 s, u = stored.alias("s"), incoming.select(*keys).alias("u")
                 replaced = stored.join(u, key_match(s, u, keys), "left_semi").select(p)
                 touched = touched.union(replaced).distinct()
-        # The touched partition values are few (dates, relationship labels); they
-        # are the only thing brought to the Spark driver.
-        values = [r[0] for r in touched.collect()]
-        if not values:
-            return
-        if self.exists():
+            # The touched partition values are few (dates, relationship labels); they
+            # are the only thing brought to the Spark driver.
+            values = [r[0] for r in touched.collect()]
+            if not values:
+                return
             old = self.read(with_partition=True).filter(F.col(p).isin(values))
-            content = replace_by_key(old, incoming, keys)
-        else:
-            content = incoming
-        self._swap_in(content, values)
+            self._swap_in(replace_by_key(old, incoming, keys), values)
+        finally:
+            incoming.unpersist()
 
     def _swap_in(self, content: DataFrame, values: list) -> None:
         staging = os.path.join(os.path.dirname(self.path.rstrip("/")), f"_staging-{uuid.uuid4().hex}")
