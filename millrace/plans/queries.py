@@ -493,3 +493,73 @@ def vibration_before_work_orders(spark: SparkSession, root: str) -> DataFrame:
         F.col("window_avg").alias("avg_vibration"),
         F.col("window_max").alias("max_vibration"),
     )
+
+
+# --- data quality ------------------------------------------------------------
+
+
+def constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Key and not-null audit of the stored rollup and edge tables."""
+    from millrace.operators.quality import constraint_report as audit
+
+    rollup_report = audit(readers.read_rollup(spark, root), "signal_hourly", S.ROLLUP_KEY, S.ROLLUP_REQUIRED)
+    edge_report = audit(readers.read_edges(spark, root), "plant_edges", S.EDGE_KEY, S.EDGES_REQUIRED)
+    return rollup_report.unionByName(edge_report)
+
+
+def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids sent more than once: copies, distinct copies, files and valid copies."""
+    from millrace.operators.quality import duplicate_report as report
+
+    feed = landed(spark, root)
+    raw = feed.select("*", *[F.col(k).alias(f"raw_{k}") for k in S.EVENT_KEYS])
+    return report(validation.tag_feed(raw), S.EVENT_KEYS)
+
+
+def event_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids whose valid copies disagree, and the value the ingest keeps."""
+    from millrace.operators.quality import event_corrections as corrections
+
+    valid = validation.valid_rows(validation.tag_feed(landed(spark, root)))
+    return corrections(valid, event_table(spark, root))
+
+
+def schema_drift_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level JSON keys of the raw lines that the event schema does not know."""
+    from millrace.operators.quality import unknown_keys
+
+    return unknown_keys(readers.read_feed_lines(spark, root))
+
+
+# --- approximate aggregates ----------------------------------------------------
+
+
+def approx_active_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct sensors and exact signals per placed factory and day."""
+    from millrace.operators.sketches import approx_distinct_per_group
+
+    events = event_table(spark, root)
+    sig = rollup.signals(events).filter(F.col("sensor_id").isNotNull())
+    placed = place_signals(sig, events).filter(F.col("factory_id").isNotNull())
+    per_day = approx_distinct_per_group(
+        placed.withColumn("day", F.to_date("event_ts")), ["factory_id", "day"], "sensor_id"
+    )
+    return per_day.select("factory_id", "day", F.col("distinct").alias("sensors"), F.col("rows").alias("signals"))
+
+
+def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile reading per machine and metric."""
+    from millrace.operators.sketches import approx_quantiles
+
+    q = approx_quantiles(signal_table(spark, root), ["machine_id", "metric"], "value", [0.5, 0.95, 0.99])
+    return q.select(
+        "machine_id", "metric", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")
+    )
+
+
+def approx_heavy_machines(spark: SparkSession, root: str) -> DataFrame:
+    """Machines sending at least one percent of all signals, from bounded-memory summaries."""
+    from millrace.operators.sketches import heavy_hitters
+
+    hh = heavy_hitters(signal_table(spark, root), "machine_id", 0.01)
+    return hh.select("machine_id", F.col("est_count").alias("est_signals"))
