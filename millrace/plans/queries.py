@@ -563,3 +563,16 @@ def approx_heavy_machines(spark: SparkSession, root: str) -> DataFrame:
 
     hh = heavy_hitters(signal_table(spark, root), "machine_id", 0.01)
     return hh.select("machine_id", F.col("est_count").alias("est_signals"))
+
+
+# --- full run ------------------------------------------------------------------
+
+
+def full_run(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest, rollup refresh and graph refresh after each landed file; the rollup after the last."""
+    from millrace.plans.full_run import full_run as run
+
+    wh = Warehouse(spark, fresh_dir(spark, "full-run"))
+    jobs.seed(wh, stored_rollup=readers.read_rollup(spark, root), stored_edges=readers.read_edges(spark, root))
+    run(wh, landed(spark, root))
+    return wh.rollup.read()

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (list, tuple, str)):
@@ -46,9 +46,21 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
+
+
 def bag(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = [tuple(_norm(v) for v in row) for row in frame[columns].itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, ignore: tuple[str, ...] = ("created_at",)) -> str | None:
@@ -58,7 +70,7 @@ def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, ignore: tuple[str, ...
     if missing:
         return f"columns missing from reference: {missing}"
     a, b = bag(spark_pdf, cols), bag(duck_pdf, cols)
-    if a == b:
+    if len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)):
         return None
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:3]
