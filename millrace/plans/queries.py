@@ -576,3 +576,36 @@ def full_run(spark: SparkSession, root: str) -> DataFrame:
     jobs.seed(wh, stored_rollup=readers.read_rollup(spark, root), stored_edges=readers.read_edges(spark, root))
     run(wh, landed(spark, root))
     return wh.rollup.read()
+
+
+# --- learned views ---------------------------------------------------------------
+
+
+def signal_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-hour mean per machine metric, with the backtest error of the chosen method."""
+    from millrace.operators.models import forecast_next_hour
+
+    return forecast_next_hour(event_table(spark, root))
+
+
+def machine_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Operating profile of every machine from k-means over its hourly statistics."""
+    from millrace.operators.models import cluster_machines
+
+    assigned, silhouette = cluster_machines(event_table(spark, root))
+    return assigned.withColumn("silhouette", F.lit(silhouette))
+
+
+def reading_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Readings flagged by the per-machine-metric median/MAD model."""
+    from millrace.operators.models import robust_anomalies
+
+    return robust_anomalies(event_table(spark, root))
+
+
+def work_order_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Risk that each machine gets a high-priority order the next day, per machine-day."""
+    from millrace.operators.models import work_order_risk
+
+    scored, auc = work_order_risk(event_table(spark, root))
+    return scored.withColumn("holdout_auc", F.lit(auc).cast("double"))
