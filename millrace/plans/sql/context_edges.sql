@@ -1,17 +1 @@
-, obs AS (
-  SELECT 'sensor:' || sensor_id AS s, 'sensor' AS st, 'MONITORS' AS r, 'machine:' || machine_id AS t, 'machine' AS tt, event_ts
-  FROM events WHERE source = 'machine_signal' AND sensor_id IS NOT NULL
-  UNION ALL
-  SELECT 'machine:' || machine_id, 'machine', 'BELONGS_TO', 'line:' || line_id, 'line', event_ts
-  FROM events WHERE source = 'machine_metadata' AND line_id IS NOT NULL
-  UNION ALL
-  SELECT 'line:' || line_id, 'line', 'BELONGS_TO', 'factory:' || factory_id, 'factory', event_ts
-  FROM events WHERE source = 'machine_metadata' AND line_id IS NOT NULL AND factory_id IS NOT NULL
-  UNION ALL
-  SELECT 'workorder:' || work_order_id, 'workorder', 'AFFECTS', 'machine:' || machine_id, 'machine', event_ts
-  FROM events WHERE source = 'cmms_work_order' AND work_order_id IS NOT NULL
-)
-SELECT md5(s || '|' || r || '|' || t) AS edge_id, s AS source_node_id, st AS source_node_type, r AS relationship,
-       t AS target_node_id, tt AS target_node_type, min(event_ts) AS valid_from
-FROM obs
-GROUP BY s, st, r, t, tt
+SELECT * FROM rebuilt

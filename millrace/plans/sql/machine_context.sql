@@ -1,35 +1,12 @@
-, obs AS (
-  SELECT 'sensor:' || sensor_id AS s, 'sensor' AS st, 'MONITORS' AS r, 'machine:' || machine_id AS t, 'machine' AS tt, event_ts
-  FROM events WHERE source = 'machine_signal' AND sensor_id IS NOT NULL
-  UNION ALL
-  SELECT 'machine:' || machine_id, 'machine', 'BELONGS_TO', 'line:' || line_id, 'line', event_ts
-  FROM events WHERE source = 'machine_metadata' AND line_id IS NOT NULL
-  UNION ALL
-  SELECT 'line:' || line_id, 'line', 'BELONGS_TO', 'factory:' || factory_id, 'factory', event_ts
-  FROM events WHERE source = 'machine_metadata' AND line_id IS NOT NULL AND factory_id IS NOT NULL
-  UNION ALL
-  SELECT 'workorder:' || work_order_id, 'workorder', 'AFFECTS', 'machine:' || machine_id, 'machine', event_ts
-  FROM events WHERE source = 'cmms_work_order' AND work_order_id IS NOT NULL
-),
-rebuilt AS (
-  SELECT md5(s || '|' || r || '|' || t) AS edge_id, s AS source_node_id, st AS source_node_type, r AS relationship,
-         t AS target_node_id, tt AS target_node_type, min(event_ts) AS valid_from
-  FROM obs GROUP BY s, st, r, t, tt
-),
-g AS (
-  SELECT edge_id, source_node_id, source_node_type, relationship, target_node_id, target_node_type, valid_from
-  FROM plant_edges WHERE edge_id NOT IN (SELECT edge_id FROM rebuilt)
-  UNION ALL SELECT * FROM rebuilt
-)
-SELECT 'line' AS item_type, target_node_id AS node_id FROM g
+SELECT 'line' AS item_type, target_node_id AS node_id FROM graph
 WHERE source_node_id = 'machine:M-000-00017' AND relationship = 'BELONGS_TO' AND target_node_type = 'line'
 UNION ALL
-SELECT 'factory', f.target_node_id FROM g l JOIN g f ON l.target_node_id = f.source_node_id
+SELECT 'factory', f.target_node_id FROM graph l JOIN graph f ON l.target_node_id = f.source_node_id
 WHERE l.source_node_id = 'machine:M-000-00017' AND l.relationship = 'BELONGS_TO' AND l.target_node_type = 'line'
   AND f.relationship = 'BELONGS_TO' AND f.target_node_type = 'factory'
 UNION ALL
-SELECT 'sensor', source_node_id FROM g WHERE target_node_id = 'machine:M-000-00017' AND relationship = 'MONITORS'
+SELECT 'sensor', source_node_id FROM graph WHERE target_node_id = 'machine:M-000-00017' AND relationship = 'MONITORS'
 UNION ALL
-SELECT 'open_work_order', g.source_node_id FROM g JOIN events e ON 'workorder:' || e.work_order_id = g.source_node_id
+SELECT 'open_work_order', g.source_node_id FROM graph g JOIN events e ON 'workorder:' || e.work_order_id = g.source_node_id
 WHERE g.target_node_id = 'machine:M-000-00017' AND g.relationship = 'AFFECTS'
   AND e.source = 'cmms_work_order' AND e.status = 'open'

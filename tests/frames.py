@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 PLANT_TABLES = ("plant_events", "feed_lines", "signal_hourly", "plant_edges")
@@ -25,6 +27,10 @@ def spark_frame(df) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None
