@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace import schemas as S
 from millrace.functions import hour_of, lenient_timestamp, blank_to_null, ts_literal
@@ -39,6 +40,26 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
     return readers.read_landed_feed(spark, root)
 
 
+TAGGED = T.StructType(
+    [T.StructField("feed_file", T.StringType()), T.StructField("line_no", T.LongType())]
+    + S.EVENTS.fields
+    + [T.StructField("reason", T.StringType())]
+)
+
+
+def tagged_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed row typed and tagged with its reasons.
+
+    Typing parses two timestamps and a number per row; it is done once per
+    session and landed feed and kept as a Parquet table under the checkpoint
+    folder for the queries that start from the validated feed.
+    """
+    def build() -> DataFrame:
+        return validation.tag_feed(landed(spark, root)).select(*[f.name for f in TAGGED.fields])
+
+    return materialized(spark, table_path(root, "plant_events"), "tagged-feed", TAGGED, build)
+
+
 def event_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored event table as the file-by-file ingest of the landed feed leaves it.
 
@@ -46,8 +67,11 @@ def event_table(spark: SparkSession, root: str) -> DataFrame:
     under the checkpoint folder, and read back by every later query, the way
     reports read the table the ingest maintains.
     """
-    return materialized(spark, table_path(root, "plant_events"), "event-table", S.EVENTS,
-                        lambda: validation.stored_events(landed(spark, root)))
+    def build() -> DataFrame:
+        valid = validation.valid_rows(tagged_feed(spark, root))
+        return validation.event_columns(validation.dedup_file_by_file(valid))
+
+    return materialized(spark, table_path(root, "plant_events"), "event-table", S.EVENTS, build)
 
 
 def signal_table(spark: SparkSession, root: str) -> DataFrame:
@@ -55,12 +79,20 @@ def signal_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edge_table(spark: SparkSession, root: str) -> DataFrame:
-    """The stored graph after a graph refresh: stored edges replaced or extended by rebuilt ones."""
+    """The stored graph after a graph refresh: stored edges replaced or extended by rebuilt ones.
+
+    Kept once per session like the event table.
+    """
     from millrace.sources.store import replace_by_key
 
-    rebuilt = graph.build_edges(event_table(spark, root))
-    stored = readers.read_edges(spark, root).select(*graph.EDGE_FIELDS)
-    return replace_by_key(stored, rebuilt, S.EDGE_KEY)
+    def build() -> DataFrame:
+        rebuilt = graph.build_edges(event_table(spark, root))
+        stored = readers.read_edges(spark, root).select(*graph.EDGE_FIELDS)
+        return replace_by_key(stored, rebuilt, S.EDGE_KEY)
+
+    sources = [table_path(root, "plant_events"), table_path(root, "plant_edges")]
+    schema = T.StructType([f for f in S.EDGES.fields if f.name != "created_at"])
+    return materialized(spark, sources, "edge-table", schema, build)
 
 
 # --- validation and ingest ----------------------------------------------
@@ -78,34 +110,33 @@ def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every landed row with the concatenated reasons of the rules it fails."""
-    return validation.tag_feed(landed(spark, root)).select("feed_file", "line_no", "event_id", "reason")
+    return tagged_feed(spark, root).select("feed_file", "line_no", "event_id", "reason")
 
 
 def valid_events(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows that pass validation, typed, before deduplication."""
-    tagged = validation.tag_feed(landed(spark, root))
-    return validation.valid_rows(tagged).select("feed_file", "line_no", *S.EVENT_KEYS)
+    return validation.valid_rows(tagged_feed(spark, root)).select("feed_file", "line_no", *S.EVENT_KEYS)
 
 
 def dedup_latest(spark: SparkSession, root: str) -> DataFrame:
     """The whole feed as one load: latest valid arrival per event id."""
-    valid = validation.valid_rows(validation.tag_feed(landed(spark, root)))
+    valid = validation.valid_rows(tagged_feed(spark, root))
     return validation.event_columns(validation.dedup_single_load(valid))
 
 
 def ingest_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters of the ingest: every failing row with its reasons."""
-    return validation.dead_letters(validation.tag_feed(landed(spark, root)))
+    return validation.dead_letters(tagged_feed(spark, root))
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: input, valid-after-dedup, dead and duplicate row counts."""
-    return jobs.ingest_summary(validation.tag_feed(landed(spark, root)))
+    return jobs.ingest_summary(tagged_feed(spark, root))
 
 
 def dead_letter_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Failures per validation rule and landing day, with the day's row count."""
-    typed = validation.type_events(landed(spark, root)).withColumn(
+    typed = tagged_feed(spark, root).withColumn(
         "landing_day", F.regexp_extract("feed_file", r"dt=([^/]*)", 1)
     )
     return validation.rule_failures(typed, ["landing_day"]).withColumnRenamed("rows_in_group", "rows_in_day").select(
@@ -520,7 +551,7 @@ def event_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Event ids whose valid copies disagree, and the value the ingest keeps."""
     from millrace.operators.quality import event_corrections as corrections
 
-    valid = validation.valid_rows(validation.tag_feed(landed(spark, root)))
+    valid = validation.valid_rows(tagged_feed(spark, root))
     return corrections(valid, event_table(spark, root))
 
 

@@ -71,15 +71,17 @@ def _signature(spark: SparkSession, path: str) -> tuple:
     return (st.getLen(), st.getModificationTime())
 
 
-def materialized(spark: SparkSession, source: str, label: str, schema, build) -> DataFrame:
-    """A derived table written once per session and source, then read back.
-
-    ``build`` returns the DataFrame to write; ``source`` is the input it derives
-    from, whose size and modification time are part of the key, so a changed
-    input is derived again. The copy lives under the checkpoint folder, which is
-    shared by the cluster, and cuts the lineage of every query that reads it.
+def materialized(spark: SparkSession, sources: str | list[str], label: str, schema, build) -> DataFrame:
+    """A derived table written once per session and set of inputs, then read back.
+
+    ``build`` returns the DataFrame to write; ``sources`` are the inputs it
+    derives from, whose sizes and modification times are part of the key, so a
+    changed input is derived again. The copy lives under the checkpoint folder,
+    which is shared by the cluster, and cuts the lineage of every query that
+    reads it.
     """
-    key = (spark.sparkContext.applicationId, label, source, _signature(spark, source))
+    paths = [sources] if isinstance(sources, str) else list(sources)
+    key = (spark.sparkContext.applicationId, label, tuple(paths), tuple(_signature(spark, p) for p in paths))
     path = _MATERIALIZED.get(key)
     if path is None:
         path = fresh_dir(spark, label)

@@ -20,14 +20,28 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A landed table written as a few large row groups scans in a few tasks, and
+    the per-row parsing after it would run in those tasks alone. Such a scan is
+    spread round-robin over the default parallelism; a scan that already has
+    enough splits is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landed_feed(spark: SparkSession, root: str) -> DataFrame:
     """The landed event feed: every field as text plus ``feed_file`` and ``line_no``."""
-    return _read(spark, table_path(root, "plant_events"), S.LANDED_FEED)
+    return balanced(_read(spark, table_path(root, "plant_events"), S.LANDED_FEED))
 
 
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw JSON export lines, one row per line."""
-    return _read(spark, table_path(root, "feed_lines"), S.FEED_LINES)
+    return balanced(_read(spark, table_path(root, "feed_lines"), S.FEED_LINES))
 
 
 def read_rollup(spark: SparkSession, root: str, name: str = "signal_hourly") -> DataFrame:
