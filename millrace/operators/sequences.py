@@ -51,7 +51,9 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap: dt.timedelta) -> Data
     prev = with_previous_time(df, keys, ts)
     starts = F.col("prev_ts").isNull() | (F.col(ts) > F.col("prev_ts") + F.lit(gap))
     d = _with_day(prev.withColumn("_start", F.when(starts, F.col(ts))), ts)
-    running = Window.partitionBy(*keys, DAY).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame takes rows with equal times together, so ties share a session
+    # whichever of them the previous-time window saw first.
+    running = Window.partitionBy(*keys, DAY).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.withColumn("_local_start", F.max("_start").over(running))
     grid = d.groupBy(*keys, DAY).agg(F.max("_start").alias("_day_start"))
     by_day = Window.partitionBy(*keys).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
