@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import schemas as S
@@ -233,13 +233,14 @@ def line_neighbors(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its undirected component.
 
     Min-label propagation over the edge list: each round, every node takes the
-    least label among itself and its neighbours; rounds stop when no label
-    changes. Every round is a join and an aggregate on node id, and lineage is
-    cut with ``checkpoint()`` into the session's checkpoint folder.
+    least label among itself and its neighbours, until no label changes; the
+    number of rounds is the graph's diameter (a handful of hops in a plant).
+    Every round is a join and an aggregate on node id, and lineage is cut with
+    ``checkpoint()`` into the session's checkpoint folder.
     """
     from millrace.session import checkpoint_root
 
@@ -247,13 +248,9 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 4, max_rounds
     pairs = edges.select(F.col("source_node_id").alias("a"), F.col("target_node_id").alias("b"))
     links = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for i in range(max_rounds):
+    while True:
         offered = links.join(labels, links.a == labels.node).select(F.col("b").alias("node"), F.col("label"))
-        new = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-        ).checkpoint()
+        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():
@@ -263,8 +260,3 @@ def connected_components(edges: DataFrame, checkpoint_every: int = 4, max_rounds
         F.substring_index(F.col("node"), ":", 1).alias("node_type"),
         F.col("label").alias("component"),
     )
-
-
-def first_seen_order(edges: DataFrame) -> Window:
-    """Window over a machine's line edges by first sight."""
-    return Window.partitionBy("source_node_id").orderBy("valid_from", "target_node_id")
