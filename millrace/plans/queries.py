@@ -71,7 +71,8 @@ def event_table(spark: SparkSession, root: str) -> DataFrame:
         valid = validation.valid_rows(tagged_feed(spark, root))
         return validation.event_columns(validation.dedup_file_by_file(valid))
 
-    return materialized(spark, table_path(root, "plant_events"), "event-table", S.EVENTS, build)
+    # Laid out by event kind: most reports read one kind and skip the others' files.
+    return materialized(spark, table_path(root, "plant_events"), "event-table", S.EVENTS, build, ["source"])
 
 
 def signal_table(spark: SparkSession, root: str) -> DataFrame:

@@ -71,20 +71,25 @@ def _signature(spark: SparkSession, path: str) -> tuple:
     return (st.getLen(), st.getModificationTime())
 
 
-def materialized(spark: SparkSession, sources: str | list[str], label: str, schema, build) -> DataFrame:
+def materialized(
+    spark: SparkSession, sources: str | list[str], label: str, schema, build, partition_by: list[str] | None = None
+) -> DataFrame:
     """A derived table written once per session and set of inputs, then read back.
 
     ``build`` returns the DataFrame to write; ``sources`` are the inputs it
     derives from, whose sizes and modification times are part of the key, so a
     changed input is derived again. The copy lives under the checkpoint folder,
     which is shared by the cluster, and cuts the lineage of every query that
-    reads it.
+    reads it. ``partition_by`` lays it out so filters on those columns prune files.
     """
     paths = [sources] if isinstance(sources, str) else list(sources)
     key = (spark.sparkContext.applicationId, label, tuple(paths), tuple(_signature(spark, p) for p in paths))
     path = _MATERIALIZED.get(key)
     if path is None:
         path = fresh_dir(spark, label)
-        build().write.parquet(path)
+        writer = build().write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         _MATERIALIZED[key] = path
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
