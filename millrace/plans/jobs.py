@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace import schemas as S
 from millrace.operators import graph, rollup, validation
+from millrace.operators.quality import assert_constraints, constraint_report
 from millrace.plans.warehouse import Warehouse
 from millrace.sources.store import conform
 
@@ -110,12 +111,14 @@ def refresh_hourly(wh: Warehouse, events: DataFrame, lookback: dt.timedelta | No
     """Recompute the dirty buckets from ``events`` and upsert them into the rollup.
 
     Returns the number of buckets written; nothing is written when none is dirty.
-    ``lookback=None`` rebuilds every bucket (the first-load mode).
+    ``lookback=None`` rebuilds every bucket (the first-load mode). The rows are
+    checked against the rollup's key and required columns before the write.
     """
     rows = conform(rollup.refreshed_buckets(rollup.signals(events), lookback), S.ROLLUP).persist()
     try:
         n = rows.count()
         if n:
+            assert_constraints(constraint_report(rows, "rollup", S.ROLLUP_KEY, S.ROLLUP_REQUIRED))
             wh.rollup.upsert(rows, S.ROLLUP_KEY, key_fixes_partition=True)
         return n
     finally:
@@ -123,17 +126,34 @@ def refresh_hourly(wh: Warehouse, events: DataFrame, lookback: dt.timedelta | No
 
 
 def refresh_graph(wh: Warehouse, events: DataFrame) -> int:
-    """Rebuild the edges from ``events`` and upsert them by edge id; no write when there are none."""
+    """Rebuild the edges from ``events`` and upsert them by edge id; no write when there are none.
+
+    The edges are checked against the edge table's key and required columns first.
+    """
     edges = conform(graph.build_edges(events), S.EDGES).persist()
     try:
         n = edges.count()
         if n:
+            assert_constraints(constraint_report(edges, "edges", S.EDGE_KEY, S.EDGES_REQUIRED))
             wh.edges.upsert(edges, S.EDGE_KEY, key_fixes_partition=True)
         return n
     finally:
         edges.unpersist()
 
 
+def run_pipeline(wh: Warehouse, feed: DataFrame, lookback: dt.timedelta | None = rollup.DEFAULT_LOOKBACK) -> list[LoadReport]:
+    """Ingest every pending landed file, then refresh the hourly rollup, then the graph.
+
+    The three steps run in order in one application and an error stops the run.
+    Use :func:`millrace.plans.full_run.full_run` to refresh after every file.
+    """
+    reports = ingest_files(wh, feed)
+    stored = wh.events.read()
+    refresh_hourly(wh, stored, lookback)
+    refresh_graph(wh, stored)
+    return reports
+
+
 def seed(wh: Warehouse, stored_rollup: DataFrame | None = None, stored_edges: DataFrame | None = None) -> None:
     """Load existing rollup and edge tables into a warehouse before its first run."""
     if stored_rollup is not None:
