@@ -56,7 +56,7 @@ def ingest_batch(wh: Warehouse, feed: DataFrame, batch_id: str) -> LoadReport:
         wh.write_dead_letters(validation.dead_letters(tagged), batch_id)
         winners = validation.event_columns(validation.dedup_file_by_file(validation.valid_rows(tagged)))
         wh.events.upsert(conform(winners, S.EVENTS_STORED), ["event_id"], key_fixes_partition=False)
-        wh.commit(batch_id, feed.select("feed_file").distinct())
+        wh.commit(batch_id, tagged.select("feed_file").distinct())
         return LoadReport(batch_id, ingest_summary(tagged), validation.dead_letters(tagged).limit(5))
     finally:
         tagged.unpersist()
