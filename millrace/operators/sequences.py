@@ -1,10 +1,12 @@
 """Ordered, per-machine operators that stay balanced when one machine is hot.
 
 A plain window partitioned by machine puts all of a machine's rows in one task.
-These operators partition by (machine, day) instead and carry what crosses a
-day boundary (the previous signal time, the open session, the last placement)
-through a small per-(machine, day) grid, so a machine that sends a third of all
-rows is spread over as many tasks as it has days.
+These operators partition by (machine, slice) instead, where a slice is a day
+or an hour of event time, and carry what crosses a slice boundary (the previous
+signal time, the open session) through a small per-(machine, slice) grid, so a
+machine that sends a third of all rows is spread over as many tasks as it has
+slices. Hour slices split a hot machine 24 times finer at the price of a grid
+24 times larger.
 """
 
 from __future__ import annotations
@@ -14,22 +16,34 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions import epoch_micros, seconds_between
+from millrace.functions import epoch_micros, hour_of, seconds_between
 
-DAY = "_day"
+DAY = "_slice"
+SLICES = {"day": dt.timedelta(days=1), "hour": dt.timedelta(hours=1)}
 
 
-def _with_day(df: DataFrame, ts: str) -> DataFrame:
-    return df.withColumn(DAY, F.to_date(ts))
+def slice_of(ts: str, unit: str = "day") -> Column:
+    """The day or hour of a wall-clock time, as a sortable value."""
+    if unit == "day":
+        return F.to_date(ts)
+    if unit == "hour":
+        return hour_of(ts)
+    raise ValueError(f"unknown slice unit: {unit}")
 
 
-def with_previous_time(df: DataFrame, keys: list[str], ts: str, out: str = "prev_ts") -> DataFrame:
+def _with_day(df: DataFrame, ts: str, unit: str = "day") -> DataFrame:
+    return df.withColumn(DAY, slice_of(ts, unit))
+
+
+def with_previous_time(
+    df: DataFrame, keys: list[str], ts: str, out: str = "prev_ts", unit: str = "day"
+) -> DataFrame:
     """Add the time of the previous row of the same key (ordered by ``ts``), null for the first.
 
-    Inside a day the previous row comes from a window over (key, day); the first
-    row of a day takes the latest time of the key's previous day with rows.
+    Inside a slice the previous row comes from a window over (key, slice); the
+    first row of a slice takes the latest time of the key's previous slice with rows.
     """
-    d = _with_day(df, ts)
+    d = _with_day(df, ts, unit)
     in_day = Window.partitionBy(*keys, DAY).orderBy(ts)
     local = d.withColumn("_local_prev", F.lag(ts).over(in_day))
     grid = d.groupBy(*keys, DAY).agg(F.max(ts).alias("_day_last"))
@@ -42,15 +56,15 @@ def with_previous_time(df: DataFrame, keys: list[str], ts: str, out: str = "prev
     )
 
 
-def sessions(df: DataFrame, keys: list[str], ts: str, gap: dt.timedelta) -> DataFrame:
+def sessions(df: DataFrame, keys: list[str], ts: str, gap: dt.timedelta, unit: str = "day") -> DataFrame:
     """Tag rows with ``session_start``: a new session starts after a gap over ``gap``.
 
     The start of a row's session is the latest session start at or before it; a
-    session open at the end of a day is carried into the next through the grid.
+    session open at the end of a slice is carried into the next through the grid.
     """
-    prev = with_previous_time(df, keys, ts)
+    prev = with_previous_time(df, keys, ts, unit=unit)
     starts = F.col("prev_ts").isNull() | (F.col(ts) > F.col("prev_ts") + F.lit(gap))
-    d = _with_day(prev.withColumn("_start", F.when(starts, F.col(ts))), ts)
+    d = _with_day(prev.withColumn("_start", F.when(starts, F.col(ts))), ts, unit)
     # A range frame takes rows with equal times together, so ties share a session
     # whichever of them the previous-time window saw first.
     running = Window.partitionBy(*keys, DAY).orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -73,24 +87,22 @@ def trailing_window_stats(
     span: dt.timedelta,
     include_current: bool,
     is_member: Column | None = None,
+    unit: str = "day",
 ) -> DataFrame:
     """Count, mean and max of ``value`` over members of the same key within a trailing span.
 
     With ``include_current`` the span is ``(ts - span, ts]``, else ``[ts - span, ts)``.
     ``is_member`` marks rows that contribute (all rows by default); every row gets
-    the statistics. The span must not exceed one day: each contributing row is
-    also copied into the next day's partition, so a (key, day) partition holds
+    the statistics. The span must not exceed one slice: each contributing row is
+    also copied into the next slice's partition, so a (key, slice) partition holds
     everything its rows look back on.
     """
-    if span > dt.timedelta(days=1):
-        raise ValueError("span must be at most one day")
+    if span > SLICES[unit]:
+        raise ValueError(f"span must be at most one {unit}")
     member = is_member if is_member is not None else F.lit(True)
-    base = rows.withColumn("_member", member).withColumn(DAY, F.to_date(ts)).withColumn("_own", F.lit(True))
-    halo = (
-        base.filter("_member")
-        .withColumn(DAY, F.date_add(DAY, 1))
-        .withColumn("_own", F.lit(False))
-    )
+    base = rows.withColumn("_member", member).withColumn(DAY, slice_of(ts, unit)).withColumn("_own", F.lit(True))
+    nxt = F.date_add(DAY, 1) if unit == "day" else F.col(DAY) + F.lit(SLICES[unit])
+    halo = base.filter("_member").withColumn(DAY, nxt).withColumn("_own", F.lit(False))
     both = base.unionByName(halo).withColumn("_t", epoch_micros(ts))
     micros = int(span.total_seconds() * 1_000_000)
     order = Window.partitionBy(*keys, DAY).orderBy("_t")
@@ -111,9 +123,11 @@ def trailing_window_stats(
     )
 
 
-def gaps_between(df: DataFrame, keys: list[str], ts: str, threshold: dt.timedelta) -> DataFrame:
+def gaps_between(
+    df: DataFrame, keys: list[str], ts: str, threshold: dt.timedelta, unit: str = "day"
+) -> DataFrame:
     """Consecutive rows of a key more than ``threshold`` apart: (``gap_from``, ``gap_to``, seconds)."""
-    prev = with_previous_time(df.select(*keys, ts), keys, ts)
+    prev = with_previous_time(df.select(*keys, ts), keys, ts, unit=unit)
     return prev.filter(F.col(ts) > F.col("prev_ts") + F.lit(threshold)).select(
         *keys,
         F.col("prev_ts").alias("gap_from"),

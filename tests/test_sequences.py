@@ -45,8 +45,12 @@ def _brute_sessions(rows, gap):
 
 def test_sessions_cross_midnight(spark):
     gap = dt.timedelta(minutes=30)
-    got = {(r.machine_id, r.event_ts, r.session_start) for r in sequences.sessions(_df(spark), ["machine_id"], "event_ts", gap).collect()}
-    assert got == _brute_sessions(_rows(), gap)
+    for unit in ("day", "hour"):
+        got = {
+            (r.machine_id, r.event_ts, r.session_start)
+            for r in sequences.sessions(_df(spark), ["machine_id"], "event_ts", gap, unit=unit).collect()
+        }
+        assert got == _brute_sessions(_rows(), gap)
 
 
 def test_gaps_cross_midnight(spark):
@@ -60,21 +64,24 @@ def test_gaps_cross_midnight(spark):
         for a, b in zip(ts, ts[1:]):
             if b - a > dt.timedelta(hours=1):
                 want.add((m, a, b, (b - a).total_seconds()))
-    got = {
-        (r.machine_id, r.gap_from, r.gap_to, r.gap_seconds)
-        for r in sequences.gaps_between(_df(spark), ["machine_id"], "event_ts", dt.timedelta(hours=1)).collect()
-    }
-    assert got == want
+    for unit in ("day", "hour"):
+        got = {
+            (r.machine_id, r.gap_from, r.gap_to, r.gap_seconds)
+            for r in sequences.gaps_between(_df(spark), ["machine_id"], "event_ts", dt.timedelta(hours=1), unit=unit).collect()
+        }
+        assert got == want
 
 
 def test_trailing_window_crosses_midnight(spark):
     rows = _rows()
-    span = dt.timedelta(hours=24)
-    got = {
-        r.event_id: (r.window_count, r.window_avg, r.window_max)
-        for r in sequences.trailing_window_stats(_df(spark), ["machine_id"], "event_ts", "value", span, True).collect()
-    }
-    for m, t, _, eid in rows:
-        vals = [v for m2, t2, v, _ in rows if m2 == m and t - span < t2 <= t]
-        c, a, mx = got[eid]
-        assert c == len(vals) and abs(a - sum(vals) / len(vals)) < 1e-9 and mx == max(vals)
+    for unit, span in (("day", dt.timedelta(hours=24)), ("hour", dt.timedelta(minutes=45))):
+        got = {
+            r.event_id: (r.window_count, r.window_avg, r.window_max)
+            for r in sequences.trailing_window_stats(
+                _df(spark), ["machine_id"], "event_ts", "value", span, True, unit=unit
+            ).collect()
+        }
+        for m, t, _, eid in rows:
+            vals = [v for m2, t2, v, _ in rows if m2 == m and t - span < t2 <= t]
+            c, a, mx = got[eid]
+            assert c == len(vals) and abs(a - sum(vals) / len(vals)) < 1e-9 and mx == max(vals)
