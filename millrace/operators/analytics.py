@@ -306,3 +306,67 @@ def vibration_trend(pivot: DataFrame, origin: str = "2026-03-02 00:00:00", min_h
         (F.col("my") - slope * F.col("mx")).alias("intercept"),
         r2.alias("r2"),
     )
+
+
+def gateway_quality(tagged: DataFrame) -> DataFrame:
+    """Per gateway and landing day: rows, rejected rows, resent ids and arrival lag of valid rows.
+
+    The gateway and the landing day are read from the landed file's name
+    (``.../dt=<day>/.../gw-<gateway>.jsonl``), so a gateway that starts sending
+    junk, resending or stamping late shows up on the day it began.
+    """
+    valid = F.col("reason") == F.lit("")
+    lag = seconds_between("event_ts", "ingestion_ts")
+    return (
+        tagged.withColumn("gateway", F.regexp_extract("feed_file", r"gw-([^/]*?)\.jsonl$", 1))
+        .withColumn("landing_day", F.regexp_extract("feed_file", r"dt=([^/]*)", 1))
+        .groupBy("gateway", "landing_day")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(~valid).alias("dead_rows"),
+            (F.count_if(valid) - F.count_distinct(F.when(valid, F.col("event_id")))).alias("repeated_valid_rows"),
+            F.avg(F.when(valid, lag)).alias("avg_lag_s"),
+            F.max(F.when(valid, lag)).alias("max_lag_s"),
+        )
+    )
+
+
+def machine_health(
+    events: DataFrame, as_of: Column, quiet: dt.timedelta = dt.timedelta(hours=1),
+    window: dt.timedelta = dt.timedelta(hours=24),
+) -> DataFrame:
+    """One operational row per machine seen in the stored events.
+
+    Latest placement (from its most recent metadata), last signal time and
+    whether it has been quiet for ``quiet`` before ``as_of``, its mean vibration
+    since ``as_of - window``, and its distinct work orders ever reported open at
+    high priority. Every part is one grouped aggregate on machine id; the parts
+    are joined on that key.
+    """
+    machines = events.select("machine_id").distinct()
+    placement = machine_registry(events).select("machine_id", "line_id", "factory_id")
+    sig = signals(events)
+    last = sig.groupBy("machine_id").agg(F.max("event_ts").alias("last_signal_ts"))
+    recent = (
+        sig.filter((F.col("metric") == "vibration") & (F.col("event_ts") >= as_of - F.lit(window)))
+        .groupBy("machine_id")
+        .agg(F.avg("value").alias("recent_vibration"))
+    )
+    orders = open_high_orders(events).groupBy("machine_id").agg(
+        F.count_distinct("work_order_id").alias("open_high_orders")
+    )
+    out = (
+        machines.join(placement, "machine_id", "left")
+        .join(last, "machine_id", "left")
+        .join(recent, "machine_id", "left")
+        .join(orders, "machine_id", "left")
+    )
+    return out.select(
+        "machine_id",
+        "line_id",
+        "factory_id",
+        "last_signal_ts",
+        (F.col("last_signal_ts") < as_of - F.lit(quiet)).alias("silent"),
+        "recent_vibration",
+        F.coalesce("open_high_orders", F.lit(0)).cast("bigint").alias("open_high_orders"),
+    )

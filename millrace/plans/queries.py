@@ -641,3 +641,16 @@ def work_order_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
     scored, auc = work_order_risk(event_table(spark, root))
     return scored.withColumn("holdout_auc", F.lit(auc).cast("double"))
+
+
+# --- operations -------------------------------------------------------------------
+
+
+def gateway_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per gateway and landing day: rows, rejects, repeated valid rows and arrival lag."""
+    return analytics.gateway_quality(tagged_feed(spark, root))
+
+
+def machine_health(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """One operational row per machine: placement, last signal, recent vibration, urgent backlog."""
+    return analytics.machine_health(event_table(spark, root), ts_literal(as_of))
