@@ -75,12 +75,6 @@ def silent_machines(events: DataFrame, as_of: Column, quiet: dt.timedelta = dt.t
     )
 
 
-def latest_by(df: DataFrame, key: str, order: list[Column], fields: list[str]) -> DataFrame:
-    """Per key, the fields of the row that is greatest by ``order``: one ``max_by`` aggregate."""
-    pick = F.max_by(F.struct(*fields), F.struct(*order))
-    return df.groupBy(key).agg(pick.alias("_latest")).select(key, *[F.col(f"_latest.{f}").alias(f) for f in fields])
-
-
 def work_order_status(events: DataFrame) -> DataFrame:
     """Latest reported status and first open time of every work order."""
     wo = work_orders(events).filter(F.col("work_order_id").isNotNull())

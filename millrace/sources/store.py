@@ -1,4 +1,4 @@
-"""Table sinks on Parquet: append, keyed upsert by partition, and a commit log.
+"""Table sinks on Parquet: keyed upsert by partition and schema conforming.
 
 Parquet has no ``MERGE``, so a keyed upsert rewrites the partitions that hold an
 incoming or a replaced row, each one in full, and leaves every other partition
@@ -172,14 +172,6 @@ class PartitionedTable:
         self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(part)
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append sink: rows are added as they are, with no deduplication."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def conform(df: DataFrame, schema: T.StructType, stamp: str | None = "created_at") -> DataFrame:
     """Rows shaped to a table: absent columns become null, values take the table's types.
 

@@ -74,11 +74,11 @@ def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, ignore: tuple[str, ...
     cols = [c for c in spark_pdf.columns if c not in ignore]
     missing = [c for c in cols if c not in duck_pdf.columns]
     if missing:
-        return f"columns missing from reference: {missing}"
+        return f"columns missing from the DuckDB result: {missing}"
     a, b = bag(spark_pdf, cols), bag(duck_pdf, cols)
     if len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)):
         return None
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:3]
     only_b = [r for r in b if r not in sa][:3]
-    return f"rows {len(a)} vs {len(b)}; only in spark {only_a}; only in reference {only_b}"
+    return f"rows {len(a)} vs {len(b)}; only in spark {only_a}; only in DuckDB {only_b}"
