@@ -36,6 +36,15 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir) -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables next to the scale folders")
+    return path
+
+
 @pytest.fixture
 def tmp_dir():
     return tempfile.mkdtemp(prefix="millrace-test-")

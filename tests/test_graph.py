@@ -71,8 +71,8 @@ def _union_find(pairs):
     return {x: min(members) for members in groups.values() for x in members}
 
 
-def test_components_equal_union_find(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
+def test_components_equal_union_find(spark, odd_dir):
+    root = odd_dir
     edges = q.edge_table(spark, root)
     pairs = [(r.source_node_id, r.target_node_id) for r in edges.collect()]
     want = _union_find(pairs)

@@ -32,8 +32,8 @@ def _sequential_loads(tagged_rows):
     return {k: tuple(v[c] for c in S.EVENT_KEYS) for k, v in stored.items()}
 
 
-def test_one_pass_equals_sequential_loads_on_odd_rows(spark, data_dir):
-    feed = readers.read_landed_feed(spark, os.path.join(data_dir, "odd"))
+def test_one_pass_equals_sequential_loads_on_odd_rows(spark, odd_dir):
+    feed = readers.read_landed_feed(spark, odd_dir)
     tagged = [r.asDict() for r in validation.tag_feed(feed).collect()]
     want = _sequential_loads(tagged)
     got = {r.event_id: tuple(r[c] for c in S.EVENT_KEYS) for r in validation.stored_events(feed).collect()}
