@@ -80,11 +80,38 @@ def dirty_samples(sig: DataFrame, lookback: dt.timedelta | None = DEFAULT_LOOKBA
     return keyed.join(dirty_buckets(sig, lookback), S.ROLLUP_KEY, "left_semi")
 
 
-def refreshed_buckets(sig: DataFrame, lookback: dt.timedelta | None = DEFAULT_LOOKBACK) -> DataFrame:
-    """Recomputed rows for the dirty buckets (all buckets when ``lookback`` is None)."""
+def refreshed_buckets(
+    sig: DataFrame,
+    lookback: dt.timedelta | None = DEFAULT_LOOKBACK,
+    date_partition: str | None = None,
+) -> DataFrame:
+    """Recomputed rows for the dirty buckets (all buckets when ``lookback`` is None).
+
+    With ``date_partition`` naming a column that holds the date of ``event_ts``
+    (the event table's partition column), the mark is taken first as a literal,
+    so the scan for recent arrivals can skip row groups, and the re-read of the
+    dirty buckets' samples is limited to the few dates they fall on.
+    """
     if lookback is None:
         return hourly_rollup(sig)
-    return dirty_samples(sig, lookback).groupBy(*S.ROLLUP_KEY).agg(*bucket_aggregates())
+    if date_partition is None:
+        return dirty_samples(sig, lookback).groupBy(*S.ROLLUP_KEY).agg(*bucket_aggregates())
+    mark = sig.agg(F.max("ingestion_ts")).first()[0]
+    if mark is None:
+        return hourly_rollup(sig.limit(0))
+    since = F.lit((mark - lookback).isoformat(sep=" ")).cast("timestamp_ntz")
+    dirty = with_bucket(sig.filter(F.col("ingestion_ts") >= since)).select(*S.ROLLUP_KEY).distinct().persist()
+    try:
+        # The dates of the dirty buckets: a short list of partition values.
+        dates = [r[0] for r in dirty.select(F.to_date("hour_start")).distinct().collect()]
+    finally:
+        dirty.unpersist()
+    samples = with_bucket(sig.filter(F.col(date_partition).isin(dates))).join(
+        with_bucket(sig.filter(F.col("ingestion_ts") >= since)).select(*S.ROLLUP_KEY).distinct(),
+        S.ROLLUP_KEY,
+        "left_semi",
+    )
+    return samples.groupBy(*S.ROLLUP_KEY).agg(*bucket_aggregates())
 
 
 def daily_rollup(hourly: DataFrame) -> DataFrame:

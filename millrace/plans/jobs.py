@@ -111,10 +111,13 @@ def refresh_hourly(wh: Warehouse, events: DataFrame, lookback: dt.timedelta | No
     """Recompute the dirty buckets from ``events`` and upsert them into the rollup.
 
     Returns the number of buckets written; nothing is written when none is dirty.
-    ``lookback=None`` rebuilds every bucket (the first-load mode). The rows are
-    checked against the rollup's key and required columns before the write.
+    ``lookback=None`` rebuilds every bucket (the first-load mode). When
+    ``events`` carries the table's ``event_date`` partition column, only the
+    dates of dirty buckets are re-read. The rows are checked against the
+    rollup's key and required columns before the write.
     """
-    rows = conform(rollup.refreshed_buckets(rollup.signals(events), lookback), S.ROLLUP).persist()
+    partition = "event_date" if "event_date" in events.columns else None
+    rows = conform(rollup.refreshed_buckets(rollup.signals(events), lookback, partition), S.ROLLUP).persist()
     try:
         n = rows.count()
         if n:
@@ -148,9 +151,8 @@ def run_pipeline(wh: Warehouse, feed: DataFrame, lookback: dt.timedelta | None =
     Use :func:`millrace.plans.full_run.full_run` to refresh after every file.
     """
     reports = ingest_files(wh, feed)
-    stored = wh.events.read()
-    refresh_hourly(wh, stored, lookback)
-    refresh_graph(wh, stored)
+    refresh_hourly(wh, wh.events.read(with_partition=True), lookback)
+    refresh_graph(wh, wh.events.read())
     return reports
 
 

@@ -84,3 +84,24 @@ def test_daily_rollup_combines_exactly(spark):
     )
     r = rollup.daily_rollup(hourly).first()
     assert (r.sample_count, r.avg_value, r.min_value, r.max_value, r.hours) == (3, 84.0, 80.0, 90.0, 2)
+
+
+def test_refresh_reads_only_dirty_dates(spark, tmp_dir):
+    rows = [
+        signal("a", "M-1", "2026-04-20 08:05:00", "2026-04-20 08:06:00", 1),
+        signal("b", "M-1", f"{D} 08:05:00", f"{D} 08:06:00", 2),
+        signal("c", "M-1", f"{D} 08:10:00", f"{D} 09:00:00", 4),
+    ]
+    wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
+    jobs.ingest_files(wh, landed_rows(spark, rows))
+    pruned = Warehouse(spark, os.path.join(tmp_dir, "pruned"))
+    plain = Warehouse(spark, os.path.join(tmp_dir, "plain"))
+    jobs.refresh_hourly(pruned, wh.events.read(with_partition=True))
+    jobs.refresh_hourly(plain, wh.events.read())
+    cols = [c for c in S.ROLLUP_COLUMNS if c != "created_at"]
+    got = sorted(tuple(r[c] for c in cols) for r in pruned.rollup.read().collect())
+    assert got == sorted(tuple(r[c] for c in cols) for r in plain.rollup.read().collect())
+    assert [(r[0], r[1]) for r in [(g[3], g[4]) for g in got]] == [(2, 3.0)]
+    sig = rollup.signals(wh.events.read(with_partition=True))
+    plan = rollup.refreshed_buckets(sig, rollup.DEFAULT_LOOKBACK, "event_date")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
