@@ -40,6 +40,17 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows grouped for a write partitioned by ``partition_col``.
+
+    A rebalance on the partition column lets adaptive execution pack small
+    partitions together and split large ones to the advisory size, so each
+    partition folder gets a few files of a sensible size instead of one small
+    file per task, and a hot date is still written by many tasks.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Null-safe equality on every key column: still an equi-join for the planner."""
     cond = None
@@ -101,8 +112,7 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Append rows as they are."""
         (
-            rows.select(*self.columns)
-            .withColumn(self.partition_col, self.partition_of)
+            by_partition(rows.select(*self.columns).withColumn(self.partition_col, self.partition_of), self.partition_col)
             .write.mode("append")
             .partitionBy(self.partition_col)
             .parquet(self.path)
@@ -126,7 +136,7 @@ class PartitionedTable:
         p = self.partition_col
         if not self.exists():
             # Nothing stored yet: nothing is read, so the rows go straight in.
-            incoming.write.mode("overwrite").partitionBy(p).parquet(self.path)
+            by_partition(incoming, p).write.mode("overwrite").partitionBy(p).parquet(self.path)
             return
         incoming = incoming.persist()
         try:
@@ -148,7 +158,7 @@ class PartitionedTable:
 
     def _swap_in(self, content: DataFrame, values: list) -> None:
         staging = os.path.join(os.path.dirname(self.path.rstrip("/")), f"_staging-{uuid.uuid4().hex}")
-        content.write.mode("overwrite").partitionBy(self.partition_col).parquet(staging)
+        by_partition(content, self.partition_col).write.mode("overwrite").partitionBy(self.partition_col).parquet(staging)
         staged = self.spark.read.schema(content.schema).parquet(staging)
         (
             staged.write.mode("overwrite")
