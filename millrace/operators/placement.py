@@ -3,10 +3,11 @@
 A signal takes the line and factory of its machine's latest metadata event at or
 before its event time (ties: greatest arrival, then greatest event id);
 metadata without a line is skipped. Spark has no as-of join, so this is a
-sort within (machine, day) partitions: metadata and signals are interleaved in
-time order and each signal takes the last metadata seen. The placement in force
-at the start of a day comes from a small per-(machine, day) grid, so a hot
-machine is split across days instead of landing in one task.
+sort within (machine, slice) partitions, a slice being a day or an hour:
+metadata and signals are interleaved in time order and each signal takes the
+last metadata seen. The placement in force at the start of a slice comes from a
+small per-(machine, slice) grid, so a hot machine is split across slices
+instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace import schemas as S
+from millrace.operators.sequences import slice_of
 
 _DAY = "_day"
 
@@ -26,18 +28,20 @@ def placement_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def place_signals(sig: DataFrame, events: DataFrame) -> DataFrame:
+def place_signals(sig: DataFrame, events: DataFrame, unit: str = "day") -> DataFrame:
     """Add ``line_id`` and ``factory_id`` from each signal's placement (null when none).
 
-    The signal's own ``line_id`` and ``factory_id`` are replaced.
+    The signal's own ``line_id`` and ``factory_id`` are replaced. ``unit`` is the
+    slice of event time that partitions the sort: a day, or an hour to split a
+    hot machine finer.
     """
     meta = placement_rows(events)
     state = F.struct(F.col("line_id").alias("line_id"), F.col("factory_id").alias("factory_id"))
     order_key = F.struct("event_ts", "ingestion_ts", "event_id")
 
     sig_cols = [c for c in sig.columns if c not in ("line_id", "factory_id")]
-    s = sig.select(*sig_cols).withColumn(_DAY, F.to_date("event_ts"))
-    m = meta.withColumn(_DAY, F.to_date("event_ts"))
+    s = sig.select(*sig_cols).withColumn(_DAY, slice_of("event_ts", unit))
+    m = meta.withColumn(_DAY, slice_of("event_ts", unit))
 
     # Placement in force at the end of each (machine, day) with metadata, and the
     # one carried into each later day from the latest earlier day.

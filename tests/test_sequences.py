@@ -85,3 +85,17 @@ def test_trailing_window_crosses_midnight(spark):
             vals = [v for m2, t2, v, _ in rows if m2 == m and t - span < t2 <= t]
             c, a, mx = got[eid]
             assert c == len(vals) and abs(a - sum(vals) / len(vals)) < 1e-9 and mx == max(vals)
+
+
+def test_placement_same_by_day_or_hour(spark, data_dir):
+    import os
+
+    from millrace.operators.placement import place_signals
+    from millrace.operators.rollup import signals
+    from millrace.plans import queries as q
+
+    events = q.event_table(spark, os.path.join(data_dir, "sf0.001"))
+    cols = ["event_id", "line_id", "factory_id"]
+    by_day = sorted(tuple(r) for r in place_signals(signals(events), events, "day").select(*cols).collect())
+    by_hour = sorted(tuple(r) for r in place_signals(signals(events), events, "hour").select(*cols).collect())
+    assert by_day == by_hour
