@@ -260,3 +260,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.substring_index(F.col("node"), ":", 1).alias("node_type"),
         F.col("label").alias("component"),
     )
+
+
+def line_validity(edges: DataFrame) -> DataFrame:
+    """Each machine-to-line edge with the time it was superseded.
+
+    Edges only record when they were first seen; a machine's line edge is taken
+    to hold until the next line edge of the same machine begins (``valid_to``,
+    null for the current one). The window runs over one machine's line edges,
+    a handful of rows.
+    """
+    from pyspark.sql import Window
+
+    on_line = edges.filter((F.col("relationship") == BELONGS_TO) & (F.col("source_node_type") == "machine"))
+    order = Window.partitionBy("source_node_id").orderBy("valid_from", "target_node_id")
+    return on_line.select(
+        F.col("source_node_id").alias("machine_node"),
+        F.col("target_node_id").alias("line_node"),
+        "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"),
+    )

@@ -654,3 +654,8 @@ def gateway_quality(spark: SparkSession, root: str) -> DataFrame:
 def machine_health(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """One operational row per machine: placement, last signal, recent vibration, urgent backlog."""
     return analytics.machine_health(event_table(spark, root), ts_literal(as_of))
+
+
+def line_edge_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Machine-to-line edges with the time a later line edge of the same machine superseded them."""
+    return graph.line_validity(edge_table(spark, root))
