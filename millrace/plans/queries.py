@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace import schemas as S
-from millrace.functions import hour_of, lenient_timestamp, blank_to_null, ts_literal
-from millrace.operators import analytics, graph, rollup, sequences, validation
+from millrace.functions import blank_to_null, hour_of, lenient_timestamp, ts_literal
+from millrace.operators import analytics, graph, models, quality, rollup, sequences, sketches, validation
 from millrace.operators.placement import place_signals
+from millrace.plans import full_run as full_run_plan
 from millrace.plans import jobs
+from millrace.plans.retention import purge_events
 from millrace.plans.warehouse import Warehouse
+from millrace.sources.store import conform, replace_by_key
 from millrace.session import fresh_dir, materialized
 from millrace.sources import readers
 from millrace.sources.readers import table_path
@@ -84,8 +87,6 @@ def edge_table(spark: SparkSession, root: str) -> DataFrame:
 
     Kept once per session like the event table.
     """
-    from millrace.sources.store import replace_by_key
-
     def build() -> DataFrame:
         rebuilt = graph.build_edges(event_table(spark, root))
         stored = readers.read_edges(spark, root).select(*graph.EDGE_FIELDS)
@@ -190,8 +191,6 @@ def jsonl_ingest(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, fresh_dir(spark, "jsonl"))
     wh.write_dead_letters(validation.dead_letters(tagged), "jsonl")
     winners = validation.event_columns(validation.dedup_single_load(validation.valid_rows(tagged)))
-    from millrace.sources.store import conform
-
     wh.events.upsert(conform(winners, S.EVENTS_STORED), ["event_id"], key_fixes_partition=False)
     return wh.events.read()
 
@@ -236,8 +235,6 @@ def hourly_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Day-level rollup combined exactly from the backfilled hourly rollup."""
-    from millrace.sources.store import replace_by_key
-
     stored = readers.read_rollup(spark, root).drop("created_at")
     full = replace_by_key(stored, rollup.hourly_rollup(signal_table(spark, root)), S.ROLLUP_KEY)
     return rollup.daily_rollup(full)
@@ -249,8 +246,6 @@ def rollup_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_coverage_gap(spark: SparkSession, root: str) -> DataFrame:
     """Buckets that the incremental refresh leaves different from a full rebuild."""
-    from millrace.sources.store import replace_by_key
-
     sig = signal_table(spark, root)
     stored = readers.read_rollup(spark, root).drop("created_at")
     refreshed = replace_by_key(stored, rollup.refreshed_buckets(sig, rollup.DEFAULT_LOOKBACK), S.ROLLUP_KEY)
@@ -378,8 +373,6 @@ def machine_registry(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_purge(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, days: int = 7) -> DataFrame:
     """Ingest, then drop every event dated before ``as_of - days``; rollup and graph untouched."""
-    from millrace.plans.retention import purge_events
-
     wh = Warehouse(spark, fresh_dir(spark, "retention"))
     jobs.ingest_files(wh, landed(spark, root))
     purge_events(wh, dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days))
@@ -532,35 +525,27 @@ def vibration_before_work_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
     """Key and not-null audit of the stored rollup and edge tables."""
-    from millrace.operators.quality import constraint_report as audit
-
-    rollup_report = audit(readers.read_rollup(spark, root), "signal_hourly", S.ROLLUP_KEY, S.ROLLUP_REQUIRED)
-    edge_report = audit(readers.read_edges(spark, root), "plant_edges", S.EDGE_KEY, S.EDGES_REQUIRED)
+    rollup_report = quality.constraint_report(readers.read_rollup(spark, root), "signal_hourly", S.ROLLUP_KEY, S.ROLLUP_REQUIRED)
+    edge_report = quality.constraint_report(readers.read_edges(spark, root), "plant_edges", S.EDGE_KEY, S.EDGES_REQUIRED)
     return rollup_report.unionByName(edge_report)
 
 
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Event ids sent more than once: copies, distinct copies, files and valid copies."""
-    from millrace.operators.quality import duplicate_report as report
-
     feed = landed(spark, root)
     raw = feed.select("*", *[F.col(k).alias(f"raw_{k}") for k in S.EVENT_KEYS])
-    return report(validation.tag_feed(raw), S.EVENT_KEYS)
+    return quality.duplicate_report(validation.tag_feed(raw), S.EVENT_KEYS)
 
 
 def event_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Event ids whose valid copies disagree, and the value the ingest keeps."""
-    from millrace.operators.quality import event_corrections as corrections
-
     valid = validation.valid_rows(tagged_feed(spark, root))
-    return corrections(valid, event_table(spark, root))
+    return quality.event_corrections(valid, event_table(spark, root))
 
 
 def schema_drift_keys(spark: SparkSession, root: str) -> DataFrame:
     """Top-level JSON keys of the raw lines that the event schema does not know."""
-    from millrace.operators.quality import unknown_keys
-
-    return unknown_keys(readers.read_feed_lines(spark, root))
+    return quality.unknown_keys(readers.read_feed_lines(spark, root))
 
 
 # --- approximate aggregates ----------------------------------------------------
@@ -568,12 +553,10 @@ def schema_drift_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_active_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct sensors and exact signals per placed factory and day."""
-    from millrace.operators.sketches import approx_distinct_per_group
-
     events = event_table(spark, root)
     sig = rollup.signals(events).filter(F.col("sensor_id").isNotNull())
     placed = place_signals(sig, events).filter(F.col("factory_id").isNotNull())
-    per_day = approx_distinct_per_group(
+    per_day = sketches.approx_distinct_per_group(
         placed.withColumn("day", F.to_date("event_ts")), ["factory_id", "day"], "sensor_id"
     )
     return per_day.select("factory_id", "day", F.col("distinct").alias("sensors"), F.col("rows").alias("signals"))
@@ -581,9 +564,7 @@ def approx_active_sensors(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile reading per machine and metric."""
-    from millrace.operators.sketches import approx_quantiles
-
-    q = approx_quantiles(signal_table(spark, root), ["machine_id", "metric"], "value", [0.5, 0.95, 0.99])
+    q = sketches.approx_quantiles(signal_table(spark, root), ["machine_id", "metric"], "value", [0.5, 0.95, 0.99])
     return q.select(
         "machine_id", "metric", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99")
     )
@@ -591,9 +572,7 @@ def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_machines(spark: SparkSession, root: str) -> DataFrame:
     """Machines sending at least one percent of all signals, from bounded-memory summaries."""
-    from millrace.operators.sketches import heavy_hitters
-
-    hh = heavy_hitters(signal_table(spark, root), "machine_id", 0.01)
+    hh = sketches.heavy_hitters(signal_table(spark, root), "machine_id", 0.01)
     return hh.select("machine_id", F.col("est_count").alias("est_signals"))
 
 
@@ -602,11 +581,9 @@ def approx_heavy_machines(spark: SparkSession, root: str) -> DataFrame:
 
 def full_run(spark: SparkSession, root: str) -> DataFrame:
     """Ingest, rollup refresh and graph refresh after each landed file; the rollup after the last."""
-    from millrace.plans.full_run import full_run as run
-
     wh = Warehouse(spark, fresh_dir(spark, "full-run"))
     jobs.seed(wh, stored_rollup=readers.read_rollup(spark, root), stored_edges=readers.read_edges(spark, root))
-    run(wh, landed(spark, root))
+    full_run_plan.full_run(wh, landed(spark, root))
     return wh.rollup.read()
 
 
@@ -615,31 +592,23 @@ def full_run(spark: SparkSession, root: str) -> DataFrame:
 
 def signal_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-hour mean per machine metric, with the backtest error of the chosen method."""
-    from millrace.operators.models import forecast_next_hour
-
-    return forecast_next_hour(event_table(spark, root))
+    return models.forecast_next_hour(event_table(spark, root))
 
 
 def machine_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Operating profile of every machine from k-means over its hourly statistics."""
-    from millrace.operators.models import cluster_machines
-
-    assigned, silhouette = cluster_machines(event_table(spark, root))
+    assigned, silhouette = models.cluster_machines(event_table(spark, root))
     return assigned.withColumn("silhouette", F.lit(silhouette))
 
 
 def reading_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     """Readings flagged by the per-machine-metric median/MAD model."""
-    from millrace.operators.models import robust_anomalies
-
-    return robust_anomalies(event_table(spark, root))
+    return models.robust_anomalies(event_table(spark, root))
 
 
 def work_order_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Risk that each machine gets a high-priority order the next day, per machine-day."""
-    from millrace.operators.models import work_order_risk
-
-    scored, auc = work_order_risk(event_table(spark, root))
+    scored, auc = models.work_order_risk(event_table(spark, root))
     return scored.withColumn("holdout_auc", F.lit(auc).cast("double"))
 
 
