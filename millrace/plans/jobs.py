@@ -78,6 +78,33 @@ def batch_plan(feed: DataFrame, files_per_batch: int | None) -> DataFrame:
     )
 
 
+def pending_loads(wh: Warehouse, feed: DataFrame, files_per_batch: int | None):
+    """The uncommitted part of ``feed`` as (batch number, rows) pairs, in file order.
+
+    With ``files_per_batch=None`` everything pending is one batch. Otherwise each
+    batch's file names (at most ``files_per_batch`` of them) are read to the
+    Spark driver and become an ``isin`` filter, which prunes landed files laid
+    out by name instead of joining the whole feed once per batch.
+    """
+    committed = wh.committed_files().select("feed_file")
+    if files_per_batch is None:
+        if committed.isEmpty():
+            return [(0, feed)]
+        pending = feed.join(committed, "feed_file", "left_anti")
+        return [] if pending.isEmpty() else [(0, pending)]
+    plan = batch_plan(feed, files_per_batch).persist()
+    try:
+        pending = plan.join(committed, "feed_file", "left_anti")
+        todo = sorted(r[0] for r in pending.select("batch_no").distinct().collect())
+        loads = []
+        for b in todo:
+            files = sorted(r[0] for r in plan.filter(F.col("batch_no") == b).select("feed_file").collect())
+            loads.append((b, feed.filter(F.col("feed_file").isin(files))))
+        return loads
+    finally:
+        plan.unpersist()
+
+
 def ingest_files(
     wh: Warehouse,
     feed: DataFrame,
@@ -90,21 +117,10 @@ def ingest_files(
     skips committed batches and resumes at the first uncommitted one.
     ``max_batches`` stops after that many batches.
     """
-    plan = batch_plan(feed, files_per_batch).persist()
-    try:
-        pending = plan.join(wh.committed_files().select("feed_file"), "feed_file", "left_anti")
-        # The numbers of the pending batches: one small integer per batch.
-        todo = sorted(r[0] for r in pending.select("batch_no").distinct().collect())
-        if max_batches is not None:
-            todo = todo[:max_batches]
-        reports: list[LoadReport] = []
-        for b in todo:
-            files = plan.filter(F.col("batch_no") == b).select("feed_file")
-            batch = feed.join(files, "feed_file", "left_semi")
-            reports.append(ingest_batch(wh, batch, f"batch-{b:06d}"))
-        return reports
-    finally:
-        plan.unpersist()
+    loads = pending_loads(wh, feed, files_per_batch)
+    if max_batches is not None:
+        loads = loads[:max_batches]
+    return [ingest_batch(wh, rows, f"batch-{b:06d}") for b, rows in loads]
 
 
 def refresh_hourly(wh: Warehouse, events: DataFrame, lookback: dt.timedelta | None = rollup.DEFAULT_LOOKBACK) -> int:
