@@ -36,10 +36,13 @@ def top_machines(
 
     No upper bound on time, so readings stamped after ``as_of`` count. Ties go
     to the lower machine id. The top-k is a bounded sort (TakeOrderedAndProject).
+    An ``event_date`` column, when present, prunes the dates before the window.
     """
-    recent = signals(events).filter(
-        (F.col("metric") == F.lit(metric)) & (F.col("event_ts") >= as_of - F.lit(window))
-    )
+    since = as_of - F.lit(window)
+    recent = signals(events).filter((F.col("metric") == F.lit(metric)) & (F.col("event_ts") >= since))
+    if "event_date" in events.columns:
+        # The date partition of the event table: only dates from the window on are read.
+        recent = recent.filter(F.col("event_date") >= F.to_date(since))
     per_machine = recent.groupBy("machine_id").agg(
         F.avg("value").alias("avg_vibration"), F.count(F.lit(1)).alias("sample_count")
     )

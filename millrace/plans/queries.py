@@ -63,9 +63,15 @@ def tagged_feed(spark: SparkSession, root: str) -> DataFrame:
     return materialized(spark, table_path(root, "plant_events"), "tagged-feed", TAGGED, build)
 
 
+EVENTS_DATED = T.StructType(S.EVENTS.fields + [T.StructField("event_date", T.DateType())])
+
+
 def event_table(spark: SparkSession, root: str) -> DataFrame:
     """The stored event table as the file-by-file ingest of the landed feed leaves it.
 
+    Besides the 15 event columns it carries ``event_date``, the date of
+    ``event_ts`` and a partition column, which reports use to skip dates.
+
     It is computed once per session and landed feed, written as a Parquet table
     under the checkpoint folder, and read back by every later query, the way
     reports read the table the ingest maintains.
@@ -74,8 +80,14 @@ def event_table(spark: SparkSession, root: str) -> DataFrame:
         valid = validation.valid_rows(tagged_feed(spark, root))
         return validation.event_columns(validation.dedup_file_by_file(valid))
 
-    # Laid out by event kind: most reports read one kind and skip the others' files.
-    return materialized(spark, table_path(root, "plant_events"), "event-table", S.EVENTS, build, ["source"])
+    # Laid out by event kind and event date, as the stored table is: most reports
+    # read one kind, and time-bounded ones read a few dates.
+    def build_dated() -> DataFrame:
+        return build().withColumn("event_date", F.to_date("event_ts"))
+
+    return materialized(
+        spark, table_path(root, "plant_events"), "event-table", EVENTS_DATED, build_dated, ["source", "event_date"]
+    )
 
 
 def signal_table(spark: SparkSession, root: str) -> DataFrame:
