@@ -87,7 +87,11 @@ def materialized(
     path = _MATERIALIZED.get(key)
     if path is None:
         path = fresh_dir(spark, label)
-        writer = build().write
+        df = build()
+        if partition_by:
+            # Adaptive execution packs each partition value's rows into few files.
+            df = df.hint("rebalance", *partition_by)
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
