@@ -98,7 +98,7 @@ def refreshed_buckets(
         return dirty_samples(sig, lookback).groupBy(*S.ROLLUP_KEY).agg(*bucket_aggregates())
     mark = sig.agg(F.max("ingestion_ts")).first()[0]
     if mark is None:
-        return hourly_rollup(sig.limit(0))
+        return hourly_rollup(sig.filter(F.lit(False)))
     since = F.lit((mark - lookback).isoformat(sep=" ")).cast("timestamp_ntz")
     dirty = with_bucket(sig.filter(F.col("ingestion_ts") >= since)).select(*S.ROLLUP_KEY).distinct().persist()
     try:
