@@ -122,3 +122,24 @@ def test_summary_counts_add_up(spark):
     assert [(r.input_rows, r.valid_rows, r.dead_rows, r.duplicate_rows) for _, r in sorted(s.items())] == [
         (3, 2, 1, 0), (2, 2, 0, 0), (2, 1, 1, 0)
     ]
+
+
+def test_resumed_batches_write_each_dead_letter_once(spark, data_dir, tmp_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    feed = readers.read_landed_feed(spark, root)
+    per_batch = 300
+    wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
+    jobs.ingest_files(wh, feed, files_per_batch=per_batch, max_batches=1)
+    # The next batch stops after its dead letters and before its commit.
+    loads = jobs.pending_loads(wh, feed, per_batch)
+    b, rows = loads[0]
+    wh.write_dead_letters(validation.dead_letters(validation.tag_feed(rows)), f"batch-{b:06d}")
+    jobs.ingest_files(wh, feed, files_per_batch=per_batch)
+
+    def bag(df):
+        return sorted((r.event_id or "", r.machine_id or "", r.reason) for r in df.collect())
+
+    assert bag(wh.dead_letters()) == bag(validation.dead_letters(validation.tag_feed(feed)))
+    want = validation.stored_events(feed)
+    got = wh.events.read().select(*S.EVENT_KEYS)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
