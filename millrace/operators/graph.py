@@ -63,7 +63,7 @@ EDGE_KINDS = {
 }
 
 
-def _observation(kind: EdgeKind) -> Column:
+def _observation(kind: EdgeKind, extra: tuple[str, ...]) -> Column:
     cond = F.col("source") == F.lit(kind.event_source)
     for c in kind.required:
         cond = cond & F.col(c).isNotNull()
@@ -76,20 +76,24 @@ def _observation(kind: EdgeKind) -> Column:
             node_id(kind.target_kind, kind.target_id).alias("target_node_id"),
             F.lit(kind.target_kind).alias("target_node_type"),
             F.col("event_ts").alias("event_ts"),
+            *[F.col(c).alias(c) for c in extra],
         ),
     )
 
 
-def edge_observations(events: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+def edge_observations(
+    events: DataFrame, kinds: list[str] | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per (event, edge kind) observation, from a single scan of the events.
 
     Each event yields a small array of candidate edges that ``inline`` flattens;
-    a union of per-kind filters would scan the events once per kind.
+    a union of per-kind filters would scan the events once per kind. ``extra``
+    names columns of the observing event to carry along.
     """
     chosen = [EDGE_KINDS[k] for k in (kinds or list(EDGE_KINDS))]
     sources = sorted({k.event_source for k in chosen})
     obs = events.filter(F.col("source").isin(*sources)).select(
-        F.inline(F.array(*[_observation(k) for k in chosen]))
+        F.inline(F.array(*[_observation(k, extra) for k in chosen]))
     )
     return obs.filter(F.col("source_node_id").isNotNull() & F.col("target_node_id").isNotNull())
 
