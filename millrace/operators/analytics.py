@@ -367,3 +367,40 @@ def machine_health(
         "recent_vibration",
         F.coalesce("open_high_orders", F.lit(0)).cast("bigint").alias("open_high_orders"),
     )
+
+
+def sensor_reassignments(events: DataFrame) -> DataFrame:
+    """Sensors that reported for more than one machine, one row per (sensor, machine).
+
+    Each row has the first and last reading on that machine, the readings, and
+    its position among the sensor's machines by first reading, so a real move
+    (one machine after another) reads apart from mislabelled readings (machines
+    interleaved in time). One aggregate per (sensor, machine), then a window over
+    a sensor's few machines.
+    """
+    from pyspark.sql import Window as W
+
+    per = (
+        signals(events)
+        .filter(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id", "machine_id")
+        .agg(
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.count(F.lit(1)).alias("readings"),
+        )
+    )
+    by_sensor = W.partitionBy("sensor_id")
+    ordered = by_sensor.orderBy("first_ts", "machine_id")
+    return (
+        per.withColumn("machines", F.count(F.lit(1)).over(by_sensor))
+        .filter(F.col("machines") > 1)
+        .select(
+            "sensor_id",
+            "machine_id",
+            F.row_number().over(ordered).cast("int").alias("position"),
+            "first_ts",
+            "last_ts",
+            "readings",
+        )
+    )

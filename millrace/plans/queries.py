@@ -640,3 +640,8 @@ def machine_health(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) ->
 def line_edge_validity(spark: SparkSession, root: str) -> DataFrame:
     """Machine-to-line edges with the time a later line edge of the same machine superseded them."""
     return graph.line_validity(edge_table(spark, root))
+
+
+def sensor_reassignments(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors seen on more than one machine, with each machine's first and last reading."""
+    return analytics.sensor_reassignments(event_table(spark, root))
