@@ -143,3 +143,23 @@ def test_resumed_batches_write_each_dead_letter_once(spark, data_dir, tmp_dir):
     want = validation.stored_events(feed)
     got = wh.events.read().select(*S.EVENT_KEYS)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_upsert_restamps_only_replaced_rows(spark, tmp_dir):
+    import time
+
+    f1 = "landing/dt=2026-04-30/hr=08/gw-a.jsonl"
+    f2 = "landing/dt=2026-04-30/hr=09/gw-a.jsonl"
+    wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
+    jobs.ingest_files(wh, landed_rows(spark, [
+        signal("e1", "M-1", "2026-04-30 08:05:00", "2026-04-30 08:06:00", 1, feed_file=f1),
+        signal("e2", "M-1", "2026-04-30 08:10:00", "2026-04-30 08:11:00", 2, feed_file=f1),
+    ]))
+    before = {r.event_id: r.created_at for r in wh.events.read().collect()}
+    time.sleep(1.1)
+    jobs.ingest_files(wh, landed_rows(spark, [
+        signal("e1", "M-1", "2026-04-30 08:05:00", "2026-04-30 09:06:00", 5, feed_file=f2),
+    ]))
+    after = {r.event_id: (r.created_at, r.value) for r in wh.events.read().collect()}
+    assert after["e2"] == (before["e2"], 2.0)
+    assert after["e1"][1] == 5.0 and after["e1"][0] > before["e1"]
