@@ -156,7 +156,8 @@ def similar_sets(texts: DataFrame, found: DataFrame, words: int, percent: int) -
     shared = parts.groupBy("part").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last").drop("last")
     # A group holds all that share a part with its leader where it is the least to have it.
     members = written(parts.join(shared, "part").select("leader", "node").distinct(), "sketch-groups")
-    wanted = found.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min_by(F.struct("doc_id", "n_shingles"), "doc_id").alias("doc")).select("node", "doc.*")
+    every = found.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    wanted = every.join(members.select("node").distinct(), "node", "left_semi")
     sets = _whole_sets(texts.join(wanted.select("doc_id").distinct(), "doc_id"), words).dropDuplicates(["node"])
     size = members.join(wanted, "node").groupBy("leader").agg(F.sum("n_shingles").alias("n"), F.count("*").alias("docs"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SHINGLES, F.col("docs") / BLOCK_DOCS)).cast("int")
