@@ -2,8 +2,8 @@
 
 A sketch flips one bit for each shingle of a document. Shingles that two documents share cancel
 out, so their sketches differ in at most as many bits as there are shingles in one but not the
-other. For documents of one size band that number is at most some d. The sketch is cut into
-d + 1 parts; two similar documents then agree in at least one whole part. Documents that share a
+other. For documents of one size band that number is at most some d. The sketch is cut into so
+many parts that two similar documents agree in at least one whole part. Documents that share a
 part are compared with each other in groups, first by their sketches, then by their shingles.
 """
 
@@ -43,6 +43,19 @@ def most_different(sizes: np.ndarray | int, percent: int) -> np.ndarray | int:
     return sizes * (100 - percent) // (100 + percent)
 
 
+def parts_needed(different: np.ndarray) -> np.ndarray:
+    """Parts of which one agrees if at most so many shingles differ.
+
+    One more than shingles always does. Differing shingles fall into parts at random and often
+    into the same, so for many of them fewer parts leave a chance below exp(-28) that all differ.
+    """
+    parts = different + 1
+    fewer = np.maximum(2, parts // 4)
+    while (short := (fewer < parts) & (fewer * (1 - 1 / fewer) ** different < 28)).any():
+        fewer = np.where(short, np.minimum(parts, fewer + fewer // 16 + 1), fewer)
+    return np.minimum(parts, fewer)
+
+
 def sketch_parts(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the sketch parts of each set, and how many keys each has.
 
@@ -50,12 +63,13 @@ def sketch_parts(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     sets' shingles one after the other.
     """
     edges = band_edges(int(sizes.max(initial=1)))
+    needed = parts_needed(most_different(2 * (edges[1:] - 1), percent))
     own = np.searchsorted(edges, sizes, side="right") - 1
     keys, owner = [], []
     for step in (0, 1):
         band = own + step
         takes_part = (sizes > 0) & ((step == 0) | (100 * sizes >= percent * edges[band]))
-        parts = np.where(takes_part, most_different(2 * (edges[band + 1] - 1), percent) + 1, 0)
+        parts = np.where(takes_part, needed[band], 0)
         first = np.cumsum(parts) - parts
         member = np.repeat(takes_part, sizes)
         shingles, of = values[member], np.repeat(np.arange(len(sizes)), sizes)[member]
