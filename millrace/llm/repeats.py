@@ -46,22 +46,24 @@ def _firsts(text: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def block_marks(texts: DataFrame, phrase: int) -> DataFrame:
-    """The distinct block marks of each document: doc_id, mark."""
+    """The distinct block marks of each text: text_key, mark. Of equal texts in a task one counts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for chunk in text_chunks(batch):
                 w = hash_words(chunk.column("text"))
                 _, start, marks = phrases(w, phrase)
                 text = np.searchsorted(w.first, start, side="right") - 1
+                new_text = np.array([k not in seen and not seen.add(k) for k in chunk.column("text_key").to_pylist()], dtype=bool)
                 # Neighbouring phrases mostly share their mark.
-                new = np.ones(len(marks), dtype=bool)
-                new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])
+                new = new_text[text]
+                new[1:] &= (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])
                 text, marks = text[new], marks[new]
                 kept = _firsts(text, marks)
-                yield pa.record_batch([chunk.column("doc_id").take(pa.array(text[kept])), pa.array(marks[kept].view(np.int64))], ["doc_id", "mark"])
+                yield pa.record_batch([chunk.column("text_key").take(pa.array(text[kept])), pa.array(marks[kept].view(np.int64))], ["text_key", "mark"])
 
-    return texts.mapInArrow(rows, "doc_id long, mark long")
+    return texts.select("text_key", "text").mapInArrow(rows, "text_key long, mark long")
 
 
 def _lists(column: pa.Array) -> list[np.ndarray]:
@@ -104,7 +106,8 @@ def _is_listed(text: np.ndarray, values: np.ndarray, lists: list[np.ndarray]) ->
 def _without_repeats(texts: DataFrame, phrase: int, schema: str, describe) -> DataFrame:
     """What `describe` makes of each text's words and the mask of those to keep.
 
-    `texts` has the phrases that earlier documents own in the list `owned`.
+    `texts` has the phrases that earlier documents own in the list `owned`, and in `copied`
+    whether an earlier document has the same text.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,6 +119,7 @@ def _without_repeats(texts: DataFrame, phrase: int, schema: str, describe) -> Da
                 repeated = np.ones(len(values), dtype=bool)
                 repeated[_firsts(text, values)] = False
                 repeated |= _is_listed(text, values, _lists(chunk.column("owned")))
+                repeated |= np.asarray(chunk.column("copied").to_pylist(), dtype=bool)[text]
                 change = np.zeros(len(w.hashes) + 1, dtype=np.int64)
                 np.add.at(change, start[repeated], 1)
                 np.add.at(change, start[repeated] + phrase, -1)
@@ -144,15 +148,25 @@ def _remaining(chunk: pa.RecordBatch, w: Words, keep: np.ndarray) -> Iterator[pa
 
 
 def with_owned_phrases(docs: DataFrame, phrase: int) -> DataFrame:
-    """doc_id, text and the list `owned` of phrases that a document of smaller id has too."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    """doc_id and text with `owned`, the phrases that a document of smaller id has too, and
+    `copied`, whether one has the whole text. Phrases are looked up for one of equal texts."""
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_key"))
+    keys = written(texts.select("doc_id", "text_key"), "text-keys")
+    firsts = keys.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
+    copies = keys.join(firsts, "text_key").filter("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("text_key").alias("copies"))
+
     marks = written(block_marks(texts, phrase), "block-marks")
-    shared = marks.groupBy("mark").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most").select("mark")
-    by_doc = written(marks.join(shared, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks")), "shared-marks")
-    found = written(shared_phrases(texts.join(by_doc, "doc_id"), phrase), "shared-phrases")
+    shared = marks.groupBy("mark").agg(F.min("text_key").alias("least"), F.max("text_key").alias("most")).filter("least < most").select("mark")
+    by_text = marks.join(shared, "mark").groupBy("text_key").agg(F.collect_set("mark").alias("marks"))
+    by_doc = written(by_text.join(firsts, "text_key").select(F.col("first_id").alias("doc_id"), "text_key", "marks"), "shared-marks")
+    found = written(shared_phrases(texts.join(by_doc, ["doc_id", "text_key"]), phrase), "shared-phrases")
+
     owners = found.groupBy("phrase").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("most")).filter("owner < most").drop("most")
     owned = found.join(owners, "phrase").filter("doc_id > owner").groupBy("doc_id").agg(F.collect_set("phrase").alias("owned"))
-    return texts.join(written(owned, "owned-phrases"), "doc_id", "left")
+    lists = written(owned.join(copies, "doc_id", "full"), "owned-phrases")
+    copied = F.coalesce(F.array_contains("copies", F.col("text_key")), F.lit(False))
+    return texts.join(lists, "doc_id", "left").select("doc_id", "text", "owned", copied.alias("copied"))
 
 
 def repeated_words(docs: DataFrame, phrase: int = 20) -> DataFrame:
