@@ -109,7 +109,7 @@ def plan_mix(
         .agg(F.min_by(F.struct("range", (F.col("upto") - F.col("tokens")).alias("before")), "range").alias("at"))
         .select(*LEVELS, "at.range", "at.before")
     )
-    inside = placed.join(last, [*LEVELS, "range"]).withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("place")))
+    inside = placed.join(last, [*LEVELS, "range"]).withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy(*LEVELS, "range").orderBy("place")))
     ends = inside.groupBy(*LEVELS).agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("place"))).alias("place"))
     first_place = F.shiftleft(F.col("range").cast("long"), 64 - ORDER_BITS)
     ends = last.join(ends, list(LEVELS)).select(*LEVELS, F.coalesce("place", first_place - 1).alias("last_place"))
