@@ -10,9 +10,12 @@ fixed number of Spark jobs however many files it holds.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import schemas as S
@@ -44,65 +47,54 @@ class LoadReport:
     sample_rejects: DataFrame
 
 
-def ingest_batch(wh: Warehouse, feed: DataFrame, batch_id: str) -> LoadReport:
+def load_id(batch: DataFrame) -> str:
+    """An id that only a load of the same landed files has."""
+    files = batch.select("feed_file").distinct()
+    r = files.agg(F.min("feed_file"), F.count("*"), F.sum(F.xxhash64("feed_file").cast("decimal(38,0)"))).first()
+    return "load-" + hashlib.md5(repr(tuple(map(str, r))).encode()).hexdigest()
+
+
+def ingest_batch(wh: Warehouse, feed: DataFrame, batch_id: str | None = None) -> LoadReport:
     """Validate, quarantine, deduplicate and upsert one batch of landed files.
 
-    Dead letters are written under the batch id (a retry replaces them), valid
-    rows are upserted into the date-partitioned event table, and the batch's
-    files are committed last, so a batch cut off midway is redone whole on restart.
+    Dead letters and valid rows are worked out and checked before any table changes, then
+    applied; the batch's files are committed last. A batch cut off before it is applied leaves
+    no rows, and one cut off later is finished by the next run.
     """
+    batch_id = batch_id or load_id(feed)
     tagged = validation.tag_feed(feed).persist()
     try:
-        wh.write_dead_letters(validation.dead_letters(tagged), batch_id)
-        winners = validation.event_columns(validation.dedup_file_by_file(validation.valid_rows(tagged)))
-        wh.events.upsert(conform(winners, S.EVENTS_STORED), ["event_id"], key_fixes_partition=False)
-        wh.commit(batch_id, tagged.select("feed_file").distinct())
+        winners = conform(validation.event_columns(validation.dedup_file_by_file(validation.valid_rows(tagged))), S.EVENTS_STORED)
+        wh.stage_load(batch_id, tagged, dead_letters=validation.dead_letters(tagged), events=winners)
+        wh.apply_load(batch_id, ["dead_letters", "events"])
         return LoadReport(batch_id, ingest_summary(tagged), validation.dead_letters(tagged).limit(5))
     finally:
         tagged.unpersist()
 
 
-def batch_plan(feed: DataFrame, files_per_batch: int | None) -> DataFrame:
-    """Every landed file with its batch number, consecutive in ascending file order.
-
-    Numbers depend only on the file names, so a restarted run forms the same
-    batches and a retried batch keeps its id.
-    """
-    files = feed.select("feed_file").distinct()
-    if files_per_batch is None:
-        return files.withColumn("batch_no", F.lit(0))
-    # One row per landed file: the ordering runs over file names, not events.
-    order = Window.orderBy("feed_file")
-    return files.withColumn(
-        "batch_no", F.floor((F.row_number().over(order) - 1) / F.lit(files_per_batch)).cast("int")
-    )
-
-
-def pending_loads(wh: Warehouse, feed: DataFrame, files_per_batch: int | None):
-    """The uncommitted part of ``feed`` as (batch number, rows) pairs, in file order.
+def pending_loads(wh: Warehouse, feed: DataFrame, files_per_batch: int | None) -> Iterator[DataFrame]:
+    """The rows of the next files that are not committed, in file order, until none is left.
 
-    With ``files_per_batch=None`` everything pending is one batch. Otherwise each
-    batch's file names (at most ``files_per_batch`` of them) are read to the
-    Spark driver and become an ``isin`` filter, which prunes landed files laid
-    out by name instead of joining the whole feed once per batch.
+    The caller commits each batch before it asks for the next. With ``files_per_batch=None``
+    everything pending is one batch. Otherwise one batch's file names at a time reach the Spark
+    driver and become an ``isin`` filter, which prunes landed files laid out by name.
     """
-    committed = wh.committed_files().select("feed_file")
-    if files_per_batch is None:
-        if committed.isEmpty():
-            return [(0, feed)]
-        pending = feed.join(committed, "feed_file", "left_anti")
-        return [] if pending.isEmpty() else [(0, pending)]
-    plan = batch_plan(feed, files_per_batch).persist()
+    wh.finish_loads()
+    files = feed.select("feed_file").distinct().persist()
     try:
-        pending = plan.join(committed, "feed_file", "left_anti")
-        todo = sorted(r[0] for r in pending.select("batch_no").distinct().collect())
-        loads = []
-        for b in todo:
-            files = sorted(r[0] for r in plan.filter(F.col("batch_no") == b).select("feed_file").collect())
-            loads.append((b, feed.filter(F.col("feed_file").isin(files))))
-        return loads
+        while True:
+            committed = wh.committed_files().select("feed_file")
+            left = files.join(committed, "feed_file", "left_anti")
+            if files_per_batch is None:
+                if not left.isEmpty():
+                    yield feed if committed.isEmpty() else feed.join(committed, "feed_file", "left_anti")
+                return
+            names = [r[0] for r in left.orderBy("feed_file").limit(files_per_batch).collect()]
+            if not names:
+                return
+            yield feed.filter(F.col("feed_file").isin(names))
     finally:
-        plan.unpersist()
+        files.unpersist()
 
 
 def ingest_files(
@@ -113,14 +105,10 @@ def ingest_files(
 ) -> list[LoadReport]:
     """Load every landed file not yet committed, in ascending order, batch by batch.
 
-    ``files_per_batch=None`` loads all pending files as one batch. A restarted run
-    skips committed batches and resumes at the first uncommitted one.
-    ``max_batches`` stops after that many batches.
+    ``files_per_batch=None`` loads all pending files as one batch. Committed files are never
+    loaded again, whatever has landed since. ``max_batches`` stops after that many batches.
     """
-    loads = pending_loads(wh, feed, files_per_batch)
-    if max_batches is not None:
-        loads = loads[:max_batches]
-    return [ingest_batch(wh, rows, f"batch-{b:06d}") for b, rows in loads]
+    return [ingest_batch(wh, rows) for rows in islice(pending_loads(wh, feed, files_per_batch), max_batches)]
 
 
 def refresh_hourly(wh: Warehouse, events: DataFrame, lookback: dt.timedelta | None = rollup.DEFAULT_LOOKBACK) -> int:

@@ -6,6 +6,8 @@ Layout under one root folder:
 - ``dead_letters/batch_id=<id>/``: rejected rows with reasons, one folder per load batch,
   so a retried batch replaces its own dead letters instead of adding them twice.
 - ``commits/``: one row per committed landed file, written after its batch.
+- ``loads/<id>/``: everything a load will write, and ``ready/``, the ids of loads worked out
+  in full. A load that was cut off while it was being applied is applied again from there.
 - ``rollup/hour_date=<date>/``: the hourly signal rollup.
 - ``edges/edge_kind=<relationship>/``: the context graph.
 """
@@ -30,6 +32,8 @@ COMMITS = T.StructType(
     ]
 )
 
+READY = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("tables", T.StringType())])
+
 
 @dataclass
 class Warehouse:
@@ -70,12 +74,13 @@ class Warehouse:
         )
 
     def dead_letters(self) -> DataFrame:
+        """The dead letters of all committed loads."""
         schema = T.StructType(S.DEAD_LETTERS.fields + [T.StructField("batch_id", T.StringType())])
         if not path_exists(self.spark, self.dead_letter_path):
             return self.spark.createDataFrame([], S.DEAD_LETTERS)
-        return self.spark.read.schema(schema).parquet(self.dead_letter_path).select(
-            *[f.name for f in S.DEAD_LETTERS.fields]
-        )
+        stored = self.spark.read.schema(schema).parquet(self.dead_letter_path)
+        loads = self.committed_files().select("batch_id").distinct()
+        return stored.join(loads, "batch_id", "left_semi").select(*[f.name for f in S.DEAD_LETTERS.fields])
 
     def commit(self, batch_id: str, files: DataFrame) -> None:
         """Record that every landed file of a batch is fully loaded."""
@@ -85,6 +90,40 @@ class Warehouse:
             .parquet(self.commit_path)
         )
 
+    def stage_load(self, batch_id: str, files: DataFrame, **tables: DataFrame) -> None:
+        """Write what a load will change, before it changes anything.
+
+        ``tables`` holds the rows for dead_letters, events, rollup and edges, computed from the
+        stored tables as they are now. The id is recorded last, so a load without one left no trace.
+        """
+        for name, rows in {**tables, "files": files.select("feed_file").distinct()}.items():
+            rows.write.mode("overwrite").parquet(os.path.join(self.root, "loads", batch_id, name))
+        ready = self.spark.createDataFrame([(batch_id, ",".join(tables))], READY)
+        ready.write.mode("append").parquet(os.path.join(self.root, "ready"))
+
+    def apply_load(self, batch_id: str, tables: list[str]) -> None:
+        """Apply a staged load and commit its files; applying one again changes nothing more."""
+        staged = {t: self.spark.read.parquet(os.path.join(self.root, "loads", batch_id, t)) for t in [*tables, "files"]}
+        if "dead_letters" in staged:
+            self.write_dead_letters(staged["dead_letters"], batch_id)
+        for name, keys in (("rollup", S.ROLLUP_KEY), ("edges", S.EDGE_KEY), ("events", ["event_id"])):
+            if name in staged and not staged[name].isEmpty():
+                getattr(self, name).upsert(staged[name], keys, key_fixes_partition=name != "events")
+        self.commit(batch_id, staged["files"])
+
+    def needs_load(self, batch_id: str) -> bool:
+        """Whether a batch is still to be loaded, once loads that were cut off are finished."""
+        self.finish_loads()
+        return self.committed_files().filter(F.col("batch_id") == batch_id).isEmpty()
+
+    def finish_loads(self) -> None:
+        """Apply loads that were ready when an earlier run stopped."""
+        path = os.path.join(self.root, "ready")
+        if path_exists(self.spark, path):
+            ready = self.spark.read.schema(READY).parquet(path).distinct()
+            for r in ready.join(self.committed_files(), "batch_id", "left_anti").collect():
+                self.apply_load(r["batch_id"], r["tables"].split(","))
+
     def committed_files(self) -> DataFrame:
         if not path_exists(self.spark, self.commit_path):
             return self.spark.createDataFrame([], COMMITS)

@@ -89,10 +89,12 @@ def test_resumed_ingest_equals_uninterrupted_run(spark, tmp_dir):
 
     parts = Warehouse(spark, os.path.join(tmp_dir, "parts"))
     jobs.ingest_files(parts, feed, files_per_batch=1, max_batches=1)
-    # A batch cut off after writing its dead letters, before its commit.
-    plan = jobs.batch_plan(feed, 1)
-    third = feed.join(plan.filter("batch_no = 2").select("feed_file"), "feed_file", "left_semi")
-    parts.write_dead_letters(validation.dead_letters(validation.tag_feed(third)), "batch-000002")
+    # A batch cut off after writing its dead letters, before its commit: nobody sees them.
+    seen = parts.dead_letters().count()
+    last = max(r[0] for r in feed.select("feed_file").distinct().collect())
+    third = feed.filter(F.col("feed_file") == last)
+    parts.write_dead_letters(validation.dead_letters(validation.tag_feed(third)), jobs.load_id(third))
+    assert parts.dead_letters().count() == seen
     jobs.ingest_files(parts, feed, files_per_batch=1)
 
     assert _events(parts) == _events(whole)
@@ -131,9 +133,8 @@ def test_resumed_batches_write_each_dead_letter_once(spark, data_dir, tmp_dir):
     wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
     jobs.ingest_files(wh, feed, files_per_batch=per_batch, max_batches=1)
     # The next batch stops after its dead letters and before its commit.
-    loads = jobs.pending_loads(wh, feed, per_batch)
-    b, rows = loads[0]
-    wh.write_dead_letters(validation.dead_letters(validation.tag_feed(rows)), f"batch-{b:06d}")
+    rows = next(jobs.pending_loads(wh, feed, per_batch))
+    wh.write_dead_letters(validation.dead_letters(validation.tag_feed(rows)), jobs.load_id(rows))
     jobs.ingest_files(wh, feed, files_per_batch=per_batch)
 
     def bag(df):
@@ -163,3 +164,11 @@ def test_upsert_restamps_only_replaced_rows(spark, tmp_dir):
     after = {r.event_id: (r.created_at, r.value) for r in wh.events.read().collect()}
     assert after["e2"] == (before["e2"], 2.0)
     assert after["e1"][1] == 5.0 and after["e1"][0] > before["e1"]
+
+
+def test_later_run_keeps_the_dead_letters_of_earlier_ones(spark, tmp_dir):
+    wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
+    first = [{"event_id": "x", "feed_file": "a"}]
+    jobs.ingest_files(wh, landed_rows(spark, first))
+    jobs.ingest_files(wh, landed_rows(spark, [*first, {"event_id": "y", "feed_file": "b"}]))
+    assert sorted(r.event_id for r in wh.dead_letters().collect()) == ["x", "y"]

@@ -24,24 +24,25 @@ def _bucket(wh, hour):
     return rows[0]
 
 
-def test_hourly_bucket_values(spark, tmp_dir):
+def test_bucket_holds_its_hour_and_nothing_else(spark, tmp_dir):
+    """Readings on the hour's first and last moment are in; the next moment is not."""
     wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
-    rows = [signal("a", "M-100", f"{D} 08:05:00", f"{D} 08:06:00", 80), signal("b", "M-100", f"{D} 08:25:00", f"{D} 08:26:00", 82)]
-    assert jobs.refresh_hourly(wh, _events(spark, rows)) == 1
-    r = _bucket(wh, "08:00:00")
-    assert (r.sample_count, r.avg_value, r.min_value, r.max_value) == (2, 81.0, 80.0, 82.0)
-    assert r.last_event_ts == dt.datetime.fromisoformat(f"{D} 08:25:00")
+    moments = {"13:59:59.999999": 900, "14:00:00": -4, "14:30:00": 1, "14:59:59.999999": 6, "15:00:00": 900}
+    rows = [signal(t, "lathe", f"{D} {t}", f"{D} 15:30:00", v, metric="rpm", sensor_id=t) for t, v in moments.items()]
+    assert jobs.refresh_hourly(wh, _events(spark, rows)) == 3
+    r = _bucket(wh, "14:00:00")
+    assert (r.sample_count, r.avg_value, r.min_value, r.max_value) == (3, 1.0, -4.0, 6.0)
+    assert r.last_event_ts == dt.datetime.fromisoformat(f"{D} 14:59:59.999999")
 
 
-def test_late_event_recomputes_its_bucket(spark, tmp_dir):
+def test_late_reading_brings_back_all_of_its_bucket(spark, tmp_dir):
+    """The other readings of the bucket arrived ten hours before the one that dirties it."""
     wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
-    rows = [signal("a", "M-100", f"{D} 08:05:00", f"{D} 08:06:00", 80), signal("b", "M-100", f"{D} 08:25:00", f"{D} 08:26:00", 82)]
-    jobs.refresh_hourly(wh, _events(spark, rows))
-    rows.append(signal("c", "M-100", f"{D} 08:50:00", f"{D} 10:45:00", 100))
-    jobs.refresh_hourly(wh, _events(spark, rows))
-    r = _bucket(wh, "08:00:00")
-    assert (r.sample_count, r.max_value, r.last_event_ts) == (3, 100.0, dt.datetime.fromisoformat(f"{D} 08:50:00"))
-    assert wh.rollup.read().count() == 1
+    old = [signal(f"o{i}", "lathe", f"{D} 03:0{i}:00", f"{D} 03:10:00", i) for i in range(5)]
+    late = signal("late", "lathe", f"{D} 03:59:00", f"{D} 13:10:00", 20)
+    assert jobs.refresh_hourly(wh, _events(spark, [*old, late])) == 1
+    r = _bucket(wh, "03:00:00")
+    assert (r.sample_count, r.avg_value) == (6, 5.0)
 
 
 def test_lookback_boundary_is_inclusive(spark):

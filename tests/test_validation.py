@@ -14,40 +14,28 @@ def _ts(s: str) -> dt.datetime:
     return dt.datetime.fromisoformat(s)
 
 
-def test_dedup_keeps_latest_arrival(spark):
-    feed = landed_rows(
-        spark,
-        [
-            signal("e1", "M-100", f"{D} 08:05:00", f"{D} 08:06:00", 80),
-            signal("e1", "M-100", f"{D} 08:05:00", f"{D} 09:00:00", 99),
-            signal("e2", "M-101", f"{D} 09:20:00", f"{D} 09:21:00", 70),
-        ],
-    )
-    out = {r.event_id: r for r in validation.stored_events(feed).collect()}
-    assert set(out) == {"e1", "e2"}
-    assert out["e1"].value == 99.0
-    assert out["e1"].ingestion_ts == _ts(f"{D} 09:00:00")
-
-
-def test_bad_rows_go_to_dead_letters(spark):
-    feed = landed_rows(
-        spark,
-        [
-            signal("ok", "M-100", f"{D} 08:05:00", f"{D} 08:06:00", 80),
-            signal("no-value", "M-100", f"{D} 08:05:00", f"{D} 08:06:00", None),
-            {"event_id": "bad-ts", "source": "machine_metadata", "machine_id": "M-100",
-             "event_ts": "not-a-timestamp", "ingestion_ts": f"{D} 08:06:00"},
-            signal("bad-src", "M-100", f"{D} 08:05:00", f"{D} 08:06:00", 1, source="unknown_source"),
-        ],
-    )
-    tagged = validation.tag_feed(feed)
-    assert [r.event_id for r in validation.valid_rows(tagged).collect()] == ["ok"]
-    dead = {r.event_id: r.reason for r in validation.dead_letters(tagged).collect()}
-    assert dead == {
-        "no-value": "Missing metric or value for machine_signal; ",
-        "bad-ts": "Invalid or missing event_ts; ",
-        "bad-src": "Invalid or missing source; ",
+def test_latest_valid_copy_wins_whole(spark):
+    """The latest copy is invalid; of the others the later arrival wins, though it knows less."""
+    copy = lambda arrival, value, **kw: signal("r", "kiln", f"{D} 01:00:00", f"{D} {arrival}", value, metric="temperature", **kw)
+    feed = landed_rows(spark, [copy("05:00:00", 5, unit="K"), copy("07:00:00", 7), copy("06:00:00", 6, unit="K"), copy("08:00:00", None)])
+    (kept,) = validation.stored_events(feed).collect()
+    assert (kept.value, kept.unit, kept.ingestion_ts) == (7.0, None, _ts(f"{D} 07:00:00"))
+
+
+def test_each_missing_field_is_named(spark):
+    """One made-up reading at a time lacks one field; a machine's metadata needs no metric."""
+    whole = signal("r", "kiln", f"{D} 01:00:00", f"{D} 01:00:01", 5)
+    reasons = {
+        "event_id": "Missing event_id; ",
+        "source": "Invalid or missing source; ",
+        "machine_id": "Missing machine_id; ",
+        "event_ts": "Invalid or missing event_ts; ",
+        "ingestion_ts": "Invalid or missing ingestion_ts; ",
+        "metric": "Missing metric or value for machine_signal; ",
     }
+    rows = [{**whole, field: None, "unit": field} for field in reasons] + [{**whole, "source": "machine_metadata", "metric": None, "unit": "none"}]
+    tagged = {r.unit: r.reason for r in validation.tag_feed(landed_rows(spark, rows)).collect()}
+    assert tagged == {**reasons, "none": ""}
 
 
 def test_every_rule_reported_in_order(spark):
