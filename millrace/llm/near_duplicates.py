@@ -56,6 +56,15 @@ def parts_needed(different: np.ndarray) -> np.ndarray:
     return np.minimum(parts, fewer)
 
 
+def spare_parts(different: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Parts added so that as many of the emptiest need not be looked up.
+
+    With so many more parts, one more than these agree. Parts that agree hold the same shingles
+    in both sets, so the emptiest are the same for both, and one that is not left out remains.
+    """
+    return np.where(needed > different, needed // 4, 0)
+
+
 def sketch_parts(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the sketch parts of each set, and how many keys each has.
 
@@ -63,13 +72,15 @@ def sketch_parts(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     sets' shingles one after the other.
     """
     edges = band_edges(int(sizes.max(initial=1)))
-    needed = parts_needed(most_different(2 * (edges[1:] - 1), percent))
+    different = most_different(2 * (edges[1:] - 1), percent)
+    needed = parts_needed(different)
+    spare = spare_parts(different, needed)
     own = np.searchsorted(edges, sizes, side="right") - 1
     keys, owner = [], []
     for step in (0, 1):
         band = own + step
         takes_part = (sizes > 0) & ((step == 0) | (100 * sizes >= percent * edges[band]))
-        parts = np.where(takes_part, needed[band], 0)
+        parts = np.where(takes_part, (needed + spare)[band], 0)
         first = np.cumsum(parts) - parts
         member = np.repeat(takes_part, sizes)
         shingles, of = values[member], np.repeat(np.arange(len(sizes)), sizes)[member]
@@ -80,8 +91,13 @@ def sketch_parts(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         np.bitwise_xor.at(words, at.astype(np.int64), mix(shingles))
         set_of = np.repeat(np.arange(len(sizes)), parts)
         place = np.arange(len(words)) - first[set_of]
-        keys.append(mix(words ^ mix((band[set_of] * (1 << 32) + place).astype(np.uint64))))
-        owner.append(set_of)
+        held = np.bincount(at.astype(np.int64), minlength=len(words))
+        left_out = np.zeros(len(words), dtype=bool)
+        for few in range(4):
+            spared = np.bincount(set_of[held <= few], minlength=len(sizes)) <= spare[band]
+            left_out |= (held <= few) & spared[set_of]
+        keys.append(mix(words ^ mix((band[set_of] * (1 << 32) + place).astype(np.uint64)))[~left_out])
+        owner.append(set_of[~left_out])
     key, of = np.concatenate(keys), np.concatenate(owner)
     return key[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(sizes))
 
