@@ -130,13 +130,16 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
+    """The shingles of each distinct set, as the first half of their hashes."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch):
                 values, first = shingle_sets(hash_words(chunk.column("text"), lower=True), words)
-                yield pa.record_batch([pa.array(_nodes(values, first)), _list(values, np.diff(first))], ["node", "shingles"])
+                halves = pa.array((values >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                yield pa.record_batch([pa.array(_nodes(values, first)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), halves)], ["node", "shingles"])
 
-    return docs.mapInArrow(rows, "node long, shingles array<long>")
+    return docs.mapInArrow(rows, "node long, shingles array<int>")
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int, split: int | None = None) -> list[tuple[int, int]]:
@@ -146,7 +149,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int, split: int | None = None
     """
     sizes = np.array([len(s) for s in sets])
     bits = 64 * int(np.clip(most_different(2 * sizes.max(initial=1), percent) // 4, 4, 64))
-    sketch = np.stack([np.packbits(np.bincount((s % np.uint64(bits)).astype(np.int64), minlength=bits) & 1 == 1).view(np.uint64) for s in sets])
+    sketch = np.stack([np.packbits(np.bincount((s % bits).astype(np.int64), minlength=bits) & 1 == 1).view(np.uint64) for s in sets])
     root = list(range(len(sets)))
 
     def find(x: int) -> int:
@@ -174,7 +177,7 @@ def _compare(group: pd.DataFrame, percent: int) -> pd.DataFrame:
         part = part.sort_values(["block", "node"])
         nodes = part["node"].to_numpy()
         split = None if part["low"].iat[0] == part["high"].iat[0] else int((part["block"] == part["low"]).sum())
-        sets = [np.asarray(s, dtype=np.int64).view(np.uint64) for s in part["shingles"]]
+        sets = [np.asarray(s, dtype=np.int32).view(np.uint32) for s in part["shingles"]]
         if split != 0 and (split is None or split < len(sets)):
             links += [(nodes[i], nodes[j]) for i, j in similar_pairs(sets, percent, split)]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
