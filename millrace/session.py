@@ -68,7 +68,9 @@ def _signature(spark: SparkSession, path: str) -> tuple:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     st = fs.getFileStatus(jpath)
-    return (st.getLen(), st.getModificationTime())
+    # Of a folder, all files below it count, so one landing in a subfolder is noticed.
+    below = fs.getContentSummary(jpath)
+    return (below.getLength(), below.getFileCount(), st.getModificationTime())
 
 
 def materialized(
