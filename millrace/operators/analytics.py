@@ -89,8 +89,8 @@ def work_order_status(events: DataFrame) -> DataFrame:
     ).select("work_order_id", "_l.machine_id", "_l.status", "reports", "first_open_ts")
 
 
-def repair_times(events: DataFrame) -> DataFrame:
-    """Hours from first open to first close per order, summarised per machine and priority."""
+def repaired_orders(events: DataFrame) -> DataFrame:
+    """Orders with their first open report and the first close from then on."""
     wo = work_orders(events).filter(F.col("work_order_id").isNotNull())
     opened = wo.filter(F.col("status") == "open").groupBy("work_order_id").agg(
         F.min_by(F.struct("machine_id", "priority"), F.struct("event_ts", "event_id")).alias("_o"),
@@ -103,15 +103,97 @@ def repair_times(events: DataFrame) -> DataFrame:
         .groupBy("work_order_id")
         .agg(F.min("closed_ts").alias("closed"))
     )
+    return opened.join(closed, "work_order_id").select(
+        "work_order_id", "_o.machine_id", "_o.priority", "opened", "closed"
+    )
+
+
+def repair_times(events: DataFrame) -> DataFrame:
+    """Hours from first open to first close per order, summarised per machine and priority."""
     hours = seconds_between("opened", "closed") / F.lit(3600.0)
     return (
-        opened.join(closed, "work_order_id")
-        .select("_o.machine_id", "_o.priority", hours.alias("h"))
+        repaired_orders(events)
+        .select("machine_id", "priority", hours.alias("h"))
         .groupBy("machine_id", "priority")
         .agg(F.count(F.lit(1)).alias("orders"), F.avg("h").alias("mean_hours"), F.max("h").alias("max_hours"))
     )
 
 
+def repair_effect(events: DataFrame) -> DataFrame:
+    """Mean vibration in the day before an order opened and the day after it closed.
+
+    Whole hours of a day come from hourly sums; only the hours at its two ends are
+    joined to single readings, so orders of a busy machine do not each read its day.
+    """
+    day, hour = F.expr("INTERVAL 24 HOURS"), F.expr("INTERVAL 1 HOUR")
+    orders = repaired_orders(events)
+    spans = orders.select(
+        "work_order_id",
+        "machine_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("before").alias("side"), (F.col("opened") - day).alias("start"), F.col("opened").alias("end")),
+                F.struct(F.lit("after").alias("side"), F.col("closed").alias("start"), (F.col("closed") + day).alias("end")),
+            )
+        ),
+    )
+    cells = spans.withColumn("hour_start", F.explode(F.sequence(hour_of("start"), hour_of("end"), hour)))
+    whole = (F.col("hour_start") >= F.col("start")) & (F.col("hour_start") + hour <= F.col("end"))
+    readings = signals(events).filter(F.col("metric") == "vibration").select(
+        "machine_id", hour_of("event_ts").alias("hour_start"), "event_ts", "value"
+    )
+    hourly = readings.groupBy("machine_id", "hour_start").agg(F.count("value").alias("n"), F.sum("value").alias("total"))
+    keys = ["machine_id", "hour_start"]
+    ends = cells.filter(~whole).join(readings, keys).filter(
+        (F.col("event_ts") >= F.col("start")) & (F.col("event_ts") < F.col("end"))
+    )
+    parts = cells.filter(whole).join(hourly, keys).select("work_order_id", "side", "n", "total").unionByName(
+        ends.select("work_order_id", "side", F.lit(1).cast("bigint").alias("n"), F.col("value").alias("total"))
+    )
+    aggs = []
+    for side in ("before", "after"):
+        n, total = [F.sum(F.when(F.col("side") == side, F.col(c))) for c in ("n", "total")]
+        aggs += [F.coalesce(n, F.lit(0)).alias(f"samples_{side}"), F.try_divide(total, n).alias(f"avg_{side}")]
+    found = parts.groupBy("work_order_id").agg(*aggs)
+    return orders.join(found, "work_order_id", "left").select(
+        "work_order_id", "machine_id", "opened", "closed",
+        F.coalesce("samples_before", F.lit(0)).cast("bigint").alias("samples_before"), "avg_before",
+        F.coalesce("samples_after", F.lit(0)).cast("bigint").alias("samples_after"), "avg_after",
+        F.try_divide("avg_after", "avg_before").alias("ratio"),
+    )
+
+
+def sensor_disagreement(events: DataFrame) -> DataFrame:
+    """Each sensor's hourly level beside that of the machine's other sensors for the metric.
+
+    Only hours with readings of both count. Peers are summed from the sensors before and
+    after a sensor, not by subtracting it from the total, so a huge reading costs no digits.
+    """
+    place = ["machine_id", "metric", "hour_start"]
+    levels = (
+        signals(events)
+        .filter(F.col("sensor_id").isNotNull())
+        .groupBy("machine_id", "metric", hour_of("event_ts").alias("hour_start"), "sensor_id")
+        .agg(F.count("value").alias("n"), F.sum("value").alias("total"))
+    )
+    order = Window.partitionBy(*place).orderBy("sensor_id")
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+
+    def others(c: str) -> Column:
+        return F.coalesce(F.sum(c).over(before), F.lit(0)) + F.coalesce(F.sum(c).over(after), F.lit(0))
+
+    shared = levels.select(
+        "sensor_id", "machine_id", "metric",
+        (F.col("total") / F.col("n")).alias("level"),
+        F.try_divide(others("total"), others("n")).alias("peers"),
+    ).filter(F.col("peers").isNotNull())
+    return (
+        shared.groupBy("sensor_id", "machine_id", "metric")
+        .agg(F.count(F.lit(1)).alias("shared_hours"), F.avg("level").alias("sensor_avg"), F.avg("peers").alias("peers_avg"))
+        .withColumn("ratio", F.try_divide("sensor_avg", "peers_avg"))
+    )
+
+
 def backlog_by_line(events: DataFrame, edges: DataFrame) -> DataFrame:
     """Open high-priority orders counted per line through machine-to-line edges."""
     orders = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,23 @@ class ConstraintViolation(ValueError):
     """Raised before a write when a table breaks its declared constraints."""
 
 
-def constraint_report(table: DataFrame, table_name: str, key: list[str], required: list[str]) -> DataFrame:
+def constraint_report(
+    table: DataFrame,
+    table_name: str,
+    key: list[str],
+    required: list[str],
+    domains: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
     """One row per constraint of a table: violations and ``ok``.
 
     ``primary_key`` counts rows whose key has a null part or occurs on more than
-    one row; ``not_null:<column>`` counts rows where the column is null. The key
-    check is a grouped count with partial aggregation; the null checks share one
+    one row; ``not_null:<column>`` counts rows where the column is null;
+    ``check:<column>`` counts values outside the column's domain, nulls aside. The
+    key check is a grouped count with partial aggregation; the others share one
     aggregate.
     """
+    checks = {f"not_null:{c}": F.col(c).isNull() for c in required}
+    checks |= {f"check:{c}": ~F.col(c).isin(*allowed) for c, allowed in (domains or {}).items()}
     null_part = None
     for k in key:
         c = F.col(k).isNull()
@@ -34,7 +45,7 @@ def constraint_report(table: DataFrame, table_name: str, key: list[str], require
     )
     counts = table.agg(
         F.count_if(null_part).alias("null_key"),
-        *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in required],
+        *[F.count_if(broken).alias(name) for name, broken in checks.items()],
     )
     stacked = F.inline(
         F.array(
@@ -43,8 +54,8 @@ def constraint_report(table: DataFrame, table_name: str, key: list[str], require
                 (F.col("null_key") + dup_rows).cast("bigint").alias("violations"),
             ),
             *[
-                F.struct(F.lit(f"not_null:{c}").alias("constraint_name"), F.col(f"nn_{c}").cast("bigint").alias("violations"))
-                for c in required
+                F.struct(F.lit(name).alias("constraint_name"), F.col(name).cast("bigint").alias("violations"))
+                for name in checks
             ],
         )
     )

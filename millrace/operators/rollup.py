@@ -187,3 +187,22 @@ def coverage_gap(refreshed: DataFrame, full: DataFrame) -> DataFrame:
         F.col("r.sample_count").alias("refresh_count"),
         F.col("b.sample_count").alias("full_count"),
     ).filter(F.col("status").isNotNull())
+
+
+def unit_normalized_rollup(sig: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Hourly rollup with readings converted to one unit per metric.
+
+    ``conversions`` has metric, unit, base_unit, factor and offset. Readings in a unit it
+    does not list are counted under a null ``base_unit``, without values.
+    """
+    known = conversions.select("metric", "unit", "base_unit", "factor", "offset").dropDuplicates(["metric", "unit"])
+    converted = sig.join(known, ["metric", "unit"], "left").withColumn(
+        "value", F.col("value") * F.col("factor") + F.col("offset")
+    )
+    return converted.groupBy("machine_id", "metric", hour_of("event_ts").alias("hour_start"), "base_unit").agg(
+        F.count(F.lit(1)).alias("sample_count"),
+        F.avg("value").alias("avg_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.max("event_ts").alias("last_event_ts"),
+    )

@@ -228,6 +228,11 @@ def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     return rollup.hourly_rollup(signal_table(spark, root))
 
 
+def unit_normalized_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rollup with readings converted to one unit per metric before averaging."""
+    return rollup.unit_normalized_rollup(signal_table(spark, root), spark.read.parquet(table_path(root, "unit_conversions")))
+
+
 def _refreshed_rollup(spark: SparkSession, root: str, lookback: dt.timedelta | None) -> DataFrame:
     wh = Warehouse(spark, fresh_dir(spark, "rollup"))
     jobs.seed(wh, stored_rollup=readers.read_rollup(spark, root))
@@ -351,6 +356,47 @@ def repair_times(spark: SparkSession, root: str) -> DataFrame:
     return analytics.repair_times(event_table(spark, root))
 
 
+def repair_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Each closed work order with its machine's vibration before and after."""
+    return analytics.repair_effect(event_table(spark, root))
+
+
+def sensor_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's level beside its peers' on the same machine and metric."""
+    return analytics.sensor_disagreement(event_table(spark, root))
+
+
+MACHINE_TIMELINE = """
+SELECT hour_start AS ts, 'hour' AS kind, metric AS subject, CAST(NULL AS STRING) AS detail, avg_value AS value
+FROM {hours}
+WHERE machine_id = :machine_id AND hour_start >= CAST(:since AS TIMESTAMP_NTZ) AND hour_start < CAST(:until AS TIMESTAMP_NTZ)
+UNION ALL
+SELECT event_ts, 'work_order', work_order_id, status, NULL
+FROM {events}
+WHERE source = 'cmms_work_order' AND machine_id = :machine_id
+  AND event_ts >= CAST(:since AS TIMESTAMP_NTZ) AND event_ts < CAST(:until AS TIMESTAMP_NTZ)
+UNION ALL
+SELECT valid_from, 'edge', IF(source_node_id = 'machine:' || :machine_id, target_node_id, source_node_id), relationship, NULL
+FROM {edges}
+WHERE 'machine:' || :machine_id IN (source_node_id, target_node_id)
+  AND valid_from >= CAST(:since AS TIMESTAMP_NTZ) AND valid_from < CAST(:until AS TIMESTAMP_NTZ)
+"""
+
+
+def machine_timeline(
+    spark: SparkSession,
+    root: str,
+    machine_id: str = CONTEXT_MACHINE,
+    since: str = "2026-03-09 00:00:00",
+    until: str = "2026-03-10 00:00:00",
+) -> DataFrame:
+    """Hourly means, work orders and new edges of one machine in a time range."""
+    stored = readers.read_rollup(spark, root).drop("created_at")
+    hours = replace_by_key(stored, rollup.hourly_rollup(signal_table(spark, root)), S.ROLLUP_KEY)
+    args = {"machine_id": machine_id, "since": since, "until": until}
+    return spark.sql(MACHINE_TIMELINE, args, hours=hours, events=event_table(spark, root), edges=edge_table(spark, root))
+
+
 def event_count_cube(spark: SparkSession, root: str) -> DataFrame:
     return analytics.event_count_cube(event_table(spark, root))
 
@@ -542,6 +588,16 @@ def constraint_report(spark: SparkSession, root: str) -> DataFrame:
     return rollup_report.unionByName(edge_report)
 
 
+def event_constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of the typed feed before validation and of the event table as stored."""
+    states = {"unvalidated": tagged_feed(spark, root), "stored": event_table(spark, root)}
+    reports = [
+        quality.constraint_report(rows, state, ["event_id"], S.EVENTS_REQUIRED, {"source": S.SUPPORTED_SOURCES})
+        for state, rows in states.items()
+    ]
+    return reports[0].unionByName(reports[1]).withColumnRenamed("table_name", "state")
+
+
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Event ids sent more than once: copies, distinct copies, files and valid copies."""
     feed = landed(spark, root)

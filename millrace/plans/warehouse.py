@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace import schemas as S
+from millrace.operators.quality import assert_constraints, constraint_report
 from millrace.sources.store import PartitionedTable, path_exists
 
 COMMITS = T.StructType(
@@ -94,10 +95,14 @@ class Warehouse:
         """Write what a load will change, before it changes anything.
 
         ``tables`` holds the rows for dead_letters, events, rollup and edges, computed from the
-        stored tables as they are now. The id is recorded last, so a load without one left no trace.
+        stored tables as they are now. The id is recorded last, so a load without one left no trace;
+        events that break the event table's constraints are refused before that.
         """
         for name, rows in {**tables, "files": files.select("feed_file").distinct()}.items():
             rows.write.mode("overwrite").parquet(os.path.join(self.root, "loads", batch_id, name))
+        if "events" in tables:
+            staged = self.spark.read.schema(tables["events"].schema).parquet(os.path.join(self.root, "loads", batch_id, "events"))
+            assert_constraints(constraint_report(staged, "events", ["event_id"], S.EVENTS_REQUIRED, {"source": S.SUPPORTED_SOURCES}))
         ready = self.spark.createDataFrame([(batch_id, ",".join(tables))], READY)
         ready.write.mode("append").parquet(os.path.join(self.root, "ready"))
 

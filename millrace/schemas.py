@@ -109,6 +109,7 @@ EDGES = T.StructType(
 EDGE_COLUMNS = [f.name for f in EDGES.fields]
 
 # Required (NOT NULL) columns of the stored tables, used by the constraint audit.
+EVENTS_REQUIRED = ["event_id", "source", "machine_id", "event_ts", "ingestion_ts"]
 ROLLUP_REQUIRED = ["machine_id", "metric", "hour_start", "sample_count"]
 EDGES_REQUIRED = [
     "edge_id",

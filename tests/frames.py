@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-PLANT_TABLES = ("plant_events", "feed_lines", "signal_hourly", "plant_edges")
+PLANT_TABLES = ("plant_events", "feed_lines", "signal_hourly", "plant_edges", "unit_conversions")
 
 
 def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
