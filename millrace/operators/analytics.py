@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace import schemas as S
 from millrace.functions import hour_of, node_id, seconds_between
 from millrace.operators.rollup import signals
+from millrace.operators.spread import join_statistics
 
 METRICS = ("vibration", "temperature", "pressure", "current", "rpm")
 
@@ -297,7 +298,7 @@ def zscore_outliers(events: DataFrame, threshold: float = 3.0, min_count: int =
     )
     z = (F.col("value") - F.col("_mean")) / F.col("_sd")
     return (
-        sig.join(stats, ["machine_id", "metric"])
+        join_statistics(sig, stats, ["machine_id", "metric"])
         .filter(F.abs(F.col("value") - F.col("_mean")) > F.lit(threshold) * F.col("_sd"))
         .select("event_id", "machine_id", "metric", "event_ts", "value", z.alias("z"))
     )

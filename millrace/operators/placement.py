@@ -28,12 +28,12 @@ def placement_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def place_signals(sig: DataFrame, events: DataFrame, unit: str = "day") -> DataFrame:
+def place_signals(sig: DataFrame, events: DataFrame, unit: str = "hour") -> DataFrame:
     """Add ``line_id`` and ``factory_id`` from each signal's placement (null when none).
 
     The signal's own ``line_id`` and ``factory_id`` are replaced. ``unit`` is the
-    slice of event time that partitions the sort: a day, or an hour to split a
-    hot machine finer.
+    slice of event time that partitions the sort: an hour, or a day for machines that
+    send little.
     """
     meta = placement_rows(events)
     state = F.struct(F.col("line_id").alias("line_id"), F.col("factory_id").alias("factory_id"))

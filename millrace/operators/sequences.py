@@ -5,8 +5,8 @@ These operators partition by (machine, slice) instead, where a slice is a day
 or an hour of event time, and carry what crosses a slice boundary (the previous
 signal time, the open session) through a small per-(machine, slice) grid, so a
 machine that sends a third of all rows is spread over as many tasks as it has
-slices. Hour slices split a hot machine 24 times finer at the price of a grid
-24 times larger.
+slices. Hours are the default; day slices suit rows that are hourly already, for
+which an hourly grid would be as large as the rows.
 """
 
 from __future__ import annotations
@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from millrace.functions import epoch_micros, hour_of, seconds_between
 
 DAY = "_slice"
-SLICES = {"day": dt.timedelta(days=1), "hour": dt.timedelta(hours=1)}
 
 
-def slice_of(ts: str, unit: str = "day") -> Column:
+def slice_of(ts: str, unit: str = "hour") -> Column:
     """The day or hour of a wall-clock time, as a sortable value."""
     if unit == "day":
         return F.to_date(ts)
@@ -31,12 +30,12 @@ def slice_of(ts: str, unit: str = "day") -> Column:
     raise ValueError(f"unknown slice unit: {unit}")
 
 
-def _with_day(df: DataFrame, ts: str, unit: str = "day") -> DataFrame:
+def _with_day(df: DataFrame, ts: str, unit: str = "hour") -> DataFrame:
     return df.withColumn(DAY, slice_of(ts, unit))
 
 
 def with_previous_time(
-    df: DataFrame, keys: list[str], ts: str, out: str = "prev_ts", unit: str = "day"
+    df: DataFrame, keys: list[str], ts: str, out: str = "prev_ts", unit: str = "hour"
 ) -> DataFrame:
     """Add the time of the previous row of the same key (ordered by ``ts``), null for the first.
 
@@ -56,7 +55,7 @@ def with_previous_time(
     )
 
 
-def sessions(df: DataFrame, keys: list[str], ts: str, gap: dt.timedelta, unit: str = "day") -> DataFrame:
+def sessions(df: DataFrame, keys: list[str], ts: str, gap: dt.timedelta, unit: str = "hour") -> DataFrame:
     """Tag rows with ``session_start``: a new session starts after a gap over ``gap``.
 
     The start of a row's session is the latest session start at or before it; a
@@ -87,44 +86,59 @@ def trailing_window_stats(
     span: dt.timedelta,
     include_current: bool,
     is_member: Column | None = None,
-    unit: str = "day",
+    slices: int = 24,
 ) -> DataFrame:
     """Count, mean and max of ``value`` over members of the same key within a trailing span.
 
     With ``include_current`` the span is ``(ts - span, ts]``, else ``[ts - span, ts)``.
     ``is_member`` marks rows that contribute (all rows by default); every row gets
-    the statistics. The span must not exceed one slice: each contributing row is
-    also copied into the next slice's partition, so a (key, slice) partition holds
-    everything its rows look back on.
+    the statistics.
+
+    Time is cut into slices, ``slices`` to a span, and a task handles one (key, slice).
+    What a row looks back on is the start of its own slice, the whole slices before
+    it, which come as one total each, and the end of the slice that the span begins
+    in. Each of these only grows along its order, so no value is added up again for
+    every row.
     """
-    if span > SLICES[unit]:
-        raise ValueError(f"span must be at most one {unit}")
-    member = is_member if is_member is not None else F.lit(True)
-    base = rows.withColumn("_member", member).withColumn(DAY, slice_of(ts, unit)).withColumn("_own", F.lit(True))
-    nxt = F.date_add(DAY, 1) if unit == "day" else F.col(DAY) + F.lit(SLICES[unit])
-    halo = base.filter("_member").withColumn(DAY, nxt).withColumn("_own", F.lit(False))
-    both = base.unionByName(halo).withColumn("_t", epoch_micros(ts))
-    micros = int(span.total_seconds() * 1_000_000)
-    order = Window.partitionBy(*keys, DAY).orderBy("_t")
-    if include_current:
-        w = order.rangeBetween(-micros + 1, 0)
-    else:
-        w = order.rangeBetween(-micros, -1)
-    v = F.when(F.col("_member"), F.col(value))
-    return (
-        both.select(
-            "*",
-            F.count(v).over(w).alias("window_count"),
-            F.avg(v).over(w).alias("window_avg"),
-            F.max(v).over(w).alias("window_max"),
-        )
-        .filter("_own")
-        .drop("_member", DAY, "_own", "_t")
+    width, rest = divmod(span // dt.timedelta(microseconds=1), slices)
+    if slices < 2 or rest:
+        raise ValueError("the span must divide into two or more equal slices")
+    micros = epoch_micros(ts)
+    at = F.pmod(micros, F.lit(width).cast("long"))
+    v = F.col(value) if is_member is None else F.when(is_member, F.col(value))
+    own = rows.select(
+        "*", F.lit(True).alias("_own"), (micros - at).alias("_slice"), at.alias("_at"),
+        v.isNotNull().cast("long").alias("_n"), v.alias("_sum"), v.alias("_max"),
+    )
+    members = own.filter("_n = 1")
+    oldest = members.select(*keys, (F.col("_slice") + slices * width).alias("_slice"), "_at", F.col("_sum").alias("_old"))
+    later = F.explode(F.sequence(F.col("_slice") + width, F.col("_slice") + (slices - 1) * width, F.lit(width).cast("long")))
+    whole = (
+        members.groupBy(*keys, "_slice")
+        .agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"), F.max("_max").alias("_max"))
+        .select(*keys, later.alias("_slice"), F.lit(-1).cast("long").alias("_at"), "_n", "_sum", "_max")
+    )
+    both = own.unionByName(oldest, allowMissingColumns=True).unionByName(whole, allowMissingColumns=True)
+    in_slice, start = Window.partitionBy(*keys, "_slice"), Window.unboundedPreceding
+    recent = in_slice.orderBy("_at").rangeBetween(start, 0 if include_current else -1)
+    old = in_slice.orderBy(F.desc("_at")).rangeBetween(start, -1 if include_current else 0)
+    parts = both.select(
+        "*",
+        F.sum("_n").over(recent).alias("_n1"), F.sum("_sum").over(recent).alias("_sum1"), F.max("_max").over(recent).alias("_max1"),
+        F.count("_old").over(old).alias("_n2"), F.sum("_old").over(old).alias("_sum2"), F.max("_old").over(old).alias("_max2"),
+    ).filter("_own")
+    count = F.coalesce("_n1", F.lit(0)) + F.col("_n2")
+    total = F.coalesce("_sum1", F.lit(0.0)) + F.coalesce("_sum2", F.lit(0.0))
+    return parts.select(
+        *rows.columns,
+        count.alias("window_count"),
+        F.when(count > 0, total / count).alias("window_avg"),
+        F.greatest("_max1", "_max2").alias("window_max"),
     )
 
 
 def gaps_between(
-    df: DataFrame, keys: list[str], ts: str, threshold: dt.timedelta, unit: str = "day"
+    df: DataFrame, keys: list[str], ts: str, threshold: dt.timedelta, unit: str = "hour"
 ) -> DataFrame:
     """Consecutive rows of a key more than ``threshold`` apart: (``gap_from``, ``gap_to``, seconds)."""
     prev = with_previous_time(df.select(*keys, ts), keys, ts, unit=unit)

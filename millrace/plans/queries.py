@@ -497,7 +497,7 @@ def silence_episodes(spark: SparkSession, root: str) -> DataFrame:
 def signal_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of missing hours between a machine metric's first and last bucket."""
     hours = rollup.hourly_rollup(signal_table(spark, root)).select("machine_id", "metric", "hour_start")
-    gaps = sequences.gaps_between(hours, ["machine_id", "metric"], "hour_start", dt.timedelta(hours=1))
+    gaps = sequences.gaps_between(hours, ["machine_id", "metric"], "hour_start", dt.timedelta(hours=1), unit="day")
     return gaps.select(
         "machine_id",
         "metric",

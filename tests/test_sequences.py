@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from millrace.operators import sequences
+from millrace.operators.spread import join_statistics
 
 
 def _rows(seed=3):
@@ -72,19 +75,28 @@ def test_gaps_cross_midnight(spark):
         assert got == want
 
 
-def test_trailing_window_crosses_midnight(spark):
+def test_trailing_window_crosses_slices(spark):
     rows = _rows()
-    for unit, span in (("day", dt.timedelta(hours=24)), ("hour", dt.timedelta(minutes=45))):
-        got = {
-            r.event_id: (r.window_count, r.window_avg, r.window_max)
-            for r in sequences.trailing_window_stats(
-                _df(spark), ["machine_id"], "event_ts", "value", span, True, unit=unit
-            ).collect()
-        }
-        for m, t, _, eid in rows:
-            vals = [v for m2, t2, v, _ in rows if m2 == m and t - span < t2 <= t]
-            c, a, mx = got[eid]
-            assert c == len(vals) and abs(a - sum(vals) / len(vals)) < 1e-9 and mx == max(vals)
+    for slices, span in ((2, dt.timedelta(hours=24)), (24, dt.timedelta(hours=24)), (3, dt.timedelta(minutes=45))):
+        for current in (True, False):
+            stats = sequences.trailing_window_stats(
+                _df(spark), ["machine_id"], "event_ts", "value", span, current, F.col("value") != 5, slices
+            )
+            got = {r.event_id: (r.window_count, r.window_avg, r.window_max) for r in stats.collect()}
+            assert len(got) == len(rows)
+            for m, t, _, eid in rows:
+                inside = (lambda x: t - span < x <= t) if current else (lambda x: t - span <= x < t)
+                vals = [v for m2, t2, v, _ in rows if m2 == m and v != 5 and inside(t2)]
+                c, a, mx = got[eid]
+                assert c == len(vals)
+                assert (a, mx) == (None, None) if not vals else abs(a - sum(vals) / c) < 1e-9 and mx == max(vals)
+
+
+def test_statistics_of_a_hot_key_are_joined_in_parts(spark):
+    rows = _df(spark)
+    stats = rows.groupBy("machine_id").agg(F.count("*").alias("n"))
+    joined = join_statistics(rows, stats, ["machine_id"])
+    assert sorted(joined.collect()) == sorted(rows.join(stats, "machine_id").collect())
 
 
 def test_placement_same_by_day_or_hour(spark, data_dir):
