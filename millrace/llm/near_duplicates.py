@@ -185,7 +185,8 @@ def _compare(group: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def similar_sets(texts: DataFrame, found: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between the distinct sets of `found`, as `sketches` returns them."""
-    parts = found.select("node", F.explode("parts").alias("part"))
+    # Both uses read one shuffle, dealt by part.
+    parts = found.select("node", F.explode("parts").alias("part")).repartition("part")
     shared = parts.groupBy("part").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last").drop("last")
     # A group holds all that share a part with its leader where it is the least to have it.
     members = written(parts.join(shared, "part").select("leader", "node").distinct(), "sketch-groups")
