@@ -35,7 +35,7 @@ def band_edges(largest: int) -> np.ndarray:
     edges = [1]
     while edges[-1] <= largest:
         edges.append(max(edges[-1] + 1, int(np.ceil(edges[-1] * BAND))))
-    return np.array([*edges, int(np.ceil(edges[-1] * BAND)) + 1])
+    return np.array([*edges, int(np.ceil(edges[-1] * BAND))])
 
 
 def most_different(sizes: np.ndarray | int, percent: int) -> np.ndarray | int:

@@ -66,6 +66,14 @@ def test_near_duplicates_equal_comparing_all_pairs(docs, empty, rows):
     assert near_duplicates.near_duplicates(empty).isEmpty()
 
 
+def test_near_duplicates_meet_from_different_tasks(spark):
+    words = [f"w{i}" for i in range(162)]
+    rows = [(1, " ".join(words[:152])), (2, " ".join(words))]
+    apart = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(apart, words=3, percent=90).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(1, 150, 1), (2, 160, 1)}
+
+
 def test_one_near_duplicate_stays_with_its_columns(docs):
     kept = near_duplicates.keep_one_of_each(docs.withColumn("node", F.lit(1)))
     assert kept.columns == [*docs.columns, "node"]
