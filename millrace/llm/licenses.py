@@ -2,13 +2,15 @@
 
 Notices are fingerprinted by winnowed word triples in an inverted index. A shared fingerprint
 names a notice and about where it would start; a banded alignment there tells how much of the
-notice the document holds, and from where to where.
+notice the document holds, and from where to where. Licences of one family share most words, so
+of notices found in the same place only the one that fits best counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +46,13 @@ def align(words: list[int], notice: list[int], band: int) -> tuple[int, int, int
 
 
 class NoticeIndex:
-    """Winnowed fingerprints of the notices."""
+    """Winnowed fingerprints of the notices' wordings."""
 
-    def __init__(self, notices: Mapping[str, str]) -> None:
-        self.names = list(notices)
-        w = hash_words(pa.array(list(notices.values()), pa.string()), lower=True, marks=False)
-        self.words = [w.hashes[a:b].tolist() for a, b in zip(w.first, w.first[1:])]
+    def __init__(self, notices: Mapping[str, Sequence[str]]) -> None:
+        self.names = [name for name, wordings in notices.items() for _ in wordings]
+        texts = [text for wordings in notices.values() for text in wordings]
+        self.words = self._hashed(texts)
+        self.needed = [frozenset(words) for words in self._hashed([" ".join(re.findall(r"\{(.*?)\}", text)) for text in texts])]
         postings = defaultdict(list)
         for i, words in enumerate(self.words):
             triples = grams(np.array(words, dtype=np.uint64), GRAM)
@@ -58,8 +61,29 @@ class NoticeIndex:
         self.postings = dict(postings)
         self.keys = np.array(sorted(self.postings), dtype=np.uint64)
 
+    @staticmethod
+    def _hashed(texts: list[str]) -> list[list[int]]:
+        w = hash_words(pa.array(texts, pa.string()), lower=True, marks=False)
+        return [w.hashes[a:b].tolist() for a, b in zip(w.first, w.first[1:])]
+
     def search(self, w: Words, min_coverage: float) -> Iterator[tuple[int, str, float, int, int]]:
-        """Text number, notice, coverage, first and last word of each find."""
+        """Text number, notice, coverage, first and last word of the best find in each place."""
+        # Words in both, less those in only one of notice and span.
+        fit = lambda find: 3 * find[1] - len(self.words[find[0]]) - (find[3] - find[2] + 1)
+        finds: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)
+        for text, *find in self._finds(w, min_coverage):
+            finds[text].append(tuple(find))
+        for text, found in finds.items():
+            first = int(w.first[text])
+            taken = np.zeros(int(w.first[text + 1]) - first, dtype=bool)
+            for notice, n, a, b in sorted(found, key=fit, reverse=True):
+                place = taken[a - first : b - first + 1]
+                if 2 * place.sum() <= len(place):
+                    place[:] = True
+                    yield text, self.names[notice], n / len(self.words[notice]), a, b
+
+    def _finds(self, w: Words, min_coverage: float) -> Iterator[tuple[int, int, int, int, int]]:
+        """Text number, wording, words found, first and last of them, relatives' finds included."""
         triples = grams(w.hashes, GRAM)
         if not len(self.keys) or not len(triples):
             return
@@ -78,18 +102,22 @@ class NoticeIndex:
                     continue
                 begin = start - band
                 inside = w.hashes[max(first, begin) : min(end, start + len(words) + band)].tolist()
+                if not self.needed[notice].issubset(inside):
+                    continue
                 n, a, b = align([-1] * max(0, first - begin) + inside, words, band)
-                if n >= min_coverage * len(words):
+                a, b = begin + a, begin + b
+                if n >= min_coverage * len(words) and self.needed[notice].issubset(w.hashes[a : b + 1].tolist()):
                     reached = start + band
-                    yield text, self.names[notice], n / len(words), begin + a, begin + b
+                    yield text, notice, n, a, b
 
 
-def find_licenses(docs: DataFrame, notices: Mapping[str, str], min_coverage: float = 0.8) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]], min_coverage: float = 0.8) -> DataFrame:
     """Each notice that a document holds: doc_id, license, coverage, start, end.
 
     `coverage` is the part of the notice's words found in order; the span is in code points,
     end exclusive. Case and punctuation do not count. Null and empty texts hold none; repeated
-    rows are searched each. Shorter notices inside longer ones are reported too.
+    rows are searched each. Each notice has one or more wordings, and words in braces must be found.
+    Of notices in the same place, the one that fits best is reported.
     """
     index = NoticeIndex(notices)
 

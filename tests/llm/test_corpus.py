@@ -7,11 +7,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import benchmarks, boosting, licenses, mixing, near_duplicates, neighbors, personal_data, quality, repeats, shards, urls
 from millrace.llm.license_texts import LICENSE_TEXTS
+from millrace.llm.words import hash_words
 
 COLUMNS = "doc_id long, text string, lang string, source string"
 ODD = [None, "", " \n\t", "one", "two words", "ends.", "é ü 😀", "same " * 50]
@@ -186,10 +188,10 @@ def test_quality_tells_shouting_from_prose(spark, empty):
 
 
 def test_licences_and_leaks_are_found_where_they_are(spark, empty):
-    notice, item = LICENSE_TEXTS["ISC"], "What do seven grey herons eat at dawn by the mill? They eat small frogs and late moths."
+    notice, item = LICENSE_TEXTS["ISC"][0], "What do seven grey herons eat at dawn by the mill? They eat small frogs and late moths."
     reworded = notice.replace("software", "program")
     docs = spark.createDataFrame([(1, f"é {reworded} end"), (2, f"start\n{item.upper()} end"), (3, "seven herons eat frogs"), (4, None)], "doc_id long, text string")
-    (found,) = licenses.find_licenses(docs, {"ISC": notice}).collect()
+    (found,) = licenses.find_licenses(docs, {"ISC": [notice]}).collect()
     assert (found.doc_id, found.start) == (1, 2) and 0.9 < found.coverage < 1
     items = spark.createDataFrame([(7, item), (8, "Which other words would nobody write here? None of these."), (9, None)], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in benchmarks.find_leaks(docs, items).collect()] == [(2, 7)]
@@ -197,6 +199,17 @@ def test_licences_and_leaks_are_found_where_they_are(spark, empty):
     assert benchmarks.find_leaks(empty, items).isEmpty() and licenses.find_licenses(empty, LICENSE_TEXTS).isEmpty()
 
 
+def test_licences_are_told_from_their_relatives():
+    index = licenses.NoticeIndex(LICENSE_TEXTS)
+    named = lambda text: [name for _, name, *_ in index.search(hash_words(pa.array([f"Some words before. {text} And some after."]), lower=True, marks=False), 0.8)]
+    assert named("Licensed under CC BY 4.0.") == ["CC-BY-4.0 notice"]
+    assert named("Licensed under CC BY-NC 4.0.") == ["CC-BY-NC-4.0 notice"]
+    assert named("This work is licensed under the GNU General Public License, version 2.") == ["GPL-2.0 notice"]
+    assert named("This work is licensed under the GNU Lesser General Public License, version 3.") == ["LGPL-3.0 notice"]
+    assert named("Licensed under the Unheard-of License, Version 2.0.") == []
+    assert [(name, t) for name, texts in LICENSE_TEXTS.items() for t in texts if named(t) != [name]] == []
+
+
 def test_urls_follow_rules_then_names(spark):
     made = ["http://A.net/x?q", "https://shop.casino-bets.example.com/win", "ftp://good.example.com", None, "no-scheme/x", "x://net"]
     pages = spark.createDataFrame([(i, u, "<p>good shop win</p>") for i, u in enumerate(made)], "page_id long, url string, html string")
