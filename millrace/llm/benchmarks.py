@@ -4,7 +4,8 @@ A BM25 index of the items is asked with every passage of every document. An item
 divided by what the item itself would score, so one threshold fits all. As in block-max WAND,
 an upper bound decides which items are scored at all: words that an item could not do without
 have posting lists of their own, and the rest of its score counts as reached. What scores high
-must also hold the item's question and its answer word for word, nearly.
+must also hold the item's question and its answer word for word, nearly: by shingles, or by
+words in order, as one changed word breaks many shingles of a short text.
 """
 
 from __future__ import annotations
@@ -42,6 +43,22 @@ def _shingles(words: np.ndarray) -> tuple[int, np.ndarray]:
     return size, np.unique(grams(words, size))
 
 
+def in_order(part: list[int], words: list[int]) -> int:
+    """Most words of the part that stand in order in a stretch of `words` little longer than it."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << i
+    step, every, most = max(1, len(part) // 5), (1 << len(part)) - 1, 0
+    for start in range(0, len(words), step):
+        # Each zero bit of `open_` is one more word of the longest common subsequence.
+        open_ = every
+        for word in words[start : start + len(part) + 2 * step]:
+            if met := open_ & places.get(word, 0):
+                open_ = ((open_ + met) | (open_ - met)) & every
+        most = max(most, len(part) - open_.bit_count())
+    return most
+
+
 class ItemIndex:
     """BM25 weights of the words of some items."""
 
@@ -52,6 +69,7 @@ class ItemIndex:
         split = [split_item(t) for _, t in items]
         parts = [hashed(list(side)) for side in zip(*split)] if split else []
         self.parts = [[_shingles(p.hashes[a:b]) for p in parts for a, b in [(p.first[i], p.first[i + 1])]] for i in range(len(items))]
+        self.texts = [[p.hashes[p.first[i] : p.first[i + 1]].tolist() for p in (*parts, w)] for i in range(len(items))]
         self.weights: list[tuple[np.ndarray, np.ndarray]] = []
         must, owner, weight, self.least = [], [], [], np.zeros(len(items))
         for i, (a, b) in enumerate(zip(w.first, w.first[1:])):
@@ -110,11 +128,23 @@ class ItemIndex:
             if score < self.threshold:
                 continue
             held = [float(np.isin(part, grams(words, size)).mean()) if len(part) else 1.0 for size, part in self.parts[item]]
-            if min(held) >= overlap:
+            nearly = False
+            if min(held) < overlap:
+                held, nearly = self._held_in_order(item, held, words.tolist())
+            if nearly or min(held) >= overlap:
                 best[text, item] = max(best.get((text, item), (0.0, 0.0, 0.0)), (score, *held))
         for (text, item), found in best.items():
             yield text, self.ids[item], *found
 
+    def _held_in_order(self, item: int, held: list[float], words: list[int]) -> tuple[list[float], bool]:
+        """Overlaps by words where that is more, and whether the item is there but for one word.
+
+        An answer of which no word is left is another answer.
+        """
+        *parts, text = self.texts[item]
+        held = [max(h, in_order(part, words) / len(part)) if part else h for h, part in zip(held, parts)]
+        return held, min(held) > 0 and in_order(text, words) >= len(text) - 1
+
 
 def _distinct_words(items: DataFrame) -> DataFrame:
     """part and word of each item, once an item."""
@@ -149,7 +179,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, overla
     """Documents that hold benchmark items: doc_id, item_id, score, question, answer.
 
     `score` is BM25 as a part of the item's own; `question` and `answer` are the parts of their
-    five-word shingles that the passage holds. Case and punctuation do not count. Null and empty
+    five-word shingles that the passage holds, or of their words in order if fewer shingles than
+    `overlap` are held. An item that lacks a single word is found too, unless that is its whole
+    answer. Case and punctuation do not count. Null and empty
     texts, and items without words, match nothing; repeated rows are reported each.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))

@@ -199,6 +199,15 @@ def test_licences_and_leaks_are_found_where_they_are(spark, empty):
     assert benchmarks.find_leaks(empty, items).isEmpty() and licenses.find_licenses(empty, LICENSE_TEXTS).isEmpty()
 
 
+def test_one_changed_word_does_not_hide_a_leak(spark):
+    question, answer = "What do seven grey herons eat at dawn by the mill?", "Frogs and moths."
+    words = f"{question} {answer}".split()
+    changed = [" ".join(["before", *words[:i], "changed", *words[i + 1 :], "after"]) for i in range(len(words))]
+    docs = spark.createDataFrame([*enumerate(changed), (100, f"{question} Nobody ever knew that.")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, f"{question} {answer}")], "item_id long, text string")
+    assert sorted(r.doc_id for r in benchmarks.find_leaks(docs, items).collect()) == list(range(len(words)))
+
+
 def test_licences_are_told_from_their_relatives():
     index = licenses.NoticeIndex(LICENSE_TEXTS)
     named = lambda text: [name for _, name, *_ in index.search(hash_words(pa.array([f"Some words before. {text} And some after."]), lower=True, marks=False), 0.8)]
