@@ -1,12 +1,10 @@
-"""Remove passages that stand earlier in the corpus, by parsing documents against it.
-
-Documents are parsed as in relative Lempel-Ziv compression. The reference is the whole corpus,
-cut into blocks where its content says so: a block is marked by the word group whose hash is
-the least around. Only blocks that several documents have can hold a repeat, and only phrases
-there are looked up in the reference, where the first document with a phrase owns it. A factor
-is a longest run of words whose phrases all have an earlier owner; phrases across the border of
-two factors are looked up like all others, so a repeat that ends one factor inside another is
-not missed.
+"""Remove passages that stand earlier in the corpus, by looking up every phrase of a fixed length.
+
+Texts are cut into blocks where their content says so: a block is marked by the word group whose
+hash is the least around. Only blocks that several documents have can hold a repeat, and only
+phrases there are looked up, by a join on their hashes; the first document with a phrase owns it.
+A word goes if any phrase over it has an earlier owner, so repeats of every greater length are
+found whole, also where they overlap or come from several documents.
 """
 
 from __future__ import annotations
