@@ -81,14 +81,11 @@ def plan_mix(
     """Documents with their leaf and tokens, and for each leaf what it contributes.
 
     A leaf contributes `epochs` whole passes and the documents of the next pass whose place in
-    its order is at most `last_place`. A document that would pass the budget is left out, with
-    all behind it. Null languages and sources form leaves named "unknown".
+    its order is at most `last_place`; where that is null, none of them. A document that would
+    pass the budget is left out, with all behind it. Null languages and sources form leaves
+    named "unknown".
     """
-    named = lambda c: F.coalesce(c.cast("string"), F.lit("unknown"))
-    rows = written(
-        docs.select("doc_id", named(domain).alias("domain"), named(F.col("lang")).alias("lang"), named(F.col("source")).alias("source"), count_tokens().alias("tokens")),
-        "mix-tokens",
-    )
+    rows = written(docs.select("doc_id", *_leaf(domain), count_tokens().alias("tokens")), "mix-tokens")
     supply = written(rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), "mix-supply")
     budgets = source_budgets(supply, weights, budget, max_epochs)
     leaves = written(
@@ -98,7 +95,7 @@ def plan_mix(
         .select(*LEVELS, "budget", "epochs", (F.col("budget") - F.col("epochs") * F.col("tokens")).alias("rest")),
         "mix-leaves",
     )
-    placed = rows.join(leaves, list(LEVELS)).withColumn("place", place_in_epoch(seed)).withColumn("range", F.shiftright("place", 64 - ORDER_BITS))
+    placed = rows.join(leaves.filter("rest > 0"), list(LEVELS)).withColumn("place", place_in_epoch(seed)).withColumn("range", F.shiftright("place", 64 - ORDER_BITS))
     ranges = placed.groupBy(*LEVELS, "range", "rest").agg(F.sum("tokens").alias("tokens"))
     running = Window.partitionBy(*LEVELS).orderBy("range")
     # The first range that passes the rest of the budget holds the last document.
@@ -111,11 +108,18 @@ def plan_mix(
     )
     inside = placed.join(last, [*LEVELS, "range"]).withColumn("upto", F.col("before") + F.sum("tokens").over(Window.partitionBy(*LEVELS, "range").orderBy("place")))
     ends = inside.groupBy(*LEVELS).agg(F.max(F.when(F.col("upto") <= F.col("rest"), F.col("place"))).alias("place"))
+    # Where nothing of that range fits, the last document is in the one before; before the first
+    # range, which begins at the least long, there is none.
     first_place = F.shiftleft(F.col("range").cast("long"), 64 - ORDER_BITS)
-    ends = last.join(ends, list(LEVELS)).select(*LEVELS, F.coalesce("place", first_place - 1).alias("last_place"))
+    ends = last.join(ends, list(LEVELS)).select(*LEVELS, F.coalesce("place", F.try_subtract(first_place, F.lit(1))).alias("last_place"))
     return rows, written(leaves.join(ends, list(LEVELS), "left"), "mix-plan")
 
 
+def _leaf(domain: Column) -> list[Column]:
+    """The leaf of a document: its domain, language and source."""
+    return [F.coalesce(c.cast("string"), F.lit("unknown")).alias(name) for name, c in zip(LEVELS, (domain, F.col("lang"), F.col("source")))]
+
+
 def place_in_epoch(seed: int) -> Column:
     """A document's place in the random order of the pass after `epochs` whole ones."""
     return F.xxhash64("doc_id", F.lit(seed), "epochs")
@@ -137,11 +141,7 @@ def mix_copies(docs: DataFrame, domain: Column, weights: Mapping[str, float], bu
 def mix(docs: DataFrame, domain: Column, weights: Mapping[str, float], budget: float = 1.0, max_epochs: int = 4, seed: int = 1) -> DataFrame:
     """The mixed corpus: each document once for every pass that takes it, columns unchanged."""
     _, plan = plan_mix(docs, domain, weights, budget, max_epochs, seed)
-    leaf = F.concat_ws("\x00", *LEVELS)
-    plan = plan.select(leaf.alias("_leaf"), F.struct("epochs", "rest", "last_place").alias("_plan"))
-    named = lambda c: F.coalesce(c.cast("string"), F.lit("unknown"))
-    own = docs.withColumn("_leaf", F.concat_ws("\x00", named(domain), named(F.col("lang")), named(F.col("source"))))
-    place = F.xxhash64("doc_id", F.lit(seed), "_plan.epochs")
-    more = F.coalesce((F.col("_plan.rest") > 0) & (place <= F.col("_plan.last_place")), F.lit(False)).cast("int")
-    copies = own.join(plan, "_leaf").withColumn("_copies", F.col("_plan.epochs") + more).filter("_copies > 0")
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # The document travels as one struct, so its columns may have any names.
+    own = docs.select("doc_id", *_leaf(domain), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    copies = own.join(plan, list(LEVELS)).select("document", _copies(seed).alias("copies")).filter("copies > 0")
+    return copies.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

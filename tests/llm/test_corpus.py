@@ -143,6 +143,37 @@ def test_mixed_documents_keep_their_columns(docs, empty):
     assert mixing.mix(empty, *args).isEmpty()
 
 
+def test_mix_equals_a_walk_through_the_passes(spark):
+    """A leaf of 20,000 documents, one that is taken in whole passes, and a document too long for the rest."""
+    sizes = {"src1": [1 + i % 7 for i in range(20_000)], "src12": [3] * 500, "src20": [40] * 3}
+    made = [(s, n) for s, all_sizes in sizes.items() for n in all_sizes]
+    docs = spark.createDataFrame([(i, "w " * n, "en", s, 7) for i, (s, n) in enumerate(made)], f"{COLUMNS}, copies int")
+    docs = docs.withColumnRenamed("copies", "_copies").withColumns({"_plan": F.lit("p"), "_leaf": F.lit("l"), "domain": F.lit("d"), "document": F.lit("e")})
+    domain = F.when(F.col("source") == "src12", "small").otherwise("large")
+    found = mixing.mix_copies(docs, domain, {}, 1.0, 2)
+    total = sum(n for _, n in made)
+    budgets = {"src12": 2 * 1500, "src20": 2 * 120, "src1": total - 3000 - 240}
+    want = {}
+    for source, budget in budgets.items():
+        ids = [i for i, (s, _) in enumerate(made) if s == source]
+        epochs, rest = divmod(budget, sum(made[i][1] for i in ids))
+        order = spark.createDataFrame([(i, epochs) for i in ids], "doc_id long, epochs int").orderBy(mixing.place_in_epoch(1)).collect()
+        fits = True
+        for r in order:
+            rest -= made[r.doc_id][1]
+            fits = fits and rest >= 0
+            want[r.doc_id] = epochs + fits
+    assert {r.doc_id: r.copies for r in found.collect()} == want
+    mixed = mixing.mix(docs, domain, {}, 1.0, 2)
+    assert mixed.columns == docs.columns and mixed.filter("_copies = 7 and _plan = 'p' and domain = 'd'").count() == sum(want.values())
+
+
+def test_nothing_is_taken_before_the_first_document_that_fits(spark):
+    """Whatever the order, a document longer than the rest of the budget is never taken."""
+    docs = spark.createDataFrame([(i, "w " * 10, "en", "s") for i in range(20_000)], COLUMNS)
+    assert mixing.mix_copies(docs, F.lit("web"), {}, 5 / 200_000).agg(F.sum("copies")).first()[0] == 0
+
+
 def test_personal_data_equals_plain_patterns(spark, empty):
     # Made-up addresses and numbers.
     texts = ["a@b.com_x@y.org", "x 1.2.3.4.5.6.7.8 and 1.2.3.400", "4111 1111 1111 1111, 4111-1111-1111-1112", "ring +1 (555) 010-4477 ü +12", "é 😀 q@w.de", None, ""]
