@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import benchmarks, licenses, mixing, near_duplicates, neighbors, personal_data, quality, repeats, shards, urls
+from millrace.llm import (
+    benchmarks, byte_repeats, licenses, mixing, near_duplicates, neighbors, personal_data, quality, repeats, shards, urls, vector_codes, whitening,
+)
 from millrace.llm.license_texts import LICENSE_TEXTS
 
 #: Domains of the numbered sources: the first ten are web crawls, the next six books.
@@ -79,3 +81,18 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses without passages of twenty words that stand earlier."""
     return repeats.repeated_words(table(spark, root, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses without strings of 400 bytes that occur anywhere else."""
+    return byte_repeats.repeated_bytes(table(spark, root, "documents"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight codes of sixteen learned entries each."""
+    return vector_codes.compress(table(spark, root, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whitening.whiten(table(spark, root, "embeddings"))

@@ -54,6 +54,35 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return out[:n]
 
 
+class ByteHashes:
+    """64-bit hashes of any stretches of some bytes.
+
+    Prefix sums of byte values times powers of an odd base give a stretch's hash as one
+    difference, moved back to power 0 by the inverse of the base.
+    """
+
+    def __init__(self, data: np.ndarray) -> None:
+        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=self._sums[1:])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hash of the bytes start to end, for each pair."""
+        return mix((self._sums[end] - self._sums[start]) * _powers(_INVERSE, len(self._sums))[start] + (end - start).astype(np.uint64))
+
+    def of_all(self, size: int) -> np.ndarray:
+        """The hash of every stretch of `size` bytes."""
+        n = max(0, len(self._sums) - size)
+        return mix((self._sums[size : size + n] - self._sums[:n]) * _powers(_INVERSE, len(self._sums))[:n])
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each begins and the last ends; null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    lo, hi = int(offsets[0]), int(offsets[-1])
+    return np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[lo:hi], offsets - lo
+
+
 @dataclass
 class Words:
     """Words of consecutive texts. Text i has the words first[i] to first[i + 1]."""
@@ -78,11 +107,7 @@ def hash_words(texts: pa.Array, lower: bool = False, marks: bool = True) -> Word
 
     `lower` turns A-Z into lower case. Without `marks`, ASCII punctuation separates words too.
     """
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    lo, hi = int(offsets[0]), int(offsets[-1])
-    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[lo:hi]
-    offsets = offsets - lo
+    data, offsets = text_bytes(texts)
     if lower:
         data = _UPPER_TO_LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
@@ -95,11 +120,7 @@ def hash_words(texts: pa.Array, lower: bool = False, marks: bool = True) -> Word
     ends = inside[:-1] & ~inside[1:]
     ends[cuts - 1] = inside[cuts - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    # Prefix sums of byte values times powers of an odd base give a word's hash as one
-    # difference, moved back to power 0 by the inverse of the base.
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start] + (end - start).astype(np.uint64))
+    hashes = ByteHashes(data).of(start, end)
     return Words(hashes, np.searchsorted(start, offsets), start, end, data, offsets)
 
 
