@@ -9,8 +9,8 @@ Texts arrive in batches. A new batch gets an array of its suffixes, in the order
 their beginnings. It is scanned together with the arrays that are there, which tells the suffixes
 that were met before, and arrays of equal size are merged, so few are left however many batches
 came. Around suffixes that were met again, strings are then compared exactly: all strings of one
-mark at once where their whole surroundings are repeated, and one by one only at the edges of
-repeated passages.
+mark at once where their whole surroundings are repeated, and in blocks, then one by one, only at
+the edges of repeated passages.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from millrace.llm.words import ByteHashes, sliding, text_bytes, text_chunks
 #: Bytes whose hash decides where a mark is.
 GRAM = 8
 
+#: Strings that begin next to each other and are compared at once before single ones are.
+BLOCK = 16
+
 #: A key with more than this part of all rows, and this many, is joined in HEAVY_PARTS parts.
 HEAVY_SHARE = 1e-3
 HEAVY_LEAST = 1000
@@ -43,6 +46,7 @@ class Marks:
     """The marks of some texts, and for each the strings that it marks: they begin at first..last."""
 
     text: np.ndarray
+    place: np.ndarray
     first: np.ndarray
     last: np.ndarray
     head: np.ndarray
@@ -75,7 +79,7 @@ def find_marks(texts: pa.Array, length: int) -> Marks:
     first, mark = start[at], mark[at]
     last = start[np.append(at[1:], len(start)) - 1] if len(at) else first
     around = hashes.of(first, last + length) + (mark - first).astype(np.uint64)
-    return Marks(np.searchsorted(offsets, first, side="right") - 1, first, last, hashes.of(mark, mark + length - reach + 1), around, hashes, offsets)
+    return Marks(np.searchsorted(offsets, first, side="right") - 1, mark, first, last, hashes.of(mark, mark + length - reach + 1), around, hashes, offsets)
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -89,8 +93,7 @@ def suffixes(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for chunk in text_chunks(batch):
                 m = find_marks(chunk.column("text"), length)
-                text = pa.array(m.text)
-                yield pa.record_batch([chunk.column("doc_id").take(text), chunk.column("text_key").take(text), _signed(m.head), _signed(m.around)], [*_DOC, "head", "around"])
+                yield pa.record_batch([*_of_texts(chunk, m.text), _signed(m.head), _signed(m.around)], [*_DOC, "head", "around"])
 
     return texts.mapInArrow(rows, "doc_id long, text_key long, head long, around long")
 
@@ -136,24 +139,60 @@ def join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("part", part).join(counted.select(key, parts.alias("part")), [key, "part"], "left_semi").drop("part")
 
 
-def _edge_strings(texts: DataFrame, length: int) -> DataFrame:
-    """Every string of the marks in the list `wanted`: string, doc_id, text_key, start, alone."""
+def edge_blocks(texts: DataFrame, length: int) -> DataFrame:
+    """The strings of the marks in the list `wanted`, in blocks: core, block, doc_id, text_key, run.
+
+    `core` is the hash of what all strings of a full block share, `block` that of all their bytes.
+    `run` is where the first string begins in its text, times BLOCK, plus how many more follow it.
+    """
+    size = max(1, min(BLOCK, length // 2))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch):
                 m = find_marks(chunk.column("text"), length)
                 which = _listed(m.text, m.around, chunk.column("wanted"))
-                n = m.last[which] - m.first[which] + 1
-                start = np.repeat(m.first[which] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                text = np.repeat(m.text[which], n)
-                own = pa.array(text)
-                yield pa.record_batch(
-                    [_signed(m.hashes.of(start, start + length)), chunk.column("doc_id").take(own), chunk.column("text_key").take(own), pa.array(start - m.offsets[text])],
-                    ["string", *_DOC, "start"],
-                )
+                # Blocks are counted from the mark to the left, so equal strings fall into equal ones.
+                low = (m.place - m.last)[which] // size
+                n = (m.place - m.first)[which] // size - low + 1
+                which = np.repeat(which, n)
+                number = np.arange(len(which)) - np.repeat(np.cumsum(n) - n - low, n)
+                right = m.place[which] - size * number
+                first, last = np.maximum(m.first[which], right - size + 1), np.minimum(m.last[which], right)
+                core = m.hashes.of(right, right - size + 1 + length) + number.astype(np.uint64)
+                block = m.hashes.of(first, last + length) + (right - first).astype(np.uint64)
+                text = m.text[which]
+                run = (first - m.offsets[text]) * BLOCK + last - first
+                yield pa.record_batch([_signed(core), _signed(block), *_of_texts(chunk, text), pa.array(run)], ["core", "block", *_DOC, "run"])
+
+    return texts.mapInArrow(rows, "core long, block long, doc_id long, text_key long, run long")
+
 
-    return texts.mapInArrow(rows, "string long, doc_id long, text_key long, start long")
+def edge_strings(texts: DataFrame, length: int) -> DataFrame:
+    """Every string of the blocks in the list `runs`: string, doc_id, text_key, run."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch):
+                data, offsets = text_bytes(chunk.column("text"))
+                text, start = _starts(chunk.column("runs"))
+                strings = ByteHashes(data).of(start + offsets[text], start + offsets[text] + length)
+                yield pa.record_batch([_signed(strings), *_of_texts(chunk, text), pa.array(start * BLOCK)], ["string", *_DOC, "run"])
+
+    return texts.mapInArrow(rows, "string long, doc_id long, text_key long, run long")
+
+
+def _of_texts(chunk: pa.RecordBatch, text: np.ndarray) -> list[pa.Array]:
+    own = pa.array(text)
+    return [chunk.column(c).take(own) for c in _DOC]
+
+
+def _starts(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the begin of every string in lists of runs."""
+    flat = np.asarray(runs.flatten(), dtype=np.int64)
+    text = np.repeat(np.arange(len(runs)), np.asarray(runs.value_lengths().fill_null(0)))
+    n = flat % BLOCK + 1
+    return np.repeat(text, n), np.repeat(flat // BLOCK - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
 def _listed(text: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray:
@@ -165,8 +204,19 @@ def _listed(text: np.ndarray, values: np.ndarray, lists: pa.Array) -> np.ndarray
     return np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
 
 
+def _kinds(rows: DataFrame, key: str, *others: str) -> DataFrame:
+    """One row of each kind, with its number of `copies`."""
+    return rows.groupBy(key).agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in others])
+
+
+def _at_edges(kinds: DataFrame, shared: str) -> DataFrame:
+    """Kinds that differ although they have `shared` in common: some of their strings may be equal."""
+    common = kinds.groupBy(shared).agg(F.count("*").alias("copies")).filter("copies > 1")
+    return join_counted(kinds.drop("copies"), common, shared)
+
+
 def with_repeats(docs: DataFrame, length: int, batches: int) -> DataFrame:
-    """doc_id and text with `marks`, whose strings all occur elsewhere, and `starts` of single such strings."""
+    """doc_id and text with `marks`, whose strings all occur elsewhere, and `runs` of other such strings."""
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
     index, met, found = SuffixArrays(), None, None
@@ -177,21 +227,20 @@ def with_repeats(docs: DataFrame, length: int, batches: int) -> DataFrame:
     # The last sight of a suffix knows all copies.
     met = met.groupBy("head").agg(F.max("copies").alias("copies"))
     found = written(join_counted(found, met, "head"), "met-again")
+    kinds = written(_kinds(found, "around", "head", *_DOC), "surroundings")
 
-    first = F.min(F.struct(*_DOC)).alias("first")
-    kinds = written(found.groupBy("around").agg(F.count("*").alias("copies"), F.first("head").alias("head"), first), "surroundings")
-    whole = kinds.filter("copies > 1").select("around", "copies")
-    # Suffixes with one beginning in several surroundings stand at the edge of a repeat.
-    edges = kinds.groupBy("head").agg(F.count("*").alias("copies")).filter("copies > 1")
-    wanted = join_counted(kinds.select("head", "around", "first"), edges, "head").groupBy("first.doc_id", "first.text_key").agg(F.collect_list("around").alias("wanted"))
-    strings = written(_edge_strings(texts.join(wanted, _DOC), length), "edge-strings")
-    place = F.struct(*_DOC, "start")
-    twice = strings.groupBy("string").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count("*").alias("copies")).filter("a < b").select("string", "copies")
+    wanted = _at_edges(kinds, "head").groupBy(*_DOC).agg(F.collect_list("around").alias("wanted"))
+    blocks = written(edge_blocks(texts.join(wanted, _DOC), length), "edge-blocks")
+    block_kinds = written(_kinds(blocks, "block", "core", *_DOC, "run"), "edge-block-kinds")
+    runs = _at_edges(block_kinds, "core").groupBy(*_DOC).agg(F.collect_list("run").alias("runs"))
+    strings = written(edge_strings(texts.join(runs, _DOC), length), "edge-strings")
 
-    marks = join_counted(found.select(*_DOC, "around"), whole, "around").select(*_DOC, "around", F.lit(None).cast("long").alias("start"))
-    starts = join_counted(strings, written(twice, "repeated-strings"), "string").select(*_DOC, F.lit(None).cast("long").alias("around"), "start")
-    lists = marks.unionByName(starts).groupBy(*_DOC).agg(F.collect_set("around").alias("marks"), F.collect_set("start").alias("starts"))
-    return texts.join(written(lists, "repeats"), _DOC, "left").select("doc_id", "text", "marks", "starts")
+    nothing = F.lit(None).cast("long")
+    repeated = join_counted(found, kinds.filter("copies > 1"), "around").select(*_DOC, "around", nothing.alias("run"))
+    for rows, key, all_kinds in ((blocks, "block", block_kinds), (strings, "string", _kinds(strings, "string"))):
+        repeated = repeated.unionByName(join_counted(rows, all_kinds.filter("copies > 1"), key).select(*_DOC, nothing.alias("around"), "run"))
+    lists = repeated.groupBy(*_DOC).agg(F.collect_set("around").alias("marks"), F.collect_set("run").alias("runs"))
+    return texts.join(written(lists, "repeats"), _DOC, "left").select("doc_id", "text", "marks", "runs")
 
 
 def _without_repeats(texts: DataFrame, length: int, schema: str, describe) -> DataFrame:
@@ -206,8 +255,8 @@ def _without_repeats(texts: DataFrame, length: int, schema: str, describe) -> Da
                 if chunk.column("marks").null_count < chunk.num_rows:
                     m = find_marks(chunk.column("text"), length)
                     which = _listed(m.text, m.around, chunk.column("marks"))
-                    sizes = np.asarray(chunk.column("starts").value_lengths().fill_null(0))
-                    single = np.asarray(chunk.column("starts").flatten(), dtype=np.int64) + np.repeat(offsets[:-1], sizes)
+                    text, start = _starts(chunk.column("runs"))
+                    single = start + offsets[text]
                     np.add.at(change, np.concatenate([m.first[which], single]), 1)
                     np.add.at(change, np.concatenate([m.last[which], single]) + length, -1)
                 keep = np.cumsum(change[:-1]) == 0
