@@ -6,6 +6,7 @@ from millrace.functions.columns import (
     epoch_micros,
     finite_double,
     hour_of,
+    json_object,
     lenient_timestamp,
     node_id,
     seconds_between,
@@ -18,6 +19,7 @@ __all__ = [
     "epoch_micros",
     "finite_double",
     "hour_of",
+    "json_object",
     "lenient_timestamp",
     "node_id",
     "seconds_between",

@@ -10,10 +10,16 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_END = "_end_of_line"
 
 # An ISO date-time: date, 'T' or space, time with seconds, an optional fraction and
 # an optional 'Z' or +hh:mm / -hh:mm offset. The offset is dropped and the wall time kept.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+
+# A number in decimals, with an optional exponent.
+DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -39,9 +45,23 @@ def lenient_timestamp(c: Column | str) -> Column:
 
 
 def finite_double(c: Column | str) -> Column:
-    """The text as a double when it spells a finite number, else null (NaN and inf too)."""
-    d = _col(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    """The text as a double when it spells a finite decimal number, else null (NaN and inf too)."""
+    c = _col(c)
+    d = F.when(F.trim(c).rlike(DECIMAL), c.try_cast("double"))
+    # A number too large for a double is read as infinite.
+    return F.when(F.abs(d) != F.lit(float("inf")), d)
+
+
+def json_object(body: Column | str, keys: T.StructType) -> Column:
+    """The keys of a text that is one JSON object and nothing else, else null.
+
+    JSON parsers stop where the first value ends, whatever follows. So the text is read as the
+    first item of a list whose second one is known, and both must arrive.
+    """
+    items = T.ArrayType(T.StructType([*keys.fields, T.StructField(_END, T.BooleanType())]))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit(f',{{"{_END}":true}}]')), items, strict)
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END], F.get(parsed, F.lit(0)))
 
 
 def hour_of(ts: Column | str) -> Column:

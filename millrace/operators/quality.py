@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace import schemas as S
+from millrace.functions import json_object
 
 
 class ConstraintViolation(ValueError):
@@ -120,7 +121,7 @@ def unknown_keys(lines: DataFrame, body: str = "body") -> DataFrame:
 
     Keys are read per line in the JVM; lines that are not a JSON object are ignored.
     """
-    keys = F.array_distinct(F.json_object_keys(F.col(body)))
+    keys = F.when(json_object(body, S.EVENT_JSON).isNotNull(), F.array_distinct(F.json_object_keys(F.col(body))))
     known = F.array(*[F.lit(k) for k in S.EVENT_KEYS])
     return (
         lines.select(F.explode(F.array_except(keys, known)).alias("key_name"))

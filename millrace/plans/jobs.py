@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from millrace import schemas as S
 from millrace.operators import graph, rollup, validation
-from millrace.operators.quality import assert_constraints, constraint_report
 from millrace.plans.warehouse import Warehouse
 from millrace.sources.store import conform
 
@@ -54,24 +53,60 @@ def load_id(batch: DataFrame) -> str:
     return "load-" + hashlib.md5(repr(tuple(map(str, r))).encode()).hexdigest()
 
 
-def ingest_batch(wh: Warehouse, feed: DataFrame, batch_id: str | None = None) -> LoadReport:
-    """Validate, quarantine, deduplicate and upsert one batch of landed files.
+def keep_rejected_whole(feed: DataFrame) -> DataFrame:
+    """A typed and tagged feed whose rejected rows also carry `sent`, all fields as they arrived."""
+    tagged = validation.tag_feed(feed.withColumn("sent", F.struct(*S.EVENT_KEYS)))
+    return tagged.withColumn("sent", F.when(F.col("reason") != "", F.col("sent")))
 
-    Dead letters and valid rows are worked out and checked before any table changes, then
-    applied; the batch's files are committed last. A batch cut off before it is applied leaves
-    no rows, and one cut off later is finished by the next run.
-    """
+
+def ingest_batch(wh: Warehouse, feed: DataFrame, batch_id: str | None = None) -> LoadReport:
+    """Validate, quarantine, deduplicate and upsert one batch of landed files, in one step."""
     batch_id = batch_id or load_id(feed)
-    tagged = validation.tag_feed(feed).persist()
+    tagged = keep_rejected_whole(feed).persist()
     try:
-        winners = conform(validation.event_columns(validation.dedup_file_by_file(validation.valid_rows(tagged))), S.EVENTS_STORED)
-        wh.stage_load(batch_id, tagged, dead_letters=validation.dead_letters(tagged), events=winners)
-        wh.apply_load(batch_id, ["dead_letters", "events"])
+        with wh.one_step():
+            store_batch(wh, tagged, batch_id)
         return LoadReport(batch_id, ingest_summary(tagged), validation.dead_letters(tagged).limit(5))
     finally:
         tagged.unpersist()
 
 
+def ingest_single_load(wh: Warehouse, feed: DataFrame, batch_id: str | None = None) -> None:
+    """Ingest a feed whose files count as one load: the latest arrival of all wins, in one step."""
+    tagged = keep_rejected_whole(feed).persist()
+    try:
+        with wh.one_step():
+            record_load(wh, tagged, batch_id or load_id(feed))
+            upsert_events(wh, validation.dedup_single_load(validation.valid_rows(tagged).drop("sent")))
+    finally:
+        tagged.unpersist()
+
+
+def record_load(wh: Warehouse, tagged: DataFrame, batch_id: str) -> None:
+    """Keep a tagged load's rejected rows, and its files as loaded."""
+    wh.rejected.append(tagged.filter(F.col("reason") != ""))
+    files = tagged.select("feed_file").distinct()
+    wh.files.append(files.select("feed_file", F.lit(batch_id).alias("batch_id"), F.localtimestamp().alias("committed_at")))
+
+
+def store_batch(wh: Warehouse, tagged: DataFrame, batch_id: str) -> None:
+    """Change events, superseded rows, dead letters and loaded files by a tagged batch."""
+    versions = validation.versions_by_file(validation.valid_rows(tagged).drop("sent")).persist()
+    try:
+        record_load(wh, tagged, batch_id)
+        upsert_events(wh, versions.filter("is_last"), versions.filter("NOT is_last"))
+    finally:
+        versions.unpersist()
+
+
+def upsert_events(wh: Warehouse, rows: DataFrame, passed_over: DataFrame | None = None) -> None:
+    """Store event rows by id and keep those that they replace, and rows `passed_over`, as superseded."""
+    replaced = wh.events.read_all().join(rows.select("event_id"), "event_id", "left_semi")
+    earlier = replaced.select(*wh.superseded.columns)
+    wh.superseded.append(earlier if passed_over is None else earlier.unionByName(passed_over.select(*wh.superseded.columns)))
+    wh.events.upsert(rows.withColumn("created_at", F.localtimestamp()), ["event_id"], key_fixes_partition=False)
+
+
 def pending_loads(wh: Warehouse, feed: DataFrame, files_per_batch: int | None) -> Iterator[DataFrame]:
     """The rows of the next files that are not committed, in file order, until none is left.
 
@@ -79,7 +114,6 @@ def pending_loads(wh: Warehouse, feed: DataFrame, files_per_batch: int | None) -
     everything pending is one batch. Otherwise one batch's file names at a time reach the Spark
     driver and become an ``isin`` filter, which prunes landed files laid out by name.
     """
-    wh.finish_loads()
     files = feed.select("feed_file").distinct().persist()
     try:
         while True:
@@ -117,15 +151,13 @@ def refresh_hourly(wh: Warehouse, events: DataFrame, lookback: dt.timedelta | No
     Returns the number of buckets written; nothing is written when none is dirty.
     ``lookback=None`` rebuilds every bucket (the first-load mode). When
     ``events`` carries the table's ``event_date`` partition column, only the
-    dates of dirty buckets are re-read. The rows are checked against the
-    rollup's key and required columns before the write.
+    dates of dirty buckets are re-read.
     """
     partition = "event_date" if "event_date" in events.columns else None
     rows = conform(rollup.refreshed_buckets(rollup.signals(events), lookback, partition), S.ROLLUP).persist()
     try:
         n = rows.count()
         if n:
-            assert_constraints(constraint_report(rows, "rollup", S.ROLLUP_KEY, S.ROLLUP_REQUIRED))
             wh.rollup.upsert(rows, S.ROLLUP_KEY, key_fixes_partition=True)
         return n
     finally:
@@ -133,15 +165,19 @@ def refresh_hourly(wh: Warehouse, events: DataFrame, lookback: dt.timedelta | No
 
 
 def refresh_graph(wh: Warehouse, events: DataFrame) -> int:
-    """Rebuild the edges from ``events`` and upsert them by edge id; no write when there are none.
+    """Rebuild the edges from ``events`` and write those that are new or have another ``valid_from``.
 
-    The edges are checked against the edge table's key and required columns first.
+    Returns how many were written.
     """
-    edges = conform(graph.build_edges(events), S.EDGES).persist()
+    return upsert_changed_edges(wh, graph.build_edges(events))
+
+
+def upsert_changed_edges(wh: Warehouse, rebuilt: DataFrame) -> int:
+    same = ["edge_id", "valid_from"]
+    edges = conform(rebuilt.join(wh.edges.read().select(*same), same, "left_anti"), S.EDGES).persist()
     try:
         n = edges.count()
         if n:
-            assert_constraints(constraint_report(edges, "edges", S.EDGE_KEY, S.EDGES_REQUIRED))
             wh.edges.upsert(edges, S.EDGE_KEY, key_fixes_partition=True)
         return n
     finally:

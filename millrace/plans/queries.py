@@ -198,15 +198,16 @@ def jsonl_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def jsonl_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Whole ingest of the raw JSON lines as one load, upserted into a fresh event table."""
-    scanned = readers.scan_jsonl_lines(readers.read_feed_lines(spark, root)).drop("corrupt_record")
-    tagged = validation.tag_feed(scanned)
     wh = Warehouse(spark, fresh_dir(spark, "jsonl"))
-    wh.write_dead_letters(validation.dead_letters(tagged), "jsonl")
-    winners = validation.event_columns(validation.dedup_single_load(validation.valid_rows(tagged)))
-    wh.events.upsert(conform(winners, S.EVENTS_STORED), ["event_id"], key_fixes_partition=False)
+    jobs.ingest_single_load(wh, exported_lines(spark, root))
     return wh.events.read()
 
 
+def exported_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The gateways' raw JSON exports, shaped like the landed feed."""
+    return readers.scan_jsonl_lines(readers.read_feed_lines(spark, root)).drop("corrupt_record")
+
+
 # --- hourly rollup -------------------------------------------------------
 
 

@@ -22,10 +22,12 @@ def purge_events(wh: Warehouse, cutoff: dt.datetime) -> list[dt.date]:
     # Partition values only: one small list of dates.
     dates = [r[0] for r in table.select("event_date").distinct().collect()]
     expired = sorted(d for d in dates if d is not None and d < cutoff.date())
-    for d in expired:
-        wh.events.clear_partition(d)
-    if cutoff.time() != dt.time(0) and cutoff.date() in dates:
-        cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-        keep = table.filter((F.col("event_date") == F.lit(cutoff.date())) & (F.col("event_ts") >= cut))
-        wh.events.overwrite_partition(cutoff.date(), keep.select(*wh.events.columns))
+    with wh.one_step():
+        if expired:
+            wh.events.clear_partitions(expired)
+        if cutoff.time() != dt.time(0) and cutoff.date() in dates:
+            cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+            table = wh.events.read_all()
+            keep = table.filter((F.col("event_date") == F.lit(cutoff.date())) & (F.col("event_ts") >= cut))
+            wh.events.overwrite(keep, [cutoff.date()])
     return expired

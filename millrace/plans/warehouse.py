@@ -1,20 +1,22 @@
-"""The stored tables of one plant: events, dead letters, commit log, rollup and graph.
-
-Layout under one root folder:
-
-- ``events/event_date=<date>/``: the typed event table, one row per event id.
-- ``dead_letters/batch_id=<id>/``: rejected rows with reasons, one folder per load batch,
-  so a retried batch replaces its own dead letters instead of adding them twice.
-- ``commits/``: one row per committed landed file, written after its batch.
-- ``loads/<id>/``: everything a load will write, and ``ready/``, the ids of loads worked out
-  in full. A load that was cut off while it was being applied is applied again from there.
-- ``rollup/hour_date=<date>/``: the hourly signal rollup.
-- ``edges/edge_kind=<relationship>/``: the context graph.
+"""The stored tables of one plant under one root folder.
+
+- ``events``, by event date: the typed event table, one row per event id, with the landed line
+  that each row came from.
+- ``superseded``, by landing day: the valid rows that are not in the event table because a later
+  file sent the event again, so that an event can fall back to an earlier row.
+- ``dead_letters``, by landing day: rejected rows with reasons, kept whole as they were sent.
+- ``files``, by landing day: the landed files that are loaded.
+- ``rollup``, by date: the hourly signal rollup.
+- ``edges``, by a hash of the edge id: the context graph.
+
+All of them change in whole steps (:mod:`millrace.sources.store`): a load that is cut off at any
+point has changed nothing, and one that is done has changed all tables at once.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,113 +25,65 @@ from pyspark.sql import types as T
 
 from millrace import schemas as S
 from millrace.operators.quality import assert_constraints, constraint_report
-from millrace.sources.store import PartitionedTable, path_exists
+from millrace.sources.store import PartitionedTable, Store
 
-COMMITS = T.StructType(
-    [
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("feed_file", T.StringType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-    ]
-)
+#: Folders that the context graph is spread over.
+EDGE_BUCKETS = 16
 
-READY = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("tables", T.StringType())])
+POSITION = ("feed_file", "line_no")
+
+
+def _keeps(name: str, key: list[str], required: list[str], domains: Mapping[str, Sequence[str]] | None = None) -> Callable[[DataFrame], None]:
+    """A check that rows keep a table's constraints."""
+    return lambda rows: assert_constraints(constraint_report(rows, name, key, required, domains))
+
+
+def landing_day() -> F.Column:
+    """The day in the name of a landed file."""
+    day = F.regexp_extract(F.coalesce("feed_file", F.lit("")), r"dt=(\d{4}-\d{2}-\d{2})/", 1)
+    return F.when(day == "", "other").otherwise(day)
 
 
 @dataclass
 class Warehouse:
     spark: SparkSession
     root: str
+    store: Store = field(init=False)
     events: PartitionedTable = field(init=False)
+    superseded: PartitionedTable = field(init=False)
+    rejected: PartitionedTable = field(init=False)
+    files: PartitionedTable = field(init=False)
     rollup: PartitionedTable = field(init=False)
     edges: PartitionedTable = field(init=False)
 
     def __post_init__(self) -> None:
-        self.events = PartitionedTable(
-            self.spark, os.path.join(self.root, "events"), S.EVENTS_STORED, "event_date", F.to_date("event_ts")
-        )
-        self.rollup = PartitionedTable(
-            self.spark, os.path.join(self.root, "rollup"), S.ROLLUP, "hour_date", F.to_date("hour_start")
-        )
-        self.edges = PartitionedTable(
-            self.spark, os.path.join(self.root, "edges"), S.EDGES, "edge_kind", F.col("relationship")
-        )
-
-    @property
-    def dead_letter_path(self) -> str:
-        return os.path.join(self.root, "dead_letters")
-
-    @property
-    def commit_path(self) -> str:
-        return os.path.join(self.root, "commits")
-
-    def write_dead_letters(self, dead: DataFrame, batch_id: str) -> None:
-        """Store a batch's dead letters; writing the same batch again replaces them."""
-        (
-            dead.select(*[F.col(f.name).cast(f.dataType) for f in S.DEAD_LETTERS.fields])
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.dead_letter_path)
-        )
+        self.store = Store(self.spark, self.root)
+        table = lambda name, *rest, **more: PartitionedTable(self.store, name, *rest, **more)
+        keeps_events = _keeps("events", ["event_id"], S.EVENTS_REQUIRED, {"source": S.SUPPORTED_SOURCES})
+        position = [T.StructField("feed_file", T.StringType()), T.StructField("line_no", T.LongType())]
+        events = T.StructType(S.EVENTS_STORED.fields + position)
+        self.events = table("events", events, "event_date", F.to_date("event_ts"), hidden=POSITION, check=keeps_events)
+        self.superseded = table("superseded", T.StructType(S.EVENTS.fields + position), "landing_day", landing_day())
+        sent = T.StructField("sent", S.EVENT_JSON)
+        self.rejected = table("dead_letters", T.StructType(S.DEAD_LETTERS.fields + position + [sent]), "landing_day", landing_day())
+        files = [T.StructField("batch_id", T.StringType()), position[0], T.StructField("committed_at", T.TimestampNTZType())]
+        self.files = table("files", T.StructType(files), "landing_day", landing_day())
+        self.rollup = table("rollup", S.ROLLUP, "hour_date", F.to_date("hour_start"), check=_keeps("rollup", S.ROLLUP_KEY, S.ROLLUP_REQUIRED))
+        bucket = F.pmod(F.xxhash64("edge_id"), F.lit(EDGE_BUCKETS)).cast("int")
+        self.edges = table("edges", S.EDGES, "edge_bucket", bucket, check=_keeps("edges", S.EDGE_KEY, S.EDGES_REQUIRED))
+
+    def one_step(self) -> AbstractContextManager[None]:
+        """All changes inside become visible together, or none of them."""
+        return self.store.one_step()
 
     def dead_letters(self) -> DataFrame:
-        """The dead letters of all committed loads."""
-        schema = T.StructType(S.DEAD_LETTERS.fields + [T.StructField("batch_id", T.StringType())])
-        if not path_exists(self.spark, self.dead_letter_path):
-            return self.spark.createDataFrame([], S.DEAD_LETTERS)
-        stored = self.spark.read.schema(schema).parquet(self.dead_letter_path)
-        loads = self.committed_files().select("batch_id").distinct()
-        return stored.join(loads, "batch_id", "left_semi").select(*[f.name for f in S.DEAD_LETTERS.fields])
-
-    def commit(self, batch_id: str, files: DataFrame) -> None:
-        """Record that every landed file of a batch is fully loaded."""
-        (
-            files.select(F.lit(batch_id).alias("batch_id"), "feed_file", F.localtimestamp().alias("committed_at"))
-            .write.mode("append")
-            .parquet(self.commit_path)
-        )
-
-    def stage_load(self, batch_id: str, files: DataFrame, **tables: DataFrame) -> None:
-        """Write what a load will change, before it changes anything.
-
-        ``tables`` holds the rows for dead_letters, events, rollup and edges, computed from the
-        stored tables as they are now. The id is recorded last, so a load without one left no trace;
-        events that break the event table's constraints are refused before that.
-        """
-        for name, rows in {**tables, "files": files.select("feed_file").distinct()}.items():
-            rows.write.mode("overwrite").parquet(os.path.join(self.root, "loads", batch_id, name))
-        if "events" in tables:
-            staged = self.spark.read.schema(tables["events"].schema).parquet(os.path.join(self.root, "loads", batch_id, "events"))
-            assert_constraints(constraint_report(staged, "events", ["event_id"], S.EVENTS_REQUIRED, {"source": S.SUPPORTED_SOURCES}))
-        ready = self.spark.createDataFrame([(batch_id, ",".join(tables))], READY)
-        ready.write.mode("append").parquet(os.path.join(self.root, "ready"))
-
-    def apply_load(self, batch_id: str, tables: list[str]) -> None:
-        """Apply a staged load and commit its files; applying one again changes nothing more."""
-        staged = {t: self.spark.read.parquet(os.path.join(self.root, "loads", batch_id, t)) for t in [*tables, "files"]}
-        if "dead_letters" in staged:
-            self.write_dead_letters(staged["dead_letters"], batch_id)
-        for name, keys in (("rollup", S.ROLLUP_KEY), ("edges", S.EDGE_KEY), ("events", ["event_id"])):
-            if name in staged and not staged[name].isEmpty():
-                getattr(self, name).upsert(staged[name], keys, key_fixes_partition=name != "events")
-        self.commit(batch_id, staged["files"])
-
-    def needs_load(self, batch_id: str) -> bool:
-        """Whether a batch is still to be loaded, once loads that were cut off are finished."""
-        self.finish_loads()
-        return self.committed_files().filter(F.col("batch_id") == batch_id).isEmpty()
-
-    def finish_loads(self) -> None:
-        """Apply loads that were ready when an earlier run stopped."""
-        path = os.path.join(self.root, "ready")
-        if path_exists(self.spark, path):
-            ready = self.spark.read.schema(READY).parquet(path).distinct()
-            for r in ready.join(self.committed_files(), "batch_id", "left_anti").collect():
-                self.apply_load(r["batch_id"], r["tables"].split(","))
+        """Event id, machine id and reasons of every rejected row."""
+        return self.rejected.read().select(*[f.name for f in S.DEAD_LETTERS.fields])
 
     def committed_files(self) -> DataFrame:
-        if not path_exists(self.spark, self.commit_path):
-            return self.spark.createDataFrame([], COMMITS)
-        return self.spark.read.schema(COMMITS).parquet(self.commit_path)
+        """The landed files that are loaded, with the load that did it."""
+        return self.files.read()
+
+    def has_load(self, batch_id: str) -> bool:
+        """Whether a load of this id is done."""
+        return not self.committed_files().filter(F.col("batch_id") == batch_id).isEmpty()

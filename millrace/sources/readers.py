@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from millrace import schemas as S
+from millrace.functions import json_object
 
 
 def table_path(root: str, name: str) -> str:
@@ -60,26 +60,12 @@ def scan_jsonl_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     Each of the 15 event keys takes its value as text (strings unescaped, numbers
     in their JSON spelling), unknown keys are ignored, and a line that is empty,
     truncated or not an object keeps its raw text in ``corrupt_record`` with all
-    keys null. The parse is a per-row JVM expression, so it runs inside the scan
-    stage with no inference pass.
+    keys null, as does one with anything behind its object. The parse is a per-row JVM
+    expression, so it runs inside the scan stage with no inference pass.
     """
-    schema = T.StructType(S.EVENT_JSON.fields + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(
-        F.col(body), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
-    # An empty body parses to a null struct; truncated text, arrays and bare
-    # scalars land in the corrupt-record field.
-    is_object = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    keys = [F.when(is_object, parsed[k]).alias(k) for k in S.EVENT_KEYS]
+    parsed = json_object(body, S.EVENT_JSON)
     others = [c for c in lines.columns if c != body]
-    return lines.select(
-        *others,
-        *keys,
-        F.when(~is_object, F.col(body)).alias("corrupt_record"),
-    )
-
-
-_CORRUPT = "_corrupt_record"
+    return lines.select(*others, *[parsed[k].alias(k) for k in S.EVENT_KEYS], F.when(parsed.isNull(), F.col(body)).alias("corrupt_record"))
 
 
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
@@ -87,11 +73,5 @@ def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
 
     Used for landed files on disk; ``feed_file`` is taken from the file name.
     """
-    schema = T.StructType(S.EVENT_JSON.fields + [T.StructField("corrupt_record", T.StringType())])
-    return (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "corrupt_record")
-        .json(path)
-        .withColumn("feed_file", F.col("_metadata.file_path"))
-    )
+    lines = spark.read.text(path).select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("feed_file"))
+    return scan_jsonl_lines(lines)

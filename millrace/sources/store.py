@@ -1,25 +1,30 @@
-"""Table sinks on Parquet: keyed upsert by partition and schema conforming.
-
-Parquet has no ``MERGE``, so a keyed upsert rewrites the partitions that hold an
-incoming or a replaced row, each one in full, and leaves every other partition
-alone. The new content of those partitions is staged in a folder of its own
-first, so a path is never overwritten while it is being read, and then swapped
-in with dynamic partition overwrite. This assumes a single writer per table and
-is not atomic across partitions; a retried write converges because replacing
-rows by key is idempotent.
+"""Tables on Parquet that change in whole steps: keyed upserts, appends and schema conforming.
+
+A table's rows lie in folders that are written once and never changed:
+``<table>/load=<id>/<partition>=<value>/``. Which folders count is said by a snapshot, one small
+file for all tables of a store. A change writes new folders for the partitions that it touches and
+is made visible by writing the next snapshot, so readers see all of it, in every table, or
+nothing; a change cut off before that leaves only folders that nobody reads. Rows are written once,
+and queries that run meanwhile keep the folders that they began with. Of two writers that started
+from one snapshot the second is refused.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# What a snapshot says of a table: for each partition folder, the loads that hold its rows.
+Folders = dict[str, list[str]]
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -27,17 +32,89 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in a folder; nothing when it does not exist."""
     fs, jpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
+    return sorted(f.getPath().getName() for f in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
 
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this process created in the same run."""
-    fs, jpath = _hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
+class ConcurrentWrite(RuntimeError):
+    """Raised when another writer has changed the store since a change began."""
+
+
+class Store:
+    """The snapshots of all tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self._pending: dict[str, Folders] | None = None
+
+    def _latest(self) -> tuple[int, dict[str, Folders]]:
+        folder = os.path.join(self.root, "snapshots")
+        done = [n for n in _names(self.spark, folder) if n.endswith(".json")]
+        if not done:
+            return 0, {}
+        fs, jpath = _hadoop_fs(self.spark, os.path.join(folder, done[-1]))
+        stream = fs.open(jpath)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(done[-1].removesuffix(".json")), json.loads(text)
+
+    def folders(self, table: str) -> Folders:
+        """The folders of a table as last made visible."""
+        return self._latest()[1].get(table, {})
+
+    def change(self, table: str, folders: Folders) -> None:
+        """Let these partitions of a table have these folders from now on, or from the end of `one_step`."""
+        with self.one_step():
+            self._pending.setdefault(table, {}).update(folders)
+
+    @contextmanager
+    def one_step(self) -> Iterator[None]:
+        """Make all changes inside visible together at the end, and none after an error.
+
+        Inside, tables are read as they were before. Steps may be nested; the outermost counts.
+        """
+        if self._pending is not None:
+            yield
+            return
+        began, self._pending = self._latest()[0], {}
+        try:
+            yield
+            if self._pending:
+                self._publish(began, self._pending)
+        finally:
+            self._pending = None
+
+    def _publish(self, began: int, changes: dict[str, Folders]) -> None:
+        number, tables = self._latest()
+        if number == began:
+            for table, folders in changes.items():
+                now = tables.get(table, {}) | folders
+                tables[table] = {part: loads for part, loads in now.items() if loads}
+            text = json.dumps(tables, sort_keys=True)
+            if self._write_new(os.path.join(self.root, "snapshots", f"{began + 1:012d}.json"), text):
+                return
+        raise ConcurrentWrite(f"{self.root} has changed since snapshot {began}")
+
+    def _write_new(self, path: str, text: str) -> bool:
+        """Write a whole file under a new name at once; False when the name is taken."""
+        jvm = self.spark.sparkContext._jvm
+        fs, jpath = _hadoop_fs(self.spark, path)
+        draft = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}"))
+        out = fs.create(draft)
+        out.write(text.encode())
+        out.close()
+        # Unlike FileSystem, FileContext never renames onto a file that exists.
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        no_options = self.spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        if fs.exists(jpath):
+            fs.delete(draft, False)
+            return False
+        files.rename(draft, fs.makeQualified(jpath), no_options)
+        return True
 
 
 def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
@@ -77,110 +154,111 @@ def replace_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -
 
 @dataclass
 class PartitionedTable:
-    """A Parquet table at ``path``, partitioned by ``partition_col``.
+    """A table of a store, partitioned by ``partition_col``.
 
-    ``partition_of`` computes the partition value of a row from its columns, so
-    callers hand in rows without the partition column.
+    ``partition_of`` computes the partition value of a row from its columns, so callers hand in
+    rows without the partition column. ``hidden`` columns are stored but only `read_all` returns
+    them. ``check`` gets all rows that are to be stored and raises when they must not be.
     """
 
-    spark: SparkSession
-    path: str
+    store: Store
+    name: str
     schema: T.StructType
     partition_col: str
     partition_of: Column
+    hidden: tuple[str, ...] = ()
+    check: Callable[[DataFrame], None] | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.store.spark
+
+    @property
+    def path(self) -> str:
+        return os.path.join(self.store.root, self.name)
 
     @property
     def columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields if f.name not in self.hidden]
+
+    @property
+    def _stored(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return bool(self.store.folders(self.name))
 
     def read(self, with_partition: bool = False) -> DataFrame:
-        """The stored rows; an empty frame when nothing was written yet."""
-        full = T.StructType(self.schema.fields + [T.StructField(self.partition_col, self._ptype())])
-        if not self.exists():
-            df = self.spark.createDataFrame([], full)
-        else:
-            df = self.spark.read.schema(full).parquet(self.path)
-        return df if with_partition else df.select(*self.columns)
+        """The stored rows; an empty frame when there are none."""
+        return self.read_all().select(*self.columns, *([self.partition_col] if with_partition else []))
 
-    def _ptype(self) -> T.DataType:
+    def read_all(self) -> DataFrame:
+        """The stored rows with hidden columns and the partition."""
         empty = self.spark.createDataFrame([], self.schema)
-        return empty.select(self.partition_of.alias("_p")).schema.fields[0].dataType
+        full = empty.withColumn(self.partition_col, self.partition_of).schema
+        paths = [os.path.join(self.path, f"load={load}", part) for part, loads in self.store.folders(self.name).items() for load in loads]
+        if not paths:
+            return self.spark.createDataFrame([], full)
+        schema = T.StructType([*full.fields, T.StructField("load", T.StringType())])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).drop("load")
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        missing = [c for c in self.hidden if c not in rows.columns]
+        rows = rows.withColumns({c: F.lit(None).cast(self.schema[c].dataType) for c in missing}) if missing else rows
+        return rows.select(*self._stored).withColumn(self.partition_col, self.partition_of)
+
+    def _write(self, rows: DataFrame) -> Folders:
+        """Write rows to folders of their own; nobody reads them yet."""
+        load = uuid.uuid4().hex
+        folder = os.path.join(self.path, f"load={load}")
+        by_partition(rows, self.partition_col).write.partitionBy(self.partition_col).parquet(folder)
+        return {name: [load] for name in _names(self.spark, folder) if name.startswith(f"{self.partition_col}=")}
 
     def append(self, rows: DataFrame) -> None:
         """Append rows as they are."""
-        (
-            by_partition(rows.select(*self.columns).withColumn(self.partition_col, self.partition_of), self.partition_col)
-            .write.mode("append")
-            .partitionBy(self.partition_col)
-            .parquet(self.path)
-        )
+        new, now = self._write(self._partitioned(rows)), self.store.folders(self.name)
+        self.store.change(self.name, {part: now.get(part, []) + loads for part, loads in new.items()})
+
+    def overwrite(self, rows: DataFrame, values: Sequence = ()) -> None:
+        """Replace the partitions that ``rows`` touch, and those of ``values``, with ``rows``."""
+        gone: Folders = {self._folder(v): [] for v in values}
+        self.store.change(self.name, gone | self._write(self._partitioned(rows)))
+
+    def clear_partitions(self, values: Sequence) -> None:
+        """Empty partitions without reading them."""
+        self.store.change(self.name, {self._folder(v): [] for v in values})
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` touch with ``rows``."""
-        self._swap_in(rows.select(*self.columns).withColumn(self.partition_col, self.partition_of), [])
+    def _folder(self, value) -> str:
+        return f"{self.partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], key_fixes_partition: bool) -> None:
-        """Replace stored rows by key and add new ones, rewriting only touched partitions.
+        """Replace stored rows by key and add new ones, writing only touched partitions.
 
-        When the key does not fix the partition (an event whose date changed), the
-        partitions of the stored rows being replaced are rewritten too, so a moved
-        row leaves its old partition, and a partition left empty is cleared.
+        When the key does not fix the partition (an event whose date changed), the partitions of
+        the stored rows being replaced are written too, so a moved row leaves its old partition.
         """
         missing = [k for k in keys if k not in updates.columns]
         if missing:
             raise ValueError(f"key columns missing from the incoming rows: {missing}")
-        incoming = updates.select(*self.columns).withColumn(self.partition_col, self.partition_of)
         p = self.partition_col
-        if not self.exists():
-            # Nothing stored yet: nothing is read, so the rows go straight in.
-            by_partition(incoming, p).write.mode("overwrite").partitionBy(p).parquet(self.path)
-            return
-        incoming = incoming.persist()
+        incoming = self._partitioned(updates).persist()
         try:
-            touched = incoming.select(p).distinct()
-            if not key_fixes_partition:
-                stored = self.read(with_partition=True)
+            if self.check:
+                self.check(incoming)
+            touched = incoming.select(p)
+            if self.exists() and not key_fixes_partition:
+                stored = self.read_all()
                 s, u = stored.alias("s"), incoming.select(*keys).alias("u")
-                replaced = stored.join(u, key_match(s, u, keys), "left_semi").select(p)
-                touched = touched.union(replaced).distinct()
-            # The touched partition values are few (dates, relationship labels); they
-            # are the only thing brought to the Spark driver.
-            values = [r[0] for r in touched.collect()]
-            if not values:
-                return
-            old = self.read(with_partition=True).filter(F.col(p).isin(values))
-            self._swap_in(replace_by_key(old, incoming, keys), values)
+                touched = touched.union(stored.join(u, key_match(s, u, keys), "left_semi").select(p))
+            # The touched partition values are few; only they are brought to the Spark driver.
+            values = [r[0] for r in touched.distinct().collect()]
+            if values:
+                old = self.read_all().filter(F.col(p).isin([v for v in values if v is not None]) | F.lit(None in values) & F.col(p).isNull())
+                content = replace_by_key(old, incoming, keys) if self.exists() else incoming
+                self.store.change(self.name, {self._folder(v): [] for v in values} | self._write(content))
         finally:
             incoming.unpersist()
 
-    def _swap_in(self, content: DataFrame, values: list) -> None:
-        staging = os.path.join(os.path.dirname(self.path.rstrip("/")), f"_staging-{uuid.uuid4().hex}")
-        by_partition(content, self.partition_col).write.mode("overwrite").partitionBy(self.partition_col).parquet(staging)
-        staged = self.spark.read.schema(content.schema).parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_col)
-            .parquet(self.path)
-        )
-        present = {r[0] for r in staged.select(self.partition_col).distinct().collect()}
-        for v in values:
-            if v not in present:
-                self.clear_partition(v)
-        remove_own_dir(self.spark, staging)
-
-    def overwrite_partition(self, value, rows: DataFrame) -> None:
-        """Replace one partition's rows; an empty ``rows`` clears it."""
-        self._swap_in(rows.select(*self.columns).withColumn(self.partition_col, self.partition_of), [value])
-
-    def clear_partition(self, value) -> None:
-        """Empty one partition by overwriting it with no rows."""
-        part = os.path.join(self.path, f"{self.partition_col}={value}")
-        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(part)
-
 
 def conform(df: DataFrame, schema: T.StructType, stamp: str | None = "created_at") -> DataFrame:
     """Rows shaped to a table: absent columns become null, values take the table's types.

@@ -38,6 +38,5 @@ def test_load_that_breaks_a_constraint_is_refused(spark, tmp_dir, fault):
     feed = _typed(spark, [signal("good", "M-1", HOUR, HOUR, 1.0), signal("bad", "M-1", HOUR, HOUR, 1.0) | fault])
     wh = Warehouse(spark, tmp_dir)
     with pytest.raises(ConstraintViolation):
-        wh.stage_load("load", feed, events=conform(feed.select(*S.EVENT_KEYS), S.EVENTS_STORED))
-    wh.finish_loads()
+        wh.events.upsert(conform(feed.select(*S.EVENT_KEYS), S.EVENTS_STORED), ["event_id"], key_fixes_partition=False)
     assert wh.events.read().count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace import schemas as S
@@ -11,6 +12,7 @@ from millrace.operators import validation
 from millrace.plans import jobs
 from millrace.plans.warehouse import Warehouse
 from millrace.sources import readers
+from millrace.sources.store import ConcurrentWrite, PartitionedTable, Store
 from tests.rows import landed_rows, signal
 
 
@@ -89,12 +91,6 @@ def test_resumed_ingest_equals_uninterrupted_run(spark, tmp_dir):
 
     parts = Warehouse(spark, os.path.join(tmp_dir, "parts"))
     jobs.ingest_files(parts, feed, files_per_batch=1, max_batches=1)
-    # A batch cut off after writing its dead letters, before its commit: nobody sees them.
-    seen = parts.dead_letters().count()
-    last = max(r[0] for r in feed.select("feed_file").distinct().collect())
-    third = feed.filter(F.col("feed_file") == last)
-    parts.write_dead_letters(validation.dead_letters(validation.tag_feed(third)), jobs.load_id(third))
-    assert parts.dead_letters().count() == seen
     jobs.ingest_files(parts, feed, files_per_batch=1)
 
     assert _events(parts) == _events(whole)
@@ -132,9 +128,6 @@ def test_resumed_batches_write_each_dead_letter_once(spark, data_dir, tmp_dir):
     per_batch = 300
     wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
     jobs.ingest_files(wh, feed, files_per_batch=per_batch, max_batches=1)
-    # The next batch stops after its dead letters and before its commit.
-    rows = next(jobs.pending_loads(wh, feed, per_batch))
-    wh.write_dead_letters(validation.dead_letters(validation.tag_feed(rows)), jobs.load_id(rows))
     jobs.ingest_files(wh, feed, files_per_batch=per_batch)
 
     def bag(df):
@@ -172,3 +165,55 @@ def test_later_run_keeps_the_dead_letters_of_earlier_ones(spark, tmp_dir):
     jobs.ingest_files(wh, landed_rows(spark, first))
     jobs.ingest_files(wh, landed_rows(spark, [*first, {"event_id": "y", "feed_file": "b"}]))
     assert sorted(r.event_id for r in wh.dead_letters().collect()) == ["x", "y"]
+
+
+class Stopped(BaseException):
+    """Stands for a process that ends in the middle of a load."""
+
+
+@pytest.mark.parametrize("writes", range(5))
+def test_load_stopped_at_any_write_shows_nothing(spark, tmp_dir, monkeypatch, writes):
+    """Dead letters, loaded files, superseded rows and events are written one after another, then shown."""
+    wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
+    jobs.ingest_files(wh, _feed(spark), files_per_batch=1, max_batches=1)
+    def tables():
+        return [sorted(map(str, df.collect())) for df in (wh.events.read_all(), wh.dead_letters(), wh.superseded.read(), wh.committed_files())]
+
+    before, done = tables(), []
+    real_write, real_show = PartitionedTable._write, Store._publish
+
+    def write(table, rows):
+        if len(done) == writes:
+            raise Stopped
+        done.append(table.name)
+        return real_write(table, rows)
+
+    def show(store, *args):
+        raise Stopped
+
+    with monkeypatch.context() as m, pytest.raises(Stopped):
+        m.setattr(PartitionedTable, "_write", write)
+        m.setattr(Store, "_publish", show)
+        jobs.ingest_files(wh, _feed(spark))
+    assert len(done) == writes and tables() == before
+    jobs.ingest_files(wh, _feed(spark))
+    assert len(wh.events.read().collect()) == 4 and wh.committed_files().count() == 3
+
+
+def test_second_of_two_writers_is_refused(spark, tmp_dir):
+    one, other = (Warehouse(spark, os.path.join(tmp_dir, "wh")) for _ in range(2))
+    with pytest.raises(ConcurrentWrite), one.one_step():
+        jobs.ingest_files(other, _feed(spark), files_per_batch=1, max_batches=1)
+        jobs.ingest_batch(one, _feed(spark))
+    assert [r.event_id for r in one.events.read().orderBy("event_id").collect()] == ["e1", "e2"]
+
+
+def test_dead_letters_of_exported_lines_can_be_read(spark, tmp_dir):
+    good = '{"event_id":"1","source":"machine_signal","machine_id":"M","event_ts":"2026-05-04T10:00:00Z","ingestion_ts":"2026-05-04T10:00:09Z","metric":"rpm","value":%s}'
+    bodies = [good % "7.5", good % "7.5" + "x", good % '"1d"', "[]"]
+    lines = spark.createDataFrame([("f", i, b) for i, b in enumerate(bodies)], S.FEED_LINES)
+    wh = Warehouse(spark, os.path.join(tmp_dir, "wh"))
+    jobs.ingest_single_load(wh, readers.scan_jsonl_lines(lines).drop("corrupt_record"))
+    assert [r.value for r in wh.events.read().collect()] == [7.5]
+    reasons = sorted(r.reason for r in wh.dead_letters().collect())
+    assert len(reasons) == 3 and reasons[2] == "Missing metric or value for machine_signal; "
