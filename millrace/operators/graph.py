@@ -98,11 +98,17 @@ def edge_observations(
     return obs.filter(F.col("source_node_id").isNotNull() & F.col("target_node_id").isNotNull())
 
 
-def collapse_edges(observations: DataFrame) -> DataFrame:
-    """One row per distinct edge with the earliest observation time and its id."""
-    grouped = observations.groupBy(
-        "source_node_id", "source_node_type", "relationship", "target_node_id", "target_node_type"
-    ).agg(F.min("event_ts").alias("valid_from"))
+_ENDS = ["source_node_id", "source_node_type", "relationship", "target_node_id", "target_node_type"]
+
+
+def first_sightings(events: DataFrame, *extra: str) -> DataFrame:
+    """The earliest observation of each edge for each value of the `extra` columns."""
+    return edge_observations(events, extra=extra).groupBy(*_ENDS, *extra).agg(F.min("event_ts").alias("valid_from"))
+
+
+def collapse_edges(observations: DataFrame, earliest: Column | None = None) -> DataFrame:
+    """One row per distinct edge with the earliest observation time, or `earliest`, and its id."""
+    grouped = observations.groupBy(*_ENDS).agg((F.min("event_ts") if earliest is None else earliest).alias("valid_from"))
     return grouped.select(
         edge_id("source_node_id", "relationship", "target_node_id").alias("edge_id"),
         *EDGE_FIELDS[1:],

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace import schemas as S
-from millrace.functions import hour_of
+from millrace.functions import hour_of, ts_literal
 
 DEFAULT_LOOKBACK = dt.timedelta(hours=2)
 
@@ -84,30 +84,37 @@ def refreshed_buckets(
     sig: DataFrame,
     lookback: dt.timedelta | None = DEFAULT_LOOKBACK,
     date_partition: str | None = None,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """Recomputed rows for the dirty buckets (all buckets when ``lookback`` is None).
 
     With ``date_partition`` naming a column that holds the date of ``event_ts``
     (the event table's partition column), the mark is taken first as a literal,
     so the scan for recent arrivals can skip row groups, and the re-read of the
-    dirty buckets' samples is limited to the few dates they fall on.
+    dirty buckets' samples is limited to the few dates they fall on. ``arrivals``
+    (event_date, latest_arrival) spares the scans for the mark and of dates without
+    recent arrivals.
     """
     if lookback is None:
         return hourly_rollup(sig)
     if date_partition is None:
         return dirty_samples(sig, lookback).groupBy(*S.ROLLUP_KEY).agg(*bucket_aggregates())
-    mark = sig.agg(F.max("ingestion_ts")).first()[0]
+    mark = (sig.agg(F.max("ingestion_ts")) if arrivals is None else arrivals.agg(F.max("latest_arrival"))).first()[0]
     if mark is None:
         return hourly_rollup(sig.filter(F.lit(False)))
-    since = F.lit((mark - lookback).isoformat(sep=" ")).cast("timestamp_ntz")
-    dirty = with_bucket(sig.filter(F.col("ingestion_ts") >= since)).select(*S.ROLLUP_KEY).distinct().persist()
+    since = ts_literal(mark - lookback)
+    recent = sig.filter(F.col("ingestion_ts") >= since)
+    if arrivals is not None:
+        late = [r[0] for r in arrivals.filter(F.col("latest_arrival") >= since).select("event_date").collect()]
+        recent = recent.filter(F.col(date_partition).isin(late))
+    dirty = with_bucket(recent).select(*S.ROLLUP_KEY).distinct().persist()
     try:
         # The dates of the dirty buckets: a short list of partition values.
         dates = [r[0] for r in dirty.select(F.to_date("hour_start")).distinct().collect()]
     finally:
         dirty.unpersist()
     samples = with_bucket(sig.filter(F.col(date_partition).isin(dates))).join(
-        with_bucket(sig.filter(F.col("ingestion_ts") >= since)).select(*S.ROLLUP_KEY).distinct(),
+        with_bucket(recent).select(*S.ROLLUP_KEY).distinct(),
         S.ROLLUP_KEY,
         "left_semi",
     )

@@ -101,7 +101,7 @@ def store_batch(wh: Warehouse, tagged: DataFrame, batch_id: str) -> None:
 
 def upsert_events(wh: Warehouse, rows: DataFrame, passed_over: DataFrame | None = None) -> None:
     """Store event rows by id and keep those that they replace, and rows `passed_over`, as superseded."""
-    replaced = wh.events.read_all().join(rows.select("event_id"), "event_id", "left_semi")
+    replaced, _ = wh.events.matching(rows, ["event_id"])
     earlier = replaced.select(*wh.superseded.columns)
     wh.superseded.append(earlier if passed_over is None else earlier.unionByName(passed_over.select(*wh.superseded.columns)))
     wh.events.upsert(rows.withColumn("created_at", F.localtimestamp()), ["event_id"], key_fixes_partition=False)
@@ -145,16 +145,18 @@ def ingest_files(
     return [ingest_batch(wh, rows) for rows in islice(pending_loads(wh, feed, files_per_batch), max_batches)]
 
 
-def refresh_hourly(wh: Warehouse, events: DataFrame, lookback: dt.timedelta | None = rollup.DEFAULT_LOOKBACK) -> int:
+def refresh_hourly(
+    wh: Warehouse, events: DataFrame, lookback: dt.timedelta | None = rollup.DEFAULT_LOOKBACK, arrivals: DataFrame | None = None
+) -> int:
     """Recompute the dirty buckets from ``events`` and upsert them into the rollup.
 
     Returns the number of buckets written; nothing is written when none is dirty.
     ``lookback=None`` rebuilds every bucket (the first-load mode). When
     ``events`` carries the table's ``event_date`` partition column, only the
-    dates of dirty buckets are re-read.
+    dates of dirty buckets are re-read; with the warehouse's ``arrivals`` no other date is read at all.
     """
     partition = "event_date" if "event_date" in events.columns else None
-    rows = conform(rollup.refreshed_buckets(rollup.signals(events), lookback, partition), S.ROLLUP).persist()
+    rows = conform(rollup.refreshed_buckets(rollup.signals(events), lookback, partition, arrivals), S.ROLLUP).persist()
     try:
         n = rows.count()
         if n:
@@ -172,6 +174,16 @@ def refresh_graph(wh: Warehouse, events: DataFrame) -> int:
     return upsert_changed_edges(wh, graph.build_edges(events))
 
 
+def follow_events(wh: Warehouse) -> int:
+    """Bring the stored edges in line with the event table from the dates' first sightings.
+
+    Gives what :func:`refresh_graph` gives over the whole event table, without reading it. An
+    edge that is first seen later than before, since its first event was corrected, moves too.
+    """
+    sightings = wh.sightings.read().withColumnRenamed("valid_from", "event_ts")
+    return upsert_changed_edges(wh, graph.collapse_edges(sightings))
+
+
 def upsert_changed_edges(wh: Warehouse, rebuilt: DataFrame) -> int:
     same = ["edge_id", "valid_from"]
     edges = conform(rebuilt.join(wh.edges.read().select(*same), same, "left_anti"), S.EDGES).persist()
@@ -191,8 +203,8 @@ def run_pipeline(wh: Warehouse, feed: DataFrame, lookback: dt.timedelta | None =
     Use :func:`millrace.plans.full_run.full_run` to refresh after every file.
     """
     reports = ingest_files(wh, feed)
-    refresh_hourly(wh, wh.events.read(with_partition=True), lookback)
-    refresh_graph(wh, wh.events.read())
+    refresh_hourly(wh, wh.events.read(with_partition=True), lookback, wh.arrivals.read())
+    follow_events(wh)
     return reports
 
 

@@ -8,6 +8,9 @@
 - ``files``, by landing day: the landed files that are loaded.
 - ``rollup``, by date: the hourly signal rollup.
 - ``edges``, by a hash of the edge id: the context graph.
+- ``arrivals`` and ``sightings``, by event date: of each date in the event table, the latest arrival
+  of a signal and the first sighting of each edge. They are worked out again for the dates that a
+  change of the event table touches, and spare later jobs a scan of all others.
 
 All of them change in whole steps (:mod:`millrace.sources.store`): a load that is cut off at any
 point has changed nothing, and one that is done has changed all tables at once.
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace import schemas as S
+from millrace.operators import graph, rollup
 from millrace.operators.quality import assert_constraints, constraint_report
 from millrace.sources.store import PartitionedTable, Store
 
@@ -55,6 +59,8 @@ class Warehouse:
     files: PartitionedTable = field(init=False)
     rollup: PartitionedTable = field(init=False)
     edges: PartitionedTable = field(init=False)
+    arrivals: PartitionedTable = field(init=False)
+    sightings: PartitionedTable = field(init=False)
 
     def __post_init__(self) -> None:
         self.store = Store(self.spark, self.root)
@@ -62,7 +68,7 @@ class Warehouse:
         keeps_events = _keeps("events", ["event_id"], S.EVENTS_REQUIRED, {"source": S.SUPPORTED_SOURCES})
         position = [T.StructField("feed_file", T.StringType()), T.StructField("line_no", T.LongType())]
         events = T.StructType(S.EVENTS_STORED.fields + position)
-        self.events = table("events", events, "event_date", F.to_date("event_ts"), hidden=POSITION, check=keeps_events)
+        self.events = table("events", events, "event_date", F.to_date("event_ts"), hidden=POSITION, check=keeps_events, follow=self._renew_dates)
         self.superseded = table("superseded", T.StructType(S.EVENTS.fields + position), "landing_day", landing_day())
         sent = T.StructField("sent", S.EVENT_JSON)
         self.rejected = table("dead_letters", T.StructType(S.DEAD_LETTERS.fields + position + [sent]), "landing_day", landing_day())
@@ -72,6 +78,16 @@ class Warehouse:
         bucket = F.pmod(F.xxhash64("edge_id"), F.lit(EDGE_BUCKETS)).cast("int")
         self.edges = table("edges", S.EDGES, "edge_bucket", bucket, check=_keeps("edges", S.EDGE_KEY, S.EDGES_REQUIRED))
 
+        arrivals = [T.StructField("event_date", T.DateType()), T.StructField("latest_arrival", T.TimestampNTZType())]
+        self.arrivals = table("arrivals", T.StructType(arrivals), "day", F.col("event_date"))
+        sightings = [f for f in S.EDGES.fields if f.name not in ("edge_id", "created_at")]
+        self.sightings = table("sightings", T.StructType(sightings), "event_date", F.to_date("valid_from"))
+
+    def _renew_dates(self, events: DataFrame, dates: list[str]) -> None:
+        signals = rollup.signals(events).groupBy("event_date").agg(F.max("ingestion_ts").alias("latest_arrival"))
+        self.arrivals.overwrite(signals, dates)
+        self.sightings.overwrite(graph.first_sightings(events, "event_date"), dates)
+
     def one_step(self) -> AbstractContextManager[None]:
         """All changes inside become visible together, or none of them."""
         return self.store.one_step()

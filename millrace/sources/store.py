@@ -159,6 +159,8 @@ class PartitionedTable:
     ``partition_of`` computes the partition value of a row from its columns, so callers hand in
     rows without the partition column. ``hidden`` columns are stored but only `read_all` returns
     them. ``check`` gets all rows that are to be stored and raises when they must not be.
+    ``follow`` gets the rows of all partitions that a change touches, as they are after it, and
+    the values of these partitions as text; what it changes becomes visible in the same step.
     """
 
     store: Store
@@ -168,6 +170,7 @@ class PartitionedTable:
     partition_of: Column
     hidden: tuple[str, ...] = ()
     check: Callable[[DataFrame], None] | None = None
+    follow: Callable[[DataFrame, list[str]], None] | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -194,9 +197,28 @@ class PartitionedTable:
 
     def read_all(self) -> DataFrame:
         """The stored rows with hidden columns and the partition."""
+        return self._read_folders(self.store.folders(self.name))
+
+    def _read_partitions(self, values: Sequence) -> DataFrame:
+        """The rows of some partitions; other folders are not even listed."""
+        wanted = {self._folder(v) for v in values}
+        return self._read_folders({part: loads for part, loads in self.store.folders(self.name).items() if part in wanted})
+
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list]:
+        """Stored rows whose key is among `rows`, and the partitions that hold them.
+
+        The partitions are found from the key columns alone; only those are read in full.
+        """
+        stored = self.read_all().select(*keys, self.partition_col)
+        s, u = stored.alias("s"), rows.select(*keys).alias("u")
+        # Partition values are few.
+        values = [r[0] for r in stored.join(u, key_match(s, u, keys), "left_semi").select(self.partition_col).distinct().collect()]
+        return self._read_partitions(values).join(rows.select(*keys), list(keys), "left_semi"), values
+
+    def _read_folders(self, folders: Folders) -> DataFrame:
         empty = self.spark.createDataFrame([], self.schema)
         full = empty.withColumn(self.partition_col, self.partition_of).schema
-        paths = [os.path.join(self.path, f"load={load}", part) for part, loads in self.store.folders(self.name).items() for load in loads]
+        paths = [os.path.join(self.path, f"load={load}", part) for part, loads in folders.items() for load in loads]
         if not paths:
             return self.spark.createDataFrame([], full)
         schema = T.StructType([*full.fields, T.StructField("load", T.StringType())])
@@ -217,16 +239,22 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Append rows as they are."""
         new, now = self._write(self._partitioned(rows)), self.store.folders(self.name)
-        self.store.change(self.name, {part: now.get(part, []) + loads for part, loads in new.items()})
+        self._change({part: now.get(part, []) + loads for part, loads in new.items()})
 
     def overwrite(self, rows: DataFrame, values: Sequence = ()) -> None:
         """Replace the partitions that ``rows`` touch, and those of ``values``, with ``rows``."""
         gone: Folders = {self._folder(v): [] for v in values}
-        self.store.change(self.name, gone | self._write(self._partitioned(rows)))
+        self._change(gone | self._write(self._partitioned(rows)))
 
     def clear_partitions(self, values: Sequence) -> None:
         """Empty partitions without reading them."""
-        self.store.change(self.name, {self._folder(v): [] for v in values})
+        self._change({self._folder(v): [] for v in values})
+
+    def _change(self, folders: Folders) -> None:
+        with self.store.one_step():
+            self.store.change(self.name, folders)
+            if self.follow and folders:
+                self.follow(self._read_folders(folders), [part.split("=", 1)[1] for part in folders])
 
     def _folder(self, value) -> str:
         return f"{self.partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
@@ -236,28 +264,27 @@ class PartitionedTable:
 
         When the key does not fix the partition (an event whose date changed), the partitions of
         the stored rows being replaced are written too, so a moved row leaves its old partition.
+        ``updates`` is read several times; persist it when it is dear to compute.
         """
         missing = [k for k in keys if k not in updates.columns]
         if missing:
             raise ValueError(f"key columns missing from the incoming rows: {missing}")
-        p = self.partition_col
-        incoming = self._partitioned(updates).persist()
-        try:
-            if self.check:
-                self.check(incoming)
-            touched = incoming.select(p)
-            if self.exists() and not key_fixes_partition:
-                stored = self.read_all()
-                s, u = stored.alias("s"), incoming.select(*keys).alias("u")
-                touched = touched.union(stored.join(u, key_match(s, u, keys), "left_semi").select(p))
-            # The touched partition values are few; only they are brought to the Spark driver.
-            values = [r[0] for r in touched.distinct().collect()]
-            if values:
-                old = self.read_all().filter(F.col(p).isin([v for v in values if v is not None]) | F.lit(None in values) & F.col(p).isNull())
-                content = replace_by_key(old, incoming, keys) if self.exists() else incoming
-                self.store.change(self.name, {self._folder(v): [] for v in values} | self._write(content))
-        finally:
-            incoming.unpersist()
+        incoming, p = self._partitioned(updates), self.partition_col
+        if self.check:
+            self.check(incoming)
+        if not self.exists():
+            self._change(self._write(incoming))
+            return
+        touched = incoming.select(p)
+        if not key_fixes_partition:
+            stored = self.read_all()
+            s, u = stored.alias("s"), incoming.select(*keys).alias("u")
+            touched = touched.union(stored.join(u, key_match(s, u, keys), "left_semi").select(p))
+        # The touched partition values are few; only they are brought to the Spark driver.
+        values = [r[0] for r in touched.distinct().collect()]
+        if values:
+            old = self._read_partitions(values)
+            self._change({self._folder(v): [] for v in values} | self._write(replace_by_key(old, incoming, keys)))
 
 
 def conform(df: DataFrame, schema: T.StructType, stamp: str | None = "created_at") -> DataFrame:
