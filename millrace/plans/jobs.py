@@ -211,6 +211,6 @@ def run_pipeline(wh: Warehouse, feed: DataFrame, lookback: dt.timedelta | None =
 def seed(wh: Warehouse, stored_rollup: DataFrame | None = None, stored_edges: DataFrame | None = None) -> None:
     """Load existing rollup and edge tables into a warehouse before its first run."""
     if stored_rollup is not None:
-        wh.rollup.overwrite(stored_rollup)
+        wh.rollup.overwrite(stored_rollup, trusted=True)
     if stored_edges is not None:
-        wh.edges.overwrite(stored_edges)
+        wh.edges.overwrite(stored_edges, trusted=True)

@@ -21,7 +21,7 @@ from millrace.functions import blank_to_null, hour_of, lenient_timestamp, ts_lit
 from millrace.operators import analytics, graph, models, quality, rollup, sequences, sketches, validation
 from millrace.operators.placement import place_signals
 from millrace.plans import full_run as full_run_plan
-from millrace.plans import jobs
+from millrace.plans import corrections, jobs
 from millrace.plans.retention import purge_events
 from millrace.plans.warehouse import Warehouse
 from millrace.sources.store import conform, replace_by_key
@@ -208,6 +208,43 @@ def exported_lines(spark: SparkSession, root: str) -> DataFrame:
     return readers.scan_jsonl_lines(readers.read_feed_lines(spark, root)).drop("corrupt_record")
 
 
+# --- corrections of what is stored -------------------------------------------
+
+
+def _loaded(spark: SparkSession, root: str, label: str, refreshed: bool = True) -> Warehouse:
+    """A fresh warehouse with all landed files; `refreshed` adds a full rollup and the graph."""
+    wh = Warehouse(spark, fresh_dir(spark, label))
+    if refreshed:
+        jobs.seed(wh, readers.read_rollup(spark, root), readers.read_edges(spark, root))
+    jobs.ingest_files(wh, landed(spark, root))
+    if refreshed:
+        jobs.refresh_hourly(wh, wh.events.read(), None)
+        jobs.follow_events(wh)
+    return wh
+
+
+def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:
+    """What loosened spellings of source and value recover from the dead letters, per rule."""
+    respelt = {
+        "source": F.replace(F.lower(F.trim("source")), F.lit("-"), F.lit("_")),
+        "value": F.replace("value", F.lit(","), F.lit(".")),
+    }
+    return corrections.replay_dead_letters(_loaded(spark, root, "replay", refreshed=False), respelt)
+
+
+def history_import(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly rollup after the gateways' raw exports were imported behind the landed feed."""
+    wh = _loaded(spark, root, "history")
+    corrections.import_history(wh, exported_lines(spark, root))
+    return wh.rollup.read()
+
+
+def gateway_withdrawal(spark: SparkSession, root: str, gateway: str = "gw-001-b") -> DataFrame:
+    """The events that change when everything that a gateway landed is taken back."""
+    withdrawn = F.col("feed_file").endswith(f"/{gateway}.jsonl")
+    return corrections.withdraw_files(_loaded(spark, root, "withdrawal"), withdrawn, readers.read_rollup(spark, root), readers.read_edges(spark, root))
+
+
 # --- hourly rollup -------------------------------------------------------
 
 

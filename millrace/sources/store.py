@@ -16,7 +16,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,6 +171,7 @@ class PartitionedTable:
     hidden: tuple[str, ...] = ()
     check: Callable[[DataFrame], None] | None = None
     follow: Callable[[DataFrame, list[str]], None] | None = None
+    _full: T.StructType | None = field(default=None, init=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -216,8 +217,9 @@ class PartitionedTable:
         return self._read_partitions(values).join(rows.select(*keys), list(keys), "left_semi"), values
 
     def _read_folders(self, folders: Folders) -> DataFrame:
-        empty = self.spark.createDataFrame([], self.schema)
-        full = empty.withColumn(self.partition_col, self.partition_of).schema
+        if self._full is None:
+            self._full = self.spark.createDataFrame([], self.schema).withColumn(self.partition_col, self.partition_of).schema
+        full = self._full
         paths = [os.path.join(self.path, f"load={load}", part) for part, loads in folders.items() for load in loads]
         if not paths:
             return self.spark.createDataFrame([], full)
@@ -241,8 +243,13 @@ class PartitionedTable:
         new, now = self._write(self._partitioned(rows)), self.store.folders(self.name)
         self._change({part: now.get(part, []) + loads for part, loads in new.items()})
 
-    def overwrite(self, rows: DataFrame, values: Sequence = ()) -> None:
-        """Replace the partitions that ``rows`` touch, and those of ``values``, with ``rows``."""
+    def overwrite(self, rows: DataFrame, values: Sequence = (), trusted: bool = False) -> None:
+        """Replace the partitions that ``rows`` touch, and those of ``values``, with ``rows``.
+
+        Rows that another store has kept are ``trusted`` and not checked.
+        """
+        if self.check and not trusted:
+            self.check(rows)
         gone: Folders = {self._folder(v): [] for v in values}
         self._change(gone | self._write(self._partitioned(rows)))
 
