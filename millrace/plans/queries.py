@@ -21,7 +21,7 @@ from millrace.functions import blank_to_null, hour_of, lenient_timestamp, ts_lit
 from millrace.operators import analytics, graph, models, quality, rollup, sequences, sketches, validation
 from millrace.operators.placement import place_signals
 from millrace.plans import full_run as full_run_plan
-from millrace.plans import corrections, jobs
+from millrace.plans import corrections, history, jobs, upkeep
 from millrace.plans.retention import purge_events
 from millrace.plans.warehouse import Warehouse
 from millrace.sources.store import conform, replace_by_key
@@ -245,6 +245,24 @@ def gateway_withdrawal(spark: SparkSession, root: str, gateway: str = "gw-001-b"
     return corrections.withdraw_files(_loaded(spark, root, "withdrawal"), withdrawn, readers.read_rollup(spark, root), readers.read_edges(spark, root))
 
 
+# --- history and upkeep of what is stored -------------------------------------
+
+
+def event_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that was ever stored for an event, and from which load until which."""
+    return history.event_history(_loaded(spark, root, "event-history", refreshed=False))
+
+
+def store_compaction(spark: SparkSession, root: str, loads: int = 3) -> DataFrame:
+    """What packing the small files of a store saves that a few full runs have filled."""
+    wh = Warehouse(spark, fresh_dir(spark, "compaction"))
+    jobs.seed(wh, readers.read_rollup(spark, root), readers.read_edges(spark, root))
+    feed = landed(spark, root)
+    files = feed.select("feed_file").distinct().count()
+    full_run_plan.full_run(wh, feed, files_per_batch=max(1, -(-files // loads)))
+    return upkeep.compact_tables(wh)
+
+
 # --- hourly rollup -------------------------------------------------------
 
 

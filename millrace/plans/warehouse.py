@@ -88,6 +88,10 @@ class Warehouse:
         self.arrivals.overwrite(signals, dates)
         self.sightings.overwrite(graph.first_sightings(events, "event_date"), dates)
 
+    def tables(self) -> list[PartitionedTable]:
+        """All stored tables, those for bookkeeping too."""
+        return [self.events, self.superseded, self.rejected, self.files, self.rollup, self.edges, self.arrivals, self.sightings]
+
     def one_step(self) -> AbstractContextManager[None]:
         """All changes inside become visible together, or none of them."""
         return self.store.one_step()

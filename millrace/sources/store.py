@@ -117,6 +117,12 @@ class Store:
         return True
 
 
+def _file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Bytes of the data files directly in a folder."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return [f.getLen() for f in fs.listStatus(jpath) if not f.getPath().getName().startswith(("_", "."))]
+
+
 def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
     """Rows grouped for a write partitioned by ``partition_col``.
 
@@ -152,6 +158,14 @@ def replace_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     return kept.unionByName(updates.select(*target.columns))
 
 
+def _to_pack(loads: dict[str, list[int]], target_bytes: int) -> dict[str, list[int]]:
+    """The loads of a partition to write again: none, or all with a file smaller than the target."""
+    least = sorted(n for sizes in loads.values() for n in sizes)[:2]
+    if len(least) < 2 or sum(least) >= target_bytes:
+        return {}
+    return {load: sizes for load, sizes in loads.items() if min(sizes, default=0) < target_bytes}
+
+
 @dataclass
 class PartitionedTable:
     """A table of a store, partitioned by ``partition_col``.
@@ -257,6 +271,44 @@ class PartitionedTable:
         """Empty partitions without reading them."""
         self._change({self._folder(v): [] for v in values})
 
+    def file_count(self) -> int:
+        """How many data files a read of the whole table opens."""
+        return sum(len(sizes) for loads in self._sizes().values() for sizes in loads.values())
+
+    def _sizes(self) -> dict[str, dict[str, list[int]]]:
+        """Of each partition folder, the file sizes of every load."""
+        at = lambda load, part: _file_sizes(self.spark, os.path.join(self.path, f"load={load}", part))
+        return {part: {load: at(load, part) for load in loads} for part, loads in self.store.folders(self.name).items()}
+
+    def compact(self, target_bytes: int) -> None:
+        """Pack small files until no partition has two that together are smaller than `target_bytes`.
+
+        Rows stay as they are, repeats included. Only loads that hold a small file are read and
+        written again; the packed files take their place in one step.
+        """
+        while small := {part: sizes for part, loads in self._sizes().items() if (sizes := _to_pack(loads, target_bytes))}:
+            self._pack(small, target_bytes)
+
+    def _pack(self, small: dict[str, dict[str, list[int]]], target_bytes: int) -> None:
+        """Write these loads of each partition again, as fewer files."""
+        now, pieces, total = self.store.folders(self.name), [], 0
+        for part, loads in small.items():
+            sizes = [n for files in loads.values() for n in files]
+            # At least one file fewer each time, so packing ends however well the rows compress.
+            files = max(1, min(sum(sizes) // target_bytes, len(sizes) - 1))
+            pieces.append((part, total, files))
+            total += files
+        rows = self._read_folders({part: list(loads) for part, loads in small.items()})
+        folder = F.regexp_extract("_metadata.file_path", "/([^/]+)/[^/]+$", 1)
+        plan = self.spark.createDataFrame(pieces, "_folder string, _first int, _files int")
+        # The id counts the rows of a file split, so a task that runs again deals them alike.
+        dealt = rows.withColumns({"_folder": folder, "_row": F.monotonically_increasing_id()}).join(plan, "_folder")
+        piece = (F.col("_first") + F.col("_row") % F.col("_files")).cast("int")
+        packed = dealt.repartitionById(total, piece).drop("_folder", "_row", "_first", "_files")
+        load = uuid.uuid4().hex
+        packed.write.partitionBy(self.partition_col).parquet(os.path.join(self.path, f"load={load}"))
+        self.store.change(self.name, {part: [x for x in now[part] if x not in loads] + [load] for part, loads in small.items()})
+
     def _change(self, folders: Folders) -> None:
         with self.store.one_step():
             self.store.change(self.name, folders)
