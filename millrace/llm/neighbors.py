@@ -12,12 +12,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.store import written
 
-PIVOTS = 48
+#: Pivots for small tables; larger ones have one for each block of vectors, up to a number whose
+#: vectors fit any task.
+PIVOTS, MOST_PIVOTS = 48, 4096
 BLOCK_ROWS = 8192
 QUERY_ROWS = 2048
 
@@ -100,37 +102,70 @@ def _solve(key: tuple, queries: pd.DataFrame, vectors: pd.DataFrame, k: int) ->
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
 
 
-def nearest_by_product(vectors: DataFrame, every: int = 50, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
-    """query_id, rank, vec_id and score of the k highest products with each query.
+def choose_pivots(vectors: DataFrame, least: int) -> np.ndarray:
+    """Vectors picked by a hash, neighbouring ones near each other in the order."""
+    n = min(MOST_PIVOTS, max(least, vectors.count() // BLOCK_ROWS))
+    pivots = matrix([r["v"] for r in vectors.orderBy(F.xxhash64("vec_id"), "v").limit(n).collect()])
+    if not len(pivots):
+        return np.zeros((1, 1))
+    centres = pivots[: int(np.sqrt(len(pivots)))]
+    away = (centres**2).sum(1)[None] - 2 * pivots @ centres.T
+    return pivots[np.argsort(away.argmin(1), kind="stable")]
 
-    `vectors` is as `quantize` returns it; ids divisible by `every` are the queries. Ties go to
-    the smaller vec_id. Rows with the query's own id are no candidates. Other repeated rows
-    are candidates each; of repeated query ids the least vector asks.
+
+def _at(values: np.ndarray, place: str) -> Column:
+    return F.element_at(F.array(*[F.lit(int(n)) for n in values]), F.col(place) + 1)
+
+
+def deal_to_cells(vectors: DataFrame, every: int, k: int, pivots: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors, dealt to the cells, blocks and parts where they meet.
+
+    A part holds queries of neighbouring cells. A cell's vectors are copied only to the parts
+    with a query that visits it.
     """
-    heads = matrix([r["v"] for r in vectors.orderBy(F.xxhash64("vec_id"), "v").limit(pivots).collect()])
-    if not len(heads):
-        heads = np.zeros((1, 1))
+    heads = choose_pivots(vectors, pivots)
     cells = written(_nearest(vectors, heads), "vector-cells")
-    radius, size = np.zeros(len(heads)), np.zeros(len(heads), dtype=np.int64)
-    for r in cells.groupBy("cell").agg(F.max("radius").alias("r"), F.count("*").alias("n")).collect():
-        radius[r["cell"]], size[r["cell"]] = r["r"], r["n"]
+    is_query = F.col("vec_id") % every == 0
+    radius, size, asking = np.zeros(len(heads)), np.zeros(len(heads), dtype=np.int64), np.zeros(len(heads), dtype=np.int64)
+    for r in cells.groupBy("cell").agg(F.max("radius").alias("r"), F.count("*").alias("n"), F.count_if(is_query).alias("q")).collect():
+        radius[r["cell"]], size[r["cell"]], asking[r["cell"]] = r["r"], r["n"], r["q"]
     blocks = np.maximum(1, -(-size // BLOCK_ROWS))
-    asked = vectors.filter(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min("v").alias("q"))
-    query_blocks = max(1, -(-asked.count() // QUERY_ROWS))
+    asked = cells.filter(is_query).groupBy("vec_id").agg(F.min(F.struct("v", "cell")).alias("least")).select("vec_id", F.col("least.v").alias("q"), F.col("least.cell").alias("cell"))
+    place = _at(np.cumsum(asking) - asking, "cell") + F.pmod(F.xxhash64("vec_id"), _at(np.maximum(1, asking), "cell"))
+    asked = asked.select("vec_id", "q", F.floor(place / QUERY_ROWS).cast("int").alias("part"))
+
+    def cells_of(b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return np.nonzero(cells_to_visit(matrix(b["q"]), heads, radius, size, k) & (size > 0)[None])
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            row, cell = np.nonzero(cells_to_visit(matrix(b["q"]), heads, radius, size, k) & (size > 0)[None])
+            row, cell = cells_of(b)
             n = blocks[cell]
             row, cell = np.repeat(row, n), np.repeat(cell, n)
             block = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
             yield pd.DataFrame({"query_id": b["vec_id"].to_numpy()[row], "q": b["q"].to_numpy()[row], "cell": cell, "block": block, "part": b["part"].to_numpy()[row]})
 
-    keys = ["cell", "block", "part"]
-    asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
+    def visited(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            row, cell = cells_of(b)
+            yield pd.DataFrame({"cell": cell, "part": b["part"].to_numpy()[row]}).drop_duplicates()
+
+    asked = written(asked, "vector-queries")
     visiting = asked.mapInPandas(visits, "query_id long, q array<double>, cell int, block int, part int")
-    in_cell = F.element_at(F.array(*[F.lit(int(n)) for n in blocks]), F.col("cell") + 1)
-    dealt = cells.select("vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id", "v"), in_cell).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"))
+    wanted = written(asked.mapInPandas(visited, "cell int, part int").distinct(), "visited-cells")
+    block = F.pmod(F.xxhash64("vec_id", "v"), _at(blocks, "cell")).cast("int").alias("block")
+    return visiting, cells.join(wanted, "cell").select("vec_id", "v", "cell", block, "part")
+
+
+def nearest_by_product(vectors: DataFrame, every: int = 50, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
+    """query_id, rank, vec_id and score of the k highest products with each query.
+
+    `vectors` is as `quantize` returns it; ids divisible by `every` are the queries. Ties go to
+    the smaller vec_id. Rows with the query's own id are no candidates. Other repeated rows
+    are candidates each; of repeated query ids the least vector asks. An empty table gives no rows.
+    """
+    visiting, dealt = deal_to_cells(vectors, every, k, pivots)
+    keys = ["cell", "block", "part"]
     found = visiting.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(lambda key, q, v: _solve(key, q, v, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

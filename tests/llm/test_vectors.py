@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import vector_codes, whitening
+from millrace.llm import neighbors, vector_codes, whitening
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 ODD = [(900, None, 1), (901, [], 1), (902, [float("nan")] * 16, 1), (903, [None] * 16, 1), (904, [float("inf")] * 16, None)]
@@ -95,3 +95,22 @@ def test_few_or_no_vectors(spark):
     assert {(r.code, r.error, r.label_error) for r in vector_codes.compress(equal).collect()} == {("00" * 8, 0, 0)}
     line = spark.createDataFrame([(i, [1.0 * i, 2.0 * i], 1) for i in range(5)], SCHEMA)
     assert {(r.component, round(r.explained, 9)) for r in whitening.whiten(line).collect()} == {(1, 1.0)}
+
+
+def test_vectors_are_copied_only_where_a_query_visits(spark, monkeypatch):
+    """Made-up vectors in far clusters: queries stay in their own, and the results are those of all products."""
+    monkeypatch.setattr(neighbors, "QUERY_ROWS", 8)
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(3)
+    # A query's best products lie in its own direction.
+    x = np.floor(np.eye(10)[np.arange(400) % 10] * 1000 + rng.normal(size=(400, 10)) * 9)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, v array<double>")
+    visiting, dealt = neighbors.deal_to_cells(table, every=7, k=5, pivots=40)
+    parts = visiting.select("part").distinct().count()
+    assert parts == 8 and dealt.count() < 400 * parts / 2
+    assert dealt.select("cell", "part").distinct().exceptAll(visiting.select("cell", "part").distinct()).isEmpty()
+    found = {}
+    for r in neighbors.nearest_by_product(table, every=7, pivots=40).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    assert found == {q: sorted((-int(x[q] @ v), i) for i, v in enumerate(x) if i != q)[:5] for q in range(0, 400, 7)}
+    assert neighbors.nearest_by_product(table.limit(0)).isEmpty()
