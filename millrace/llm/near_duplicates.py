@@ -68,18 +68,20 @@ def spare_parts(different: np.ndarray, needed: np.ndarray) -> np.ndarray:
 def sketch_parts(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the sketch parts of each set, and how many keys each has.
 
-    A set is in its own band, and in the next if a set there can be similar. `values` are the
+    A set is in its own band, and in each later one that can hold a similar set. `values` are the
     sets' shingles one after the other.
     """
-    edges = band_edges(int(sizes.max(initial=1)))
+    edges = band_edges(int(sizes.max(initial=1)) * 100 // percent)
     different = most_different(2 * (edges[1:] - 1), percent)
     needed = parts_needed(different)
     spare = spare_parts(different, needed)
     own = np.searchsorted(edges, sizes, side="right") - 1
     keys, owner = [], []
-    for step in (0, 1):
-        band = own + step
-        takes_part = (sizes > 0) & ((step == 0) | (100 * sizes >= percent * edges[band]))
+    for step in range(len(edges)):
+        band = np.minimum(own + step, len(edges) - 2)
+        takes_part = (sizes > 0) & (100 * sizes >= percent * edges[band])
+        if step and not takes_part.any():
+            break
         parts = np.where(takes_part, (needed + spare)[band], 0)
         first = np.cumsum(parts) - parts
         member = np.repeat(takes_part, sizes)
@@ -130,16 +132,15 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
-    """The shingles of each distinct set, as the first half of their hashes."""
+    """The shingles of each distinct set, as their hashes."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch):
                 values, first = shingle_sets(hash_words(chunk.column("text"), lower=True), words)
-                halves = pa.array((values >> np.uint64(32)).astype(np.uint32).view(np.int32))
-                yield pa.record_batch([pa.array(_nodes(values, first)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), halves)], ["node", "shingles"])
+                yield pa.record_batch([pa.array(_nodes(values, first)), _list(values, np.diff(first))], ["node", "shingles"])
 
-    return docs.mapInArrow(rows, "node long, shingles array<int>")
+    return docs.mapInArrow(rows, "node long, shingles array<long>")
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int, split: int | None = None) -> list[tuple[int, int]]:
@@ -149,7 +150,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int, split: int | None = None
     """
     sizes = np.array([len(s) for s in sets])
     bits = 64 * int(np.clip(most_different(2 * sizes.max(initial=1), percent) // 4, 4, 64))
-    sketch = np.stack([np.packbits(np.bincount((s % bits).astype(np.int64), minlength=bits) & 1 == 1).view(np.uint64) for s in sets])
+    sketch = np.stack([np.packbits(np.bincount((s % np.uint64(bits)).astype(np.int64), minlength=bits) & 1 == 1).view(np.uint64) for s in sets])
     root = list(range(len(sets)))
 
     def find(x: int) -> int:
@@ -177,7 +178,7 @@ def _compare(group: pd.DataFrame, percent: int) -> pd.DataFrame:
         part = part.sort_values(["block", "node"])
         nodes = part["node"].to_numpy()
         split = None if part["low"].iat[0] == part["high"].iat[0] else int((part["block"] == part["low"]).sum())
-        sets = [np.asarray(s, dtype=np.int32).view(np.uint32) for s in part["shingles"]]
+        sets = [np.asarray(s, dtype=np.int64).view(np.uint64) for s in part["shingles"]]
         if split != 0 and (split is None or split < len(sets)):
             links += [(nodes[i], nodes[j]) for i, j in similar_pairs(sets, percent, split)]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
