@@ -1,14 +1,16 @@
 """Find personal data: by fixed patterns, and by contexts learned from what those find.
 
 Emails, IP addresses, card and phone numbers found by the fixed patterns are the seeds. The
-word before an identifier and the identifier's shape form a lexical pattern. Patterns and
-identifiers make up a graph: a pattern is as good as the identifiers that it holds, and an
+word before or behind an identifier and the kinds of characters in it form a lexical pattern, so
+spellings that no fixed pattern knows share patterns with the seeds. Patterns and identifiers make up a graph: a pattern is as good as the identifiers that it holds, and an
 identifier as good as its best patterns. After some rounds, identifiers in a high-scoring
 pattern that no fixed pattern found are reported too. Everything is built-in SQL functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 
 SPAN = "struct<kind:string,start:int,end:int>"
 
+#: Values of a list that are added up at a time.
+RUN = 64
+
 
 def passes_luhn(digits: Column) -> Column:
     """Whether the last digit checks the others."""
@@ -55,24 +60,47 @@ def _is_valid(kind: str, found: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, start: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of a list, `start` combined with all values up to it.
+
+    Appending to a list copies it, so the list is done in short runs: first each run's own result,
+    then, beginning with what comes before, the places inside it.
+    """
+    def scan(run: Column, first: Column) -> Column:
+        state = F.struct(first.alias("last"), F.slice(F.array(first), 1, 0).alias("all"))
+        step = lambda s, x: _with(combine(s["last"], x), lambda y: F.struct(y.alias("last"), F.array_append(s["all"], y).alias("all")))
+        return F.aggregate(run, state, step, lambda s: s["all"])
+
+    def join(runs: Column) -> Column:
+        results = F.transform(runs, lambda run: F.aggregate(run, start, combine))
+        before = F.slice(F.concat(F.array(start), scan(results, start)), F.lit(1), F.size(runs))
+        return F.flatten(F.zip_with(runs, before, scan))
+
+    first = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(RUN))
+    return _with(F.transform(first, lambda i: F.slice(values, i, F.lit(RUN))), join)
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Each match with the text between it and the match before."""
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("before"), found.alias("found"))
+    """Each match with its place in code points and the text before and behind it, up to the next."""
+    def place(found: Column, between: Column) -> Column:
+        n = F.size(found)
+        lengths = F.zip_with(F.slice(between, F.lit(1), n), found, lambda b, f: F.length(b) + F.length(f))
+        ends = running(lengths, F.lit(0), lambda a, b: a + b)
+        return F.arrays_zip(found.alias("found"), ends.alias("end"), F.slice(between, F.lit(1), n).alias("before"), F.slice(between, F.lit(2), n).alias("behind"))
+
+    zipped = _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: _with(F.split(text, pattern, -1), lambda between: place(found, between)))
+    return F.transform(zipped, lambda m: F.struct((m["end"] - F.length(m["found"])).alias("start"), m["end"].alias("end"), m["found"].alias("found"), m["before"].alias("before"), m["behind"].alias("behind")))
 
 
 def fixed_spans(kind: str, text: Column) -> Column:
     """Places of the valid matches of a kind, in code points."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def step(state: Column, match: Column) -> Column:
-        begin = state["at"] + F.length(match["before"])
-        end = begin + F.length(match["found"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(_is_valid(kind, match["found"]), F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    spans = F.aggregate(matches(text, PATTERNS[kind]), start, step, lambda state: state["spans"])
+    valid = F.filter(matches(text, PATTERNS[kind]), lambda m: _is_valid(kind, m["found"]))
+    spans = F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
     return F.when(text.rlike(NEEDS[kind]), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
@@ -84,24 +112,43 @@ def _count(kind: str) -> Column:
     return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
 
 
+def touched_kinds(words: Column, spans: Column) -> Column:
+    """Places of words in order, each with the kind of a span that it touches.
+
+    Words and spans are sorted together, a word by its end and a span by its start. A word
+    touches a span if the furthest end of the spans before it lies behind the word's start.
+    """
+    reach = lambda end, kind: F.struct(end.alias("end"), kind.alias("kind"))
+    none = reach(F.lit(-1), F.lit(""))
+    as_word = F.transform(words, lambda w: F.struct(w["end"].alias("at"), F.lit(0).alias("is_span"), w["start"].alias("start"), none.alias("reach")))
+    as_span = F.transform(spans, lambda s: F.struct(s["start"].alias("at"), F.lit(1).alias("is_span"), s["start"].alias("start"), reach(s["end"], s["kind"]).alias("reach")))
+
+    def sweep(marks: Column) -> Column:
+        furthest = running(F.transform(marks, lambda m: m["reach"]), none, lambda a, b: F.greatest(a, b))
+        both = F.filter(F.arrays_zip(marks.alias("mark"), furthest.alias("furthest")), lambda x: x["mark"]["is_span"] == 0)
+        return F.transform(both, lambda x: F.when(x["furthest"]["end"] > x["mark"]["start"], x["furthest"]["kind"]))
+
+    return _with(F.sort_array(F.concat(as_word, as_span)), sweep)
+
+
 def identifiers(docs: DataFrame) -> DataFrame:
-    """Words with digits or at signs: their place, the word before, their shape, and the kind of
-    a fixed span that they touch. `docs` has doc_id, text_key, text and spans."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,left:string,found:string>>").alias("words"))
-
-    def step(state: Column, match: Column) -> Column:
-        begin = state["at"] + F.length(match["before"])
-        end = begin + F.length(match["found"])
-        left = F.lower(F.regexp_extract(F.substring(match["before"], -60, 60), r"(\S+)\s*$", 1))
-        return F.struct(end.alias("at"), F.array_append(state["words"], F.struct(begin.alias("start"), end.alias("end"), left.alias("left"), match["found"].alias("found"))).alias("words"))
-
-    words = F.aggregate(matches(F.col("text"), IDENTIFIER), start, step, lambda state: state["words"])
-    touched = F.filter("spans", lambda s: (s["start"] < F.col("word.end")) & (s["end"] > F.col("word.start")))
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("word.found", "[0-9]", "9"), r"\p{Ll}+", "a"), r"\p{Lu}+", "A")
+    """Words with digits or at signs, once for each of their patterns.
+
+    Gives their place and the kind of a fixed span that they touch. A pattern is the word before
+    or behind, if there is one, with the kinds of characters: digits, letters and at signs.
+    `docs` has doc_id, text_key, text and spans.
+    """
+    found = F.col("word.found")
+    holds = [F.when(found.rlike(c), c).otherwise("") for c in ("[0-9]", r"\p{L}", "@")]
+    before = F.lower(F.regexp_extract("word.before", r"(\S++)\s*+$", 1))
+    behind = F.lower(F.regexp_extract("word.behind", r"^\s*+(\S++)", 1))
+    pattern = lambda side, word: F.when(word != "", F.xxhash64(F.lit(side), word, *holds))
+    patterns = F.array_compact(F.array(pattern("before", before), pattern("behind", behind)))
+    words = docs.filter(F.col("text").rlike("[0-9@]")).select("doc_id", "text_key", "spans", matches(F.col("text"), IDENTIFIER).alias("words"))
     return (
-        docs.filter(F.col("text").rlike("[0-9@]"))
-        .select("doc_id", "text_key", "spans", F.explode(words).alias("word"))
-        .select("doc_id", "text_key", "word.start", "word.end", F.xxhash64("word.found").alias("identifier"), F.xxhash64("word.left", shape).alias("pattern"), F.get(touched, F.lit(0))["kind"].alias("kind"))
+        words.select("doc_id", "text_key", F.explode(F.arrays_zip(F.col("words").alias("word"), touched_kinds(F.col("words"), F.col("spans")).alias("kind"))).alias("at"))
+        .select("doc_id", "text_key", "at.word", "at.kind")
+        .select("doc_id", "text_key", "word.start", "word.end", F.xxhash64(found).alias("identifier"), F.explode(patterns).alias("pattern"), "kind")
     )
 
 
@@ -110,7 +157,8 @@ def good_patterns(words: DataFrame, rounds: int, threshold: float, support: int)
 
     A pattern's score for a kind is the mean score of its distinct identifiers, less the
     closer they are to too few; seeds score 1. An identifier takes the chance that at least
-    one of its patterns is right.
+    one of its patterns is right. Patterns that hold fewer than `support` scored identifiers are
+    left out, since so few say little about a context.
     """
     edges = written(words.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind")), "identifier-patterns")
     counts = edges.groupBy("pattern").agg(F.count("*").alias("n"))
@@ -133,7 +181,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, threshold: float = 0.9,
 
     Returns doc_id, the number of fixed matches of each kind (n_email, n_ip, n_card, n_phone),
     base_sha256 over their places, `spans` with the learned ones among them, and how many
-    those are (n_learned). A null text counts as empty; repeated rows are reported each.
+    those are (n_learned). Each needs a context that holds `support` known identifiers and is right
+    in `threshold` of them. A null text counts as empty; repeated rows are reported each.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key")).withColumn("spans", F.concat(*[fixed_spans(k, F.col("text")) for k in KINDS]))
@@ -141,7 +190,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, threshold: float = 0.9,
     words = written(identifiers(found), "identifiers")
     patterns = good_patterns(words, rounds, threshold, support)
     learned = (
-        words.filter("kind IS NULL").drop("kind").join(patterns, "pattern").groupBy("doc_id", "text_key")
+        words.filter("kind IS NULL").drop("kind").join(patterns, "pattern")
+        .groupBy("doc_id", "text_key", "start", "end").agg(F.min("kind").alias("kind")).groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct("kind", F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))).alias("learned"))
     )
     order = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])

@@ -199,6 +199,37 @@ def test_learned_contexts_find_what_patterns_miss(spark):
     assert (found[61].n_learned, found[61].spans) == (0, "")
 
 
+def test_learned_contexts_find_spellings_without_a_fixed_pattern(spark):
+    """Made-up phone numbers: those without a country's plus sign are found where the others stand."""
+    known = [f"please ring +1-555-01{i:02d}-44{i:02d} today" for i in range(60)]
+    texts = [*known, "please ring 555.0199/4477 today", "the part 555.0199/4477 fits"]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), support=20).collect()}
+    assert all(found[i].n_phone == 1 and found[i].n_learned == 0 for i in range(60))
+    assert (found[60].spans, found[61].spans) == ("phone:12:25", "")
+
+
+def test_places_in_long_texts_equal_a_plain_search(spark):
+    """Made-up text with many thousand numbers; places are right beyond the first run of matches."""
+    rnd = random.Random(8)
+    text = " ".join(rnd.choice(["ü", "10.0.0.7", "word", "a@b.org", "77", "999.1.1.1"]) for _ in range(60_000))
+    [row] = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    spans = [f"email:{m.start()}:{m.end()}" for m in re.finditer("a@b.org", text)] + [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"10\.0\.0\.7", text)]
+    assert hashlib.sha256(",".join(spans).encode()).hexdigest() == row.base_sha256
+
+
+def test_identifiers_know_the_spans_that_they_touch(spark):
+    text, spans = "in ab1 in c2 in d3 in e4", [("phone", 9, 17), ("ip", 23, 24)]
+    rows = spark.createDataFrame([(1, 1, text, spans), (2, 2, text, [])], f"doc_id long, text_key long, text string, spans array<{personal_data.SPAN}>")
+    kinds = {(r.doc_id, r.start): r.kind for r in personal_data.identifiers(rows).collect()}
+    assert kinds == {(1, 3): None, (1, 10): "phone", (1, 16): "phone", (1, 22): "ip"} | {(2, i): None for i in (3, 10, 16, 22)}
+
+
+def test_texts_of_unlike_length_are_linked_when_half_is_enough(spark):
+    words = [f"w{i}" for i in range(402)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:212])), (3, " ".join(words[210:350]))], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates.near_duplicates(docs, words=3, percent=50).orderBy("doc_id").collect()] == [1, 1, 3]
+
+
 def test_trees_learn_a_rule_and_survive_one_class():
     x = np.random.default_rng(1).random((2000, 3)).astype(np.float32)
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)
