@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from millrace import schemas as S
 from millrace.functions import blank_to_null, hour_of, lenient_timestamp, ts_literal
-from millrace.operators import analytics, graph, models, quality, rollup, sequences, sketches, validation
+from millrace.operators import alerts, analytics, graph, models, quality, rollup, sequences, sketches, validation
 from millrace.operators.placement import place_signals
 from millrace.plans import full_run as full_run_plan
 from millrace.plans import corrections, history, jobs, upkeep
@@ -550,6 +550,11 @@ def silence_episodes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def silence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts of an hourly check for silent machines, as the data landed by then gave them."""
+    return alerts.silence_alerts(tagged_feed(spark, root))
+
+
 def signal_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of missing hours between a machine metric's first and last bucket."""
     hours = rollup.hourly_rollup(signal_table(spark, root)).select("machine_id", "metric", "hour_start")
