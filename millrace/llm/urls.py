@@ -1,7 +1,8 @@
 """Judge URLs by rules, and where no rule fits by the words in their names.
 
 Host names run words together. The most likely split into words is found by a Viterbi search
-under the word frequencies of the pages themselves. A multinomial naive Bayes model over host
+under the word frequencies of the pages' own text and of names that show their words with
+hyphens; the unwanted words are always known. A multinomial naive Bayes model over host
 and path words then learns from hosts that hold an unwanted seed word.
 """
 
@@ -18,12 +19,18 @@ from pyspark.sql import functions as F
 from millrace.llm.store import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LONGEST_WORD = 20
+
+#: No part of a host name between dots is longer, so no longer word can stand in one.
+LONGEST_WORD = 63
 
 #: Words that name sites nobody wants to train on.
 UNWANTED_WORDS = ("adult", "ads", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 
+#: Least share of all words that an unwanted word has in large corpora; in small ones it counts once at least.
+LISTED_SHARE = 1e-6
+
+
 class Rule(NamedTuple):
     """A verdict for a host with its subdomains, and paths that start with `path`."""
 
@@ -57,6 +64,13 @@ def word_counts(pages: DataFrame) -> DataFrame:
     return pages.select(word.alias("word")).filter(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count("*").alias("n"))
 
 
+def hyphen_words(hosts: DataFrame) -> DataFrame:
+    """How many hosts show each word between hyphens."""
+    name = F.explode(F.regexp_extract_all("host", F.lit("[a-z0-9]++(?:-[a-z0-9]++)+"), F.lit(0)))
+    words = hosts.select(name.alias("name")).select(F.explode(F.split("name", "-")).alias("word"))
+    return words.filter(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count("*").alias("n"))
+
+
 def segment(name: str, logs: dict[str, float], unknown: float) -> list[str]:
     """The most likely words of a name. An unknown word of n letters has the log chance
     `unknown` - n log 10."""
@@ -76,16 +90,25 @@ def segment(name: str, logs: dict[str, float], unknown: float) -> list[str]:
     return words[::-1]
 
 
-def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
-    """Words of each distinct `name`. Only the counts of its own substrings reach a name."""
+def split_names(names: DataFrame, counts: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
+    """Words of each distinct `name`. Only the counts of its own substrings reach a name.
+
+    `listed` words are known even where `counts` lacks them.
+    """
     total = counts.agg(F.sum("n")).first()[0] or 1
     starts = F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start")
     parts = names.select("name", starts).select("name", F.explode(F.transform(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1)), lambda n: F.substring("name", F.col("start"), n))).alias("word"))
     known = parts.distinct().join(counts, "word").groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("word", F.log(F.col("n") / total)))).alias("logs"))
 
+    always = dict.fromkeys(listed, math.log(max(LISTED_SHARE, 1 / total)))
+
+    def known_words(logs: dict[str, float] | None) -> dict[str, float]:
+        seen = dict(logs or {})
+        return seen | {word: max(share, seen.get(word, share)) for word, share in always.items()}
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            words = [segment(name, dict(logs) if logs is not None else {}, -math.log(total)) for name, logs in zip(b["name"], b["logs"])]
+            words = [segment(name, known_words(logs), -math.log(total)) for name, logs in zip(b["name"], b["logs"])]
             yield pd.DataFrame({"name": b["name"], "words": words})
 
     return names.join(known, "name", "left").mapInPandas(rows, "name string, words array<string>")
@@ -117,7 +140,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], unwanted: Sequence[str]
     urls = parts.select("host", "path", F.xxhash64("host", "path").alias("url")).distinct()
     name = F.explode(F.regexp_extract_all("host", F.lit("[a-z0-9]+"), F.lit(0)))
     names = urls.select("host").distinct().select("host", name.alias("name"))
-    words = written(split_names(names.select("name").distinct(), written(word_counts(pages), "page-words")), "name-words")
+    counts = word_counts(pages).unionByName(hyphen_words(urls.select("host").distinct())).groupBy("word").agg(F.sum("n").alias("n"))
+    words = written(split_names(names.select("name").distinct(), written(counts, "page-words"), unwanted), "name-words")
     host_words = written(names.join(words, "name").select("host", F.explode("words").alias("token")), "host-words")
     in_host = urls.join(host_words, "host").select("url", "token", F.lit(True).alias("in_host"))
     in_path = urls.select("url", F.explode(F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0))).alias("token"), F.lit(False).alias("in_host"))

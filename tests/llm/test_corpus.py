@@ -290,6 +290,14 @@ def test_urls_follow_rules_then_names(spark):
     assert urls.segment("goodshop", {"good": -1.0, "shop": -1.0}, -9.0) == ["good", "shop"]
 
 
+def test_run_together_hosts_are_split_and_judged(spark):
+    """No page shows the words of these names apart, but for one that does so with a hyphen."""
+    made = {"casinobets": "block", "freepoker": "block", "cheap-pills": "block", "cheappills": "block", "goodshop": "allow", "gardenshop": "allow", "readgood": "allow"}
+    rows = [(i, f"https://{name}.example.com/", "<p>good shop garden read win</p>" * 20) for i, name in enumerate(made)]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), []).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == list(made.values())
+
+
 def test_neighbours_equal_all_products(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(300)] + [(400, None), (401, [float("nan")] * 6), (402, [None] * 6)]
