@@ -131,16 +131,13 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(rows, SKETCH_ROWS)
 
 
-def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
-    """The shingles of each distinct set, as their hashes."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch):
-                values, first = shingle_sets(hash_words(chunk.column("text"), lower=True), words)
-                yield pa.record_batch([pa.array(_nodes(values, first)), _list(values, np.diff(first))], ["node", "shingles"])
-
-    return docs.mapInArrow(rows, "node long, shingles array<long>")
+def _sets_of(texts: pd.Series, words: int) -> list[np.ndarray]:
+    """The shingles of each text, as their hashes."""
+    out = []
+    for chunk in text_chunks(pa.record_batch([pa.array(texts, pa.large_string())], ["text"])):
+        values, first = shingle_sets(hash_words(chunk.column("text"), lower=True), words)
+        out += np.split(values, first[1:-1])
+    return out
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int, split: int | None = None) -> list[tuple[int, int]]:
@@ -172,13 +169,15 @@ def similar_pairs(sets: list[np.ndarray], percent: int, split: int | None = None
     return links
 
 
-def _compare(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+def _compare(group: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
     links = []
+    distinct = group.drop_duplicates("node")
+    shingles = dict(zip(distinct["node"], _sets_of(distinct["text"], words)))
     for _, part in group.groupby(["leader", "low", "high"], sort=False):
         part = part.sort_values(["block", "node"])
         nodes = part["node"].to_numpy()
         split = None if part["low"].iat[0] == part["high"].iat[0] else int((part["block"] == part["low"]).sum())
-        sets = [np.asarray(s, dtype=np.int64).view(np.uint64) for s in part["shingles"]]
+        sets = [shingles[node] for node in nodes]
         if split != 0 and (split is None or split < len(sets)):
             links += [(nodes[i], nodes[j]) for i, j in similar_pairs(sets, percent, split)]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
@@ -191,9 +190,12 @@ def similar_sets(texts: DataFrame, found: DataFrame, words: int, percent: int) -
     shared = parts.groupBy("part").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last").drop("last")
     # A group holds all that share a part with its leader where it is the least to have it.
     members = written(parts.join(shared, "part").select("leader", "node").distinct(), "sketch-groups")
-    every = found.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    every = found.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.max("n_shingles").alias("n_shingles"))
     wanted = every.join(members.select("node").distinct(), "node", "left_semi")
-    sets = _whole_sets(texts.join(wanted.select("doc_id").distinct(), "doc_id"), words).dropDuplicates(["node"])
+    # Texts travel, not their sets: they take less than half the room.
+    first = wanted.select("node", "first.*").alias("w")
+    is_first = texts["doc_id"].eqNullSafe(F.col("w.doc_id")) & (texts["text_key"] == F.col("w.text_key"))
+    sets = texts.join(first, is_first).select("node", "text").dropDuplicates(["node"])
     size = members.join(wanted, "node").groupBy("leader").agg(F.sum("n_shingles").alias("n"), F.count("*").alias("docs"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SHINGLES, F.col("docs") / BLOCK_DOCS)).cast("int")
     size = written(size.select("leader", blocks.alias("blocks"), "n"), "sketch-group-sizes")
@@ -202,7 +204,7 @@ def similar_sets(texts: DataFrame, found: DataFrame, words: int, percent: int) -
     dealt = members.join(size, "leader").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("leader", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "blocks")
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("leader"), F.lit(tasks))).otherwise(F.xxhash64("leader", "low", "high"))
-    return dealt.join(sets, "node").withColumn("task", task).groupBy("task").applyInPandas(lambda group: _compare(group, percent), "a long, b long")
+    return dealt.join(sets, "node").withColumn("task", task).groupBy("task").applyInPandas(lambda group: _compare(group, words, percent), "a long, b long")
 
 
 def _text_key(text: str) -> Column:
@@ -216,7 +218,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_key("text").alias("text_key"))
     found = written(sketches(texts, words, percent), "sketches")
-    linked = components(written(similar_sets(texts.drop("text_key"), found, words, percent), "similar-sets"))
+    linked = components(written(similar_sets(texts, found, words, percent), "similar-sets"))
     own = found.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     own = own.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     roots = own.groupBy("root").agg(F.min("least").alias("least"))
