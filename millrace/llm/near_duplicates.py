@@ -4,7 +4,8 @@ A sketch flips one bit for each shingle of a document. Shingles that two documen
 out, so their sketches differ in at most as many bits as there are shingles in one but not the
 other. For documents of one size band that number is at most some d. The sketch is cut into so
 many parts that two similar documents agree in at least one whole part. Documents that share a
-part are compared with each other in groups, first by their sketches, then by their shingles.
+part are compared with each other in groups, first by short bit sketches; only texts that have a
+likely partner by these are sent to be compared by their shingles.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ BAND = 1.4
 #: Most shingles and documents that a group is compared with at a time.
 BLOCK_SHINGLES, BLOCK_DOCS = 1_000_000, 1024
 
-SKETCH_ROWS = "doc_id long, text_key long, node long, n_shingles long, parts array<long>"
+SKETCH_ROWS = "doc_id long, text_key long, node long, n_shingles long, parts array<long>, bits array<long>"
 
 
 def band_edges(largest: int) -> np.ndarray:
@@ -104,6 +105,20 @@ def sketch_parts(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     return key[np.argsort(of, kind="stable")], np.bincount(of, minlength=len(sizes))
 
 
+def bit_sketches(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity bits of each set, as 64-bit words one after the other, and how many words each has.
+
+    The number is a power of two that grows with the set. A longer sketch becomes a shorter one
+    when its halves are laid over each other.
+    """
+    n_words = np.where(sizes > 0, 16 << np.ceil(np.log2(np.maximum(sizes / 1024, 1))).astype(np.int64), 0)
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    bit = (values % (n_words[of] * 64).astype(np.uint64)).astype(np.int64)
+    words = np.zeros(n_words.sum(), dtype=np.uint64)
+    np.bitwise_xor.at(words, (np.cumsum(n_words) - n_words)[of] + bit // 64, np.uint64(1) << (bit % 64).astype(np.uint64))
+    return words, n_words
+
+
 def _list(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
 
@@ -125,8 +140,9 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes, nodes = np.diff(first), _nodes(values, first)
                 new = np.array([n not in seen and not seen.add(n) for n in nodes.tolist()], dtype=bool)
                 keys, n = sketch_parts(values[np.repeat(new, sizes)], np.where(new, sizes, 0), percent)
-                columns = [chunk.column("doc_id"), chunk.column("text_key"), pa.array(nodes), pa.array(sizes), _list(keys, n)]
-                yield pa.record_batch(columns, ["doc_id", "text_key", "node", "n_shingles", "parts"])
+                bits = bit_sketches(values[np.repeat(new, sizes)], np.where(new, sizes, 0))
+                columns = [chunk.column("doc_id"), chunk.column("text_key"), pa.array(nodes), pa.array(sizes), _list(keys, n), _list(*bits)]
+                yield pa.record_batch(columns, ["doc_id", "text_key", "node", "n_shingles", "parts", "bits"])
 
     return docs.mapInArrow(rows, SKETCH_ROWS)
 
@@ -169,11 +185,38 @@ def similar_pairs(sets: list[np.ndarray], percent: int, split: int | None = None
     return links
 
 
+def _folded(bits: list[np.ndarray]) -> np.ndarray:
+    """Bit sketches as rows of one length, that of the shortest."""
+    least = min(map(len, bits))
+    return np.stack([np.bitwise_xor.reduce(b.view(np.uint64).reshape(-1, least), axis=0) for b in bits])
+
+
+def _likely(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The places whose bit sketch differs little enough from another's that it is compared with."""
+    group = group.sort_values(["leader", "low", "high", "block"], ignore_index=True)
+    place = group[["leader", "low", "high"]].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(axis=1), True])
+    sizes, blocks, bits = group["n_shingles"].to_numpy(), group["block"].to_numpy(), group["bits"].to_numpy()
+    likely = np.zeros(len(group), dtype=bool)
+    for start, end in zip(starts[:-1], starts[1:]):
+        if end - start < 2:
+            continue
+        sketch, size, one_block = _folded(list(bits[start:end])), sizes[start:end], place[start, 1] == place[start, 2]
+        firsts = end - start if one_block else int((blocks[start:end] == place[start, 1]).sum())
+        for i in range(firsts):
+            others = slice(i + 1 if one_block else firsts, None)
+            near = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64) <= most_different(size[others] + size[i], percent)
+            likely[start + i] |= near.any()
+            likely[start:end][others] |= near
+    return group.loc[likely, ["leader", "node", "block", "low", "high", "blocks", "n_shingles"]]
+
+
 def _compare(group: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
+    """Links between the texts of a task, each compared in every block of a group that it has a place in."""
     links = []
-    distinct = group.drop_duplicates("node")
-    shingles = dict(zip(distinct["node"], _sets_of(distinct["text"], words)))
-    for _, part in group.groupby(["leader", "low", "high"], sort=False):
+    shingles = dict(zip(group["node"], _sets_of(group["text"], words)))
+    places = group.drop(columns="text").explode(["leader", "block", "low", "high"], ignore_index=True)
+    for _, part in places.groupby(["leader", "low", "high"], sort=False):
         part = part.sort_values(["block", "node"])
         nodes = part["node"].to_numpy()
         split = None if part["low"].iat[0] == part["high"].iat[0] else int((part["block"] == part["low"]).sum())
@@ -190,21 +233,36 @@ def similar_sets(texts: DataFrame, found: DataFrame, words: int, percent: int) -
     shared = parts.groupBy("part").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last").drop("last")
     # A group holds all that share a part with its leader where it is the least to have it.
     members = written(parts.join(shared, "part").select("leader", "node").distinct(), "sketch-groups")
-    every = found.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.max("n_shingles").alias("n_shingles"))
-    wanted = every.join(members.select("node").distinct(), "node", "left_semi")
-    # Texts travel, not their sets: they take less than half the room.
-    first = wanted.select("node", "first.*").alias("w")
-    is_first = texts["doc_id"].eqNullSafe(F.col("w.doc_id")) & (texts["text_key"] == F.col("w.text_key"))
-    sets = texts.join(first, is_first).select("node", "text").dropDuplicates(["node"])
+    # Only one row of equal sets is sure to have bits.
+    about = [F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n_shingles"), F.max("bits").alias("bits")]
+    wanted = found.groupBy("node").agg(*about).join(members.select("node").distinct(), "node", "left_semi")
     size = members.join(wanted, "node").groupBy("leader").agg(F.sum("n_shingles").alias("n"), F.count("*").alias("docs"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SHINGLES, F.col("docs") / BLOCK_DOCS)).cast("int")
     size = written(size.select("leader", blocks.alias("blocks"), "n"), "sketch-group-sizes")
-    tasks = max(1, (size.filter("blocks = 1").agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = members.join(size, "leader").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("leader", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "blocks")
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("leader"), F.lit(tasks))).otherwise(F.xxhash64("leader", "low", "high"))
-    return dealt.join(sets, "node").withColumn("task", task).groupBy("task").applyInPandas(lambda group: _compare(group, words, percent), "a long, b long")
+
+    def task(small: DataFrame, by: str) -> Column:
+        tasks = max(1, (small.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES)
+        return F.when(F.col("blocks") == 1, F.pmod(F.xxhash64(by), F.lit(tasks))).otherwise(F.xxhash64("leader", "low", "high")).alias("task")
+
+    sketched = dealt.join(wanted.drop("text_key"), "node").withColumn("task", task(size.filter("blocks = 1"), "leader"))
+    schema = "leader long, node long, block int, low int, high int, blocks int, n_shingles long"
+    likely = written(sketched.groupBy("task").applyInPandas(lambda group: _likely(group, percent), schema), "likely-copies")
+    # Groups whose leaders follow one leader hold much the same texts. They are compared together
+    # where they fit into a task, so that each text goes there once.
+    ahead = likely.groupBy(F.col("node").alias("leader")).agg(F.min("leader").alias("ahead"))
+    small = likely.filter("blocks = 1").groupBy("leader").agg(F.sum("n_shingles").alias("n")).join(ahead, "leader", "left").withColumn("ahead", F.coalesce("ahead", "leader"))
+    fitting = small.groupBy("ahead").agg(F.sum("n").alias("n")).filter(F.col("n") <= BLOCK_SHINGLES).select("ahead")
+    together = small.join(fitting, "ahead").select("leader", "ahead")
+    places = likely.join(together, "leader", "left").withColumn("ahead", F.coalesce("ahead", "leader"))
+    places = places.groupBy("node", task(small, "ahead")).agg(F.collect_list(F.struct("leader", "block", "low", "high")).alias("places"))
+    places = places.join(wanted.select("node", "text_key"), "node")
+    places = places.select("text_key", "task", "node", *[F.col(f"places.{c}") for c in ("leader", "block", "low", "high")])
+    # Texts travel, not their sets: they take less than half the room.
+    sent = texts.select("text_key", "text").join(places.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
+    return sent.join(places, "text_key").drop("text_key").groupBy("task").applyInPandas(lambda group: _compare(group, words, percent), "a long, b long")
 
 
 def _text_key(text: str) -> Column:

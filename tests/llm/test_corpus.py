@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -307,3 +308,14 @@ def test_neighbours_equal_all_products(spark):
     for q in (i for i in whole if i % 50 == 0):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         assert sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == q) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
+
+
+def test_only_texts_with_a_likely_partner_are_sent_to_be_compared():
+    # Made-up shingle hashes of five texts in one group, of which only two are near copies.
+    rnd = random.Random(11)
+    sets = [np.array([rnd.getrandbits(63) for _ in range(n)], dtype=np.uint64) for n in (300, 300, 1500, 1500)]
+    sets.append(np.concatenate([sets[0][:290], sets[1][:10]]))
+    bits, n = near_duplicates.bit_sketches(np.concatenate(sets), np.array([len(s) for s in sets]))
+    group = pd.DataFrame({"leader": 1, "node": range(5), "block": 0, "low": 0, "high": 0, "blocks": 1, "n_shingles": [len(s) for s in sets]})
+    group["bits"] = np.split(bits.view(np.int64), np.cumsum(n)[:-1])
+    assert sorted(near_duplicates._likely(group, 80)["node"]) == [0, 4]
