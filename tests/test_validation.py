@@ -129,3 +129,12 @@ def test_later_file_wins_even_when_older(spark):
     assert [(r.value, r.event_ts.day) for r in stored] == [(2.0, 29)]
     valid = validation.valid_rows(validation.tag_feed(feed))
     assert validation.dedup_single_load(valid).first().value == 1.0
+
+
+def test_dedup_sorts_rows_only_after_the_shuffle(spark):
+    # Made-up rows: one event sent again in a later file, and one sent once.
+    rows = [("e1", "f1", 9, 1), ("e1", "f2", 3, 1), ("e1", "f2", 3, 2), ("e2", "f1", 1, 3)]
+    kept = validation.dedup_file_by_file(spark.createDataFrame(rows, "event_id string, feed_file string, ingestion_ts int, line_no int"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.index("Exchange") :]
+    assert sorted(map(tuple, kept.collect())) == [("e1", "f2", 3, 1), ("e2", "f1", 1, 3)]
