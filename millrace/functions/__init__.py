@@ -5,6 +5,7 @@ from millrace.functions.columns import (
     edge_id,
     epoch_micros,
     finite_double,
+    from_epoch_micros,
     hour_of,
     json_object,
     lenient_timestamp,
@@ -18,6 +19,7 @@ __all__ = [
     "edge_id",
     "epoch_micros",
     "finite_double",
+    "from_epoch_micros",
     "hour_of",
     "json_object",
     "lenient_timestamp",

@@ -15,6 +15,7 @@ from millrace import schemas as S
 from millrace.operators import graph, rollup, validation
 from millrace.plans import jobs
 from millrace.plans.warehouse import Warehouse
+from millrace.session import settled
 from millrace.sources.store import conform, replace_by_key
 
 def _change_events(wh: Warehouse, before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -44,25 +45,21 @@ def import_history(wh: Warehouse, feed: DataFrame) -> None:
     Each event's latest valid arrival in the feed is added, or replaces the stored row whole,
     however old that is. Rows equal to the stored ones change nothing.
     """
-    tagged = jobs.keep_rejected_whole(feed).persist()
-    rows = validation.dedup_single_load(validation.valid_rows(tagged).drop("sent")).persist()
-    try:
-        stored, _ = wh.events.matching(rows, ["event_id"])
+    tagged = settled(jobs.keep_rejected_whole(feed), "tagged")
+    rows = settled(validation.dedup_single_load(validation.valid_rows(tagged).drop("sent")), "latest")
+    with wh.one_step():
+        stored = settled(wh.events.matching(rows, ["event_id"])[0], "stored")
         whole = F.struct(*S.EVENT_KEYS)
         same = rows.select("event_id", whole.alias("row")).join(stored.select("event_id", whole.alias("old")), "event_id").filter(F.col("row").eqNullSafe(F.col("old")))
-        new = rows.join(same.select("event_id"), "event_id", "left_anti").persist()
+        new = settled(rows.join(same.select("event_id"), "event_id", "left_anti"), "new")
         if new.isEmpty() and wh.has_load(jobs.load_id(feed)):
             return
         replaced = stored.join(new.select("event_id"), "event_id", "left_semi")
-        with wh.one_step():
-            jobs.record_load(wh, tagged, jobs.load_id(feed))
-            wh.superseded.append(replaced.select(*wh.superseded.columns))
-            _, hours, edges = _change_events(wh, replaced, new)
-            wh.rollup.upsert(hours, S.ROLLUP_KEY, key_fixes_partition=True)
-            jobs.upsert_changed_edges(wh, edges)
-    finally:
-        tagged.unpersist()
-        rows.unpersist()
+        jobs.record_load(wh, tagged, jobs.load_id(feed))
+        wh.superseded.append(replaced.select(*wh.superseded.columns))
+        _, hours, edges = _change_events(wh, replaced, new)
+        wh.rollup.upsert(settled(hours, "hours"), S.ROLLUP_KEY, key_fixes_partition=True)
+        jobs.upsert_changed_edges(wh, edges)
 
 
 def withdraw_files(wh: Warehouse, withdrawn: Column, first_rollup: DataFrame, first_edges: DataFrame) -> DataFrame:
